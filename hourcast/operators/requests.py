@@ -65,3 +65,22 @@ def retry_requests(
         return build_requests(locations)
     good = with_verdict(payloads.filter(F.col("run_id") == run_id)).filter(F.col("valid"))
     return build_requests(locations.join(good.select("loc_ord"), "loc_ord", "left_anti"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables.
+BUILD_REQUESTS_SQL = """
+SELECT loc_ord, lat, lon, 'ru_RU' AS lang, CAST(7 AS INTEGER) AS "limit", true AS hours, true AS extra
+FROM locations
+"""
+
+VALIDATE_LOCATIONS_SQL = """
+WITH k AS (SELECT *, lower(trim(location, ' ')) AS key FROM locations),
+d AS (SELECT key FROM k GROUP BY key HAVING count(*) > 1)
+SELECT loc_ord, location, problem FROM (
+  SELECT loc_ord, location,
+    CASE WHEN lat IS NULL OR lon IS NULL THEN 'missing_coordinate'
+         WHEN lat < -90 OR lat > 90 OR isnan(lat) THEN 'lat_out_of_range'
+         WHEN lon < -180 OR lon > 180 OR isnan(lon) THEN 'lon_out_of_range'
+         WHEN key IN (SELECT key FROM d) THEN 'duplicate_key' END AS problem
+  FROM k) WHERE problem IS NOT NULL
+"""

@@ -189,3 +189,13 @@ def snapshot_run_diff(payloads: DataFrame, run_a: int, run_b: int) -> DataFrame:
     )
     out = both.withColumn("change", change).filter(F.col("change").isNotNull())
     return out.select("loc_ord", "dt", "hour", "change", "old_temp", "new_temp", "old_is_rainy", "new_is_rainy")
+
+
+# Reference SQL (DuckDB dialect) over the input tables.
+LATE_PAYLOADS_SQL = """
+WITH m AS (SELECT run_id, min(landed_at) AS landed_at FROM fetch_runs GROUP BY run_id)
+SELECT p.run_id, p.loc_ord, p.fetched_at, m.landed_at,
+       epoch_us(p.fetched_at) - epoch_us(m.landed_at) AS delay_us
+FROM forecast_payloads p JOIN m USING (run_id)
+WHERE p.fetched_at > m.landed_at
+"""
