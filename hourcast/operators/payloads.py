@@ -41,7 +41,10 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     parsed = F.from_json(body, FORECAST_BODY, _JSON_OPTIONS)
     if only_ok_status:
         parsed = F.when(F.col("status") == 200, parsed)
-    df = df.withColumn(PARSED, parsed)
+    # Producing the struct from a generator keeps the optimizer from copying
+    # the decoder into every filter or projection that reads a field of it,
+    # so each body is decoded exactly once.
+    df = df.select("*", F.explode(F.array(parsed)).alias(PARSED))
     p = F.col(PARSED)
     second = F.from_json(body, JSON_OBJECT_ONLY, _JSON_OPTIONS)
     # The parser ignores text after the first value; a JSON object ends in "}".
