@@ -50,12 +50,14 @@ def history_nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_by_dt(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Rewrite the history partitioned by dt (one folder per day) and read it back.
 
-    Rows are clustered by dt before the write so each task writes few day
-    folders; reads filtered on dt prune to the matching folders.
+    Rows are clustered by dt before the write (a rebalance, which adaptive
+    execution splits when one day holds a large share of the rows), so each
+    task writes few day folders; reads filtered on dt prune to the matching
+    folders.
     """
     path = path or scratch_path(spark, "history-by-dt")
     history = _history(spark, tables_dir)
-    history.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path)
+    history.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select(*H.COLUMNS)
 
 

@@ -14,7 +14,7 @@ from hourcast.operators.ordering import latest_fetch_key, newest_first_key, with
 from hourcast.operators.payloads import PARSED, explode_parsed, typed_hourly, with_verdict
 
 
-def _winners(valid: DataFrame, group_by: list[str], key) -> DataFrame:
+def pick_winners(valid: DataFrame, group_by: list[str], key) -> DataFrame:
     chosen = F.min_by(
         F.struct(
             F.col("run_id").alias("run_id"),
@@ -32,7 +32,7 @@ def _winners(valid: DataFrame, group_by: list[str], key) -> DataFrame:
     )
 
 
-def _hourly_of(winners: DataFrame, keep: list[str]) -> DataFrame:
+def hourly_of_winners(winners: DataFrame, keep: list[str]) -> DataFrame:
     return typed_hourly(explode_parsed(winners, keep), keep)
 
 
@@ -44,8 +44,8 @@ def latest_per_location(payloads: DataFrame) -> DataFrame:
     """
     ranked = with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"])
     valid = with_verdict(ranked).filter(F.col("valid"))
-    winners = _winners(valid, ["loc_ord"], newest_first_key())
-    return _hourly_of(winners, ["loc_ord", "run_id"])
+    winners = pick_winners(valid, ["loc_ord"], newest_first_key())
+    return hourly_of_winners(winners, ["loc_ord", "run_id"])
 
 
 def choose_per_run(payloads: DataFrame) -> DataFrame:
@@ -55,12 +55,12 @@ def choose_per_run(payloads: DataFrame) -> DataFrame:
     """
     ranked = with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"])
     valid = with_verdict(ranked).filter(F.col("valid"))
-    return _winners(valid, ["loc_ord", "run_id"], latest_fetch_key())
+    return pick_winners(valid, ["loc_ord", "run_id"], latest_fetch_key())
 
 
 def hourly_of_chosen(chosen: DataFrame) -> DataFrame:
     """Typed hourly rows of `choose_per_run` output."""
-    return _hourly_of(chosen, ["loc_ord", "run_id"])
+    return hourly_of_winners(chosen, ["loc_ord", "run_id"])
 
 
 def first_entry_per_hour(hourly: DataFrame) -> DataFrame:

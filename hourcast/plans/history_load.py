@@ -20,7 +20,7 @@ class RejectedFile(ValueError):
         self.reason = reason
 
 
-def _typed(rows: DataFrame) -> DataFrame:
+def typed_history(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY.fields])
 
 
@@ -37,7 +37,7 @@ def load_file(lines: DataFrame, file_id: int, table: str) -> DataFrame:
     if verdict["verdict"] != "accepted":
         raise RejectedFile(file_id, verdict["reason"])
     rows = D.accepted_rows(one, D.validate_deliveries(one))
-    _typed(rows).write.insertInto(table)
+    typed_history(rows).write.insertInto(table)
     return lines.sparkSession.table(table)
 
 
@@ -50,7 +50,7 @@ def backfill(lines: DataFrame, table: str, rejections_path: str) -> DataFrame:
     verdicts = D.validate_deliveries(lines).checkpoint(eager=True)
     verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(rejections_path)
     rows = D.accepted_rows(lines, verdicts)
-    _typed(rows).write.insertInto(table)
+    typed_history(rows).write.insertInto(table)
     return lines.sparkSession.table(table)
 
 

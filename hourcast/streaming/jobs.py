@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hourcast.operators import deliveries as D
 from hourcast.operators import payloads as P
 from hourcast.operators.ordering import newest_first_key
-from hourcast.operators.selection import _hourly_of, _winners
+from hourcast.operators.selection import hourly_of_winners, pick_winners
 from hourcast.plans import snapshot as S
-from hourcast.plans.history_load import _typed
+from hourcast.plans.history_load import typed_history
 from hourcast.plans.tables import publish
 from hourcast.schemas import DELIVERED_LINES, FETCH_RUNS, PAYLOADS, SNAPSHOT
 
@@ -66,7 +66,7 @@ def stream_history(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         verdicts = D.validate_deliveries(batch).persist()
-        rows = _typed(D.accepted_rows(batch, verdicts))
+        rows = typed_history(D.accepted_rows(batch, verdicts))
         rows.write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
         verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(
             _batch_path(rejected_root, batch_id)
@@ -201,7 +201,7 @@ def latest_rows(spark: SparkSession, root: str) -> DataFrame:
     state = read_batches(spark, f"{root.rstrip('/')}/state", _WINNER_STATE)
     last = state.agg(F.max("batch")).first()[0]
     parsed = P.with_parsed_body(state.filter(F.col("batch") == last))
-    return _hourly_of(parsed.select("loc_ord", "run_id", "_p"), ["loc_ord", "run_id"])
+    return hourly_of_winners(parsed.select("loc_ord", "run_id", "_p"), ["loc_ord", "run_id"])
 
 
 def stream_payload_windows(
