@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators import history as H
-from hourcast.operators.numbering import number_rows
 from hourcast.plans.tables import publish
 from hourcast.schemas import EXPORT, STAGING
 from hourcast.session import read_table, scratch_path
 from hourcast.sources import csv_io
-from hourcast.sources.csv_io import export_frame, scan_csv
+from hourcast.sources.csv_io import scan_csv
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +106,7 @@ def write_csv(spark: SparkSession, tables_dir: str, path: str | None = None) ->
 def write_csv_indexed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the snapshot as CSV with a 0-based row_index in snapshot order; read it back."""
     path = path or scratch_path(spark, "snapshot-csv")
-    numbered = number_rows(_snapshot(spark, tables_dir), H.snapshot_order(), "row_index", start=0)
-    csv_io.write_csv(export_frame(numbered), path)
+    csv_io.write_csv_indexed(_snapshot(spark, tables_dir), path, H.snapshot_order())
     return scan_csv(spark, path, EXPORT, multi_line=True)
 
 

@@ -240,3 +240,13 @@ def project_hourly(payloads: DataFrame) -> DataFrame:
     """Typed hourly rows of every valid payload of every run, repeats kept."""
     keep = ["run_id", "loc_ord"]
     return typed_hourly(explode_valid_hours(with_verdict(payloads), keep), keep)
+
+
+def union_forecasts(*frames: DataFrame) -> DataFrame:
+    """Stack hourly frames by column name as a bag: every row kept, repeats included."""
+    if not frames:
+        raise ValueError("union_forecasts needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

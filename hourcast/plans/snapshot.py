@@ -44,16 +44,23 @@ def run_hourly_numbered(payloads: DataFrame, run_id: int, id_col: str = "id", st
     return numbered.select(id_col, *_HOURLY)
 
 
-def refresh_snapshot(payloads: DataFrame, run_id: int, name: str, root: str) -> DataFrame:
+def refresh_snapshot(
+    payloads: DataFrame, run_id: int, name: str, root: str, staging: str | None = None
+) -> DataFrame:
     """Replace the published snapshot `name` with run `run_id`'s rows and read it back.
 
     Validation runs before anything is written; the new version is written
     in full and only then published, so readers never see a partial
-    snapshot, and a failed refresh leaves the old one readable.
+    snapshot, and a failed refresh leaves the old one readable.  With
+    `staging`, the published rows are also written there as the staging CSV
+    (City,dt,hour,temperature_c,pressure,is_rainy, no index).
     """
     rows = run_hourly_numbered(payloads, run_id)
     typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT.fields])
-    return publish(typed, name, root, version=f"run{run_id}")
+    published = publish(typed, name, root, version=f"run{run_id}")
+    if staging is not None:
+        write_csv(published.drop("id").withColumnRenamed("city", "City"), staging)
+    return published
 
 
 def export_forecasts(payloads: DataFrame, run_id: int, path: str) -> None:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast.schemas import SNAPSHOT
+from hourcast.sources.jdbc import append_jdbc, scan_table_jdbc
 
 
 def ddl_of(schema: T.StructType) -> str:
@@ -21,16 +23,35 @@ def recreate_table(spark: SparkSession, table: str, schema: T.StructType = SNAPS
     return spark.table(table)
 
 
-def append_rows(df: DataFrame, table: str) -> DataFrame:
+def append_rows(
+    df: DataFrame, table: str, jdbc: dict | None = None, batch_size: int = 1000
+) -> DataFrame:
     """Insert every row of `df` into an existing table, columns matched by name.
 
-    Extra columns of `df` are dropped, missing ones fail.  The insert is one
-    Spark job: its tasks write in parallel and the job commits once, so a
-    failed insert adds no rows.  Nothing is deduplicated.
+    Extra columns of `df` are dropped, missing ones fail.  A catalog insert is
+    one Spark job: its tasks write in parallel and the job commits once, so a
+    failed insert adds no rows.  With `jdbc` = {"url": ..., "properties": {...}}
+    the rows go to a JDBC table in batches of `batch_size` and one database
+    commit.  Nothing is deduplicated.
     """
-    target = spark_table_columns(df.sparkSession, table)
+    spark = df.sparkSession
+    if jdbc is not None:
+        target = scan_table(spark, table, jdbc).columns
+        lower = {c.lower(): c for c in df.columns}
+        append_jdbc(df.select(*[F.col(lower[c.lower()]).alias(c) for c in target]), jdbc["url"], table,
+                    jdbc.get("properties", {}), batch_size)
+        return scan_table(spark, table, jdbc)
+    target = spark_table_columns(spark, table)
     df.select(*target).write.insertInto(table)
-    return df.sparkSession.table(table)
+    return spark.table(table)
+
+
+def scan_table(spark: SparkSession, table: str, jdbc: dict | None = None) -> DataFrame:
+    """Every row and column of a catalog table, or of a JDBC table read in id ranges."""
+    if jdbc is None:
+        return spark.table(table)
+    return scan_table_jdbc(spark, jdbc["url"], table, jdbc.get("properties", {}),
+                           column=jdbc.get("column", "id"), num_partitions=jdbc.get("num_partitions", 8))
 
 
 def spark_table_columns(spark: SparkSession, table: str) -> list[str]:
@@ -62,3 +83,14 @@ def published_path(spark: SparkSession, name: str) -> str | None:
         return None
     start += len("parquet.`")
     return text[start : text.find("`", start)]
+
+
+class EmptyInput(ValueError):
+    """An input that must hold rows holds none."""
+
+
+def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
+    """`df` unchanged if it has at least one row, else EmptyInput (before anything is written)."""
+    if df.isEmpty():
+        raise EmptyInput(f"{what} has no rows")
+    return df

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourcast.operators.numbering import number_rows
 from hourcast.schemas import STAGING
 
 WRITE_OPTIONS = {
@@ -90,3 +91,14 @@ def export_frame(df: DataFrame) -> DataFrame:
         F.col("dt").alias("date"),
         "hour", "temperature_c", "pressure", "is_rainy",
     )
+
+
+def write_csv_indexed(df: DataFrame, path: str, order_by: list) -> DataFrame:
+    """Write snapshot-shaped rows with a leading 0-based row_index in `order_by` order.
+
+    The header is row_index,City,date,hour,temperature_c,pressure,is_rainy;
+    ids are not written.  Returns the numbered rows that were written.
+    """
+    numbered = export_frame(number_rows(df, order_by, "row_index", start=0))
+    write_csv(numbered, path)
+    return numbered

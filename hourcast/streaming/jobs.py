@@ -12,7 +12,7 @@ from hourcast.operators.ordering import newest_first_key
 from hourcast.operators.selection import hourly_of_winners, pick_winners
 from hourcast.plans import snapshot as S
 from hourcast.plans.history_load import typed_history
-from hourcast.plans.tables import publish
+from hourcast.plans.tables import publish, published_path
 from hourcast.schemas import DELIVERED_LINES, FETCH_RUNS, PAYLOADS, SNAPSHOT
 
 
@@ -119,9 +119,7 @@ def stream_snapshot(
                 continue
             typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT.fields])
             publish(typed, name, root, version=f"run{run}")
-            path = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
-            path = path[path.find("parquet.`") + 9 :]
-            path = path[: path.find("`")]
+            path = published_path(spark, name)
             spark.createDataFrame([(batch_id, run, path)], "batch_id BIGINT, run_id BIGINT, path STRING").write.mode(
                 "overwrite"
             ).parquet(_batch_path(state_root, batch_id))
