@@ -134,27 +134,27 @@ def hour_gaps(payloads: DataFrame, run_id: int) -> DataFrame:
 
 
 def forecast_revisions(payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Temperature changes per location, dt and hour between consecutive marked runs."""
+    """Temperature changes per location, dt and hour between consecutive marked runs.
+
+    A location's runs are those where it has a valid payload (with or without
+    hours).  Each hour entry looks back to its own previous run with a window
+    and is kept only when that run is the location's previous run, so the
+    entries are read once instead of being joined with themselves.
+    """
     marked = checked_broadcast(marked_run_ids(fetch_runs))
     chosen = choose_per_run(payloads.join(marked, "run_id", "left_semi"))
     entries = first_entry_per_hour(hourly_of_chosen(chosen)).select(
-        "loc_ord", "run_id", "dt", "hour", "temperature_c"
-    )
-    prev = Window.partitionBy("loc_ord").orderBy("run_id")
-    pairs = (
-        chosen.select("loc_ord", "run_id")
-        .withColumn("prev_run", F.lag("run_id").over(prev))
-        .filter(F.col("prev_run").isNotNull())
-    )
-    cur = entries.join(pairs, ["loc_ord", "run_id"]).withColumnRenamed("temperature_c", "temp")
-    before = entries.select(
-        "loc_ord",
-        F.col("run_id").alias("prev_run"),
-        "dt",
-        "hour",
-        F.col("temperature_c").alias("prev_temp"),
-    )
-    both = cur.join(before, ["loc_ord", "prev_run", "dt", "hour"])
+        "loc_ord", "run_id", "dt", "hour", F.col("temperature_c").alias("temp")
+    )
+    per_entry = Window.partitionBy("loc_ord", "dt", "hour").orderBy("run_id")
+    looked_back = entries.select(
+        "*",
+        F.lag("run_id").over(per_entry).alias("_entry_prev"),
+        F.lag("temp").over(per_entry).alias("prev_temp"),
+    ).filter(F.col("_entry_prev").isNotNull())
+    per_location = Window.partitionBy("loc_ord").orderBy("run_id")
+    sequence = chosen.select("loc_ord", "run_id").withColumn("prev_run", F.lag("run_id").over(per_location))
+    both = looked_back.join(sequence, ["loc_ord", "run_id"]).filter(F.col("_entry_prev") == F.col("prev_run"))
     return both.select(
         "loc_ord", "dt", "hour", "prev_run", "run_id", "prev_temp", "temp",
         (F.col("temp") - F.col("prev_temp")).alias("delta"),
@@ -162,33 +162,35 @@ def forecast_revisions(payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
 
 
 def snapshot_run_diff(payloads: DataFrame, run_a: int, run_b: int) -> DataFrame:
-    """Entries added, removed or changed from run A to run B per (loc_ord, dt, hour)."""
+    """Entries added, removed or changed from run A to run B per (loc_ord, dt, hour).
+
+    Both runs' entries come out of one aggregation per key (each side a
+    struct that is NULL when the run lacks the entry), not a self-join.
+    """
     chosen = choose_per_run(payloads.filter(F.col("run_id").isin(run_a, run_b)))
     entries = first_entry_per_hour(hourly_of_chosen(chosen))
-    keys = ["loc_ord", "dt", "hour"]
-    a = entries.filter(F.col("run_id") == run_a).select(
-        *keys, F.lit(True).alias("_in_a"),
-        F.col("temperature_c").alias("old_temp"), F.col("pressure").alias("_old_p"),
-        F.col("is_rainy").alias("old_is_rainy"),
-    )
-    b = entries.filter(F.col("run_id") == run_b).select(
-        *keys, F.lit(True).alias("_in_b"),
-        F.col("temperature_c").alias("new_temp"), F.col("pressure").alias("_new_p"),
-        F.col("is_rainy").alias("new_is_rainy"),
-    )
-    both = a.join(b, keys, "full_outer")
+    value = F.struct("temperature_c", "pressure", "is_rainy")
+    sides = entries.groupBy("loc_ord", "dt", "hour").agg(
+        F.max(F.when(F.col("run_id") == run_a, value)).alias("_a"),
+        F.max(F.when(F.col("run_id") == run_b, value)).alias("_b"),
+    )
+    a, b = F.col("_a"), F.col("_b")
     same = (
-        F.col("old_temp").eqNullSafe(F.col("new_temp"))
-        & F.col("_old_p").eqNullSafe(F.col("_new_p"))
-        & F.col("old_is_rainy").eqNullSafe(F.col("new_is_rainy"))
+        a["temperature_c"].eqNullSafe(b["temperature_c"])
+        & a["pressure"].eqNullSafe(b["pressure"])
+        & a["is_rainy"].eqNullSafe(b["is_rainy"])
     )
     change = (
-        F.when(F.col("_in_a").isNull(), F.lit("added"))
-        .when(F.col("_in_b").isNull(), F.lit("removed"))
+        F.when(a.isNull(), F.lit("added"))
+        .when(b.isNull(), F.lit("removed"))
         .when(~same, F.lit("changed"))
     )
-    out = both.withColumn("change", change).filter(F.col("change").isNotNull())
-    return out.select("loc_ord", "dt", "hour", "change", "old_temp", "new_temp", "old_is_rainy", "new_is_rainy")
+    out = sides.withColumn("change", change).filter(F.col("change").isNotNull())
+    return out.select(
+        "loc_ord", "dt", "hour", "change",
+        a["temperature_c"].alias("old_temp"), b["temperature_c"].alias("new_temp"),
+        a["is_rainy"].alias("old_is_rainy"), b["is_rainy"].alias("new_is_rainy"),
+    )
 
 
 # Reference SQL (DuckDB dialect) over the input tables.
