@@ -48,12 +48,14 @@ def _position(names: Column, target: str) -> Column:
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: file_id, `header` cells, their positions per target, index flag, width."""
-    head = split_lines(lines.filter(F.col("line_no") == 1)).select("file_id", F.col("fields").alias("header"))
+    head = split_lines(lines.filter(F.col("line_no") == 1)).select(
+        "file_id", "file_name", "delivered_at", F.col("fields").alias("header")
+    )
     names = F.transform(F.col("header"), lambda c: F.coalesce(F.lower(c), F.lit("")))
     first = F.element_at(names, 1)
     has_index = (first == "") | first.isin(*INDEX_NAMES)
     known = TARGETS + list(ALIASES)
-    cols = [F.col("file_id"), F.col("header"), names.alias("_names"), has_index.alias("has_index")]
+    cols = ["file_id", "file_name", "delivered_at", "header", names.alias("_names"), has_index.alias("has_index")]
     cols += [_position(names, t).alias(f"src_{t}") for t in TARGETS]
     head = head.select(*cols)
     unknown = F.filter(
@@ -79,15 +81,18 @@ def align_columns(lines: DataFrame) -> DataFrame:
     return matched.unionByName(other)
 
 
-def typed_lines(lines: DataFrame, head: DataFrame | None = None) -> DataFrame:
+def typed_lines(lines: DataFrame, head: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """Data lines joined with their header, with typed values and per-line flags.
 
-    Columns: file_id, line_no, the six history columns, `field_count_ok`,
-    `bad` (some non-empty value did not convert).  Lines of files with an
-    unmatched header cell are kept, flagged by `header_ok` = false.
+    Columns: file_id, line_no, the six history columns, `header_ok` (no
+    unmatched header cell), `field_count_ok`, `bad` (some non-empty value
+    did not convert), plus the line columns named in `keep`.  The header
+    table holds one small row per file and is broadcast when its size allows.
     """
     head = head if head is not None else headers(lines)
-    data = split_lines(lines.filter(F.col("line_no") > 1))
+    data = split_lines(lines.filter(F.col("line_no") > 1)).drop("file_name", "delivered_at")
+    head = head.select("file_id", *[c for c in head.columns if c.startswith("src_")], "width", "unknown_cells",
+                       *[c for c in (keep or []) if c in head.columns])
     joined = data.join(checked_broadcast(head), "file_id")
     fields = F.col("fields")
     typed, failed = [], []
@@ -104,6 +109,7 @@ def typed_lines(lines: DataFrame, head: DataFrame | None = None) -> DataFrame:
     return joined.select(
         "file_id",
         "line_no",
+        *(keep or []),
         *typed,
         (F.size("unknown_cells") == 0).alias("header_ok"),
         field_count_ok.alias("field_count_ok"),
@@ -134,18 +140,28 @@ def require_rows(lines: DataFrame) -> DataFrame:
 
 
 def validate_deliveries(lines: DataFrame) -> DataFrame:
-    """Per file: verdict for the history load and the first reason it is rejected."""
+    """Per file: verdict for the history load and the first reason it is rejected.
+
+    The data lines are read once: one aggregation per file gives the line
+    count and the counts of ragged lines and unconvertible values.  Files
+    without data lines come from the (small) header table.
+    """
     head = headers(lines)
-    per_line = typed_lines(lines, head)
-    line_flags = per_line.groupBy("file_id").agg(
+    per_line = typed_lines(lines, head, keep=["file_name", "delivered_at"])
+    flags = per_line.groupBy("file_id").agg(
+        F.first("file_name").alias("file_name"),
+        F.first("delivered_at").alias("delivered_at"),
+        F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("field_count_ok")).alias("_bad_width"),
         F.count_if(F.col("bad")).alias("_bad_value"),
     )
-    s = file_summaries(lines)
-    j = s.join(head.select("file_id", "unknown_cells"), "file_id", "left").join(line_flags, "file_id", "left")
+    j = head.select("file_id", "file_name", "delivered_at", "unknown_cells").join(
+        flags.drop("file_name", "delivered_at"), "file_id", "left"
+    )
+    data_lines = F.coalesce(F.col("data_lines"), F.lit(0))
     reason = (
-        F.when(F.col("data_lines") == 0, F.lit("no_rows"))
-        .when(F.size(F.coalesce(F.col("unknown_cells"), F.array().cast("array<int>"))) > 0, F.lit("unknown_column"))
+        F.when(data_lines == 0, F.lit("no_rows"))
+        .when(F.size("unknown_cells") > 0, F.lit("unknown_column"))
         .when(F.coalesce(F.col("_bad_width"), F.lit(0)) > 0, F.lit("field_count"))
         .when(F.coalesce(F.col("_bad_value"), F.lit(0)) > 0, F.lit("bad_value"))
     )
@@ -154,7 +170,7 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         "delivered_at",
-        "data_lines",
+        data_lines.cast("bigint").alias("data_lines"),
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("verdict"),
         "reason",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.payloads import explode_valid_hours, total_hours, typed_hourly, with_verdict
+from hourcast.operators.payloads import explode_parsed, explode_valid_hours, total_hours, typed_hourly, with_verdict
 from hourcast.operators.selection import choose_per_run, first_entry_per_hour, hourly_of_chosen
 from hourcast.operators.small import bounded_values, checked_broadcast
 
@@ -137,24 +137,28 @@ def forecast_revisions(payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Temperature changes per location, dt and hour between consecutive marked runs.
 
     A location's runs are those where it has a valid payload (with or without
-    hours).  Each hour entry looks back to its own previous run with a window
-    and is kept only when that run is the location's previous run, so the
-    entries are read once instead of being joined with themselves.
+    hours); a window over the chosen payloads gives each its previous run
+    before they are flattened.  Each hour entry then looks back to its own
+    previous run with a second window and is kept only when that run is the
+    location's previous run, so the payloads are decoded once and the
+    entries are never joined with themselves.
     """
     marked = checked_broadcast(marked_run_ids(fetch_runs))
     chosen = choose_per_run(payloads.join(marked, "run_id", "left_semi"))
-    entries = first_entry_per_hour(hourly_of_chosen(chosen)).select(
-        "loc_ord", "run_id", "dt", "hour", F.col("temperature_c").alias("temp")
+    per_location = Window.partitionBy("loc_ord").orderBy("run_id")
+    sequenced = chosen.withColumn("prev_run", F.lag("run_id").over(per_location))
+    hours = typed_hourly(explode_parsed(sequenced, ["loc_ord", "run_id", "prev_run"]), ["loc_ord", "run_id", "prev_run"])
+    first = F.min_by(F.struct("temperature_c"), F.struct("day_pos", "hour_pos"))
+    entries = hours.groupBy("loc_ord", "run_id", "prev_run", "dt", "hour").agg(first.alias("_e")).select(
+        "loc_ord", "run_id", "prev_run", "dt", "hour", F.col("_e")["temperature_c"].alias("temp")
     )
     per_entry = Window.partitionBy("loc_ord", "dt", "hour").orderBy("run_id")
     looked_back = entries.select(
         "*",
         F.lag("run_id").over(per_entry).alias("_entry_prev"),
         F.lag("temp").over(per_entry).alias("prev_temp"),
-    ).filter(F.col("_entry_prev").isNotNull())
-    per_location = Window.partitionBy("loc_ord").orderBy("run_id")
-    sequence = chosen.select("loc_ord", "run_id").withColumn("prev_run", F.lag("run_id").over(per_location))
-    both = looked_back.join(sequence, ["loc_ord", "run_id"]).filter(F.col("_entry_prev") == F.col("prev_run"))
+    )
+    both = looked_back.filter(F.col("prev_run").isNotNull() & (F.col("_entry_prev") == F.col("prev_run")))
     return both.select(
         "loc_ord", "dt", "hour", "prev_run", "run_id", "prev_temp", "temp",
         (F.col("temp") - F.col("prev_temp")).alias("delta"),
