@@ -180,3 +180,8 @@ def with_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select(
         "row_index", "run_id", "loc_ord", "city", "dt", "hour", "temperature_c", "pressure", "is_rainy"
     )
+
+
+def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations whose newest valid forecast is older than the newest marked run."""
+    return R.stale_locations(_payloads(spark, tables_dir), _runs(spark, tables_dir), _locations(spark, tables_dir))

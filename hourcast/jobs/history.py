@@ -114,3 +114,8 @@ def publish_snapshot(spark: SparkSession, tables_dir: str, name: str = "weather_
     """Publish the snapshot rows under a stable view name and read them back."""
     root = root or scratch_path(spark, "published")
     return publish(_snapshot(spark, tables_dir), name, root)
+
+
+def history_city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History city names that differ only by case or outer spaces, with row counts."""
+    return H.city_spellings(_history(spark, tables_dir))

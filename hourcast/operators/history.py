@@ -119,6 +119,21 @@ def preview(table: DataFrame, n: int = 5) -> DataFrame:
     return table.orderBy(*snapshot_order()).limit(n)
 
 
+def city_spellings(history: DataFrame) -> DataFrame:
+    """City spellings that collide once outer spaces are trimmed and case is ignored.
+
+    One row per spelling of such a name: the folded key, the spelling as
+    stored, its row count and the number of spellings sharing the key.  Rows
+    are counted per spelling first (map-side combined), so only one row per
+    spelling is shuffled to group spellings by key.
+    """
+    per_city = history.filter(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = per_city.withColumn("city_key", F.lower(F.trim(F.col("city"))))
+    per_key = Window.partitionBy("city_key")
+    out = keyed.withColumn("n_spellings", F.count(F.lit(1)).over(per_key))
+    return out.filter(F.col("n_spellings") > 1).select("city_key", "city", "n_rows", "n_spellings")
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views
 # under their own names; tests compare the DataFrame jobs with these.
 DAILY_CITY_SUMMARY_SQL = """
@@ -193,3 +208,10 @@ SELECT city, dt, hour, temperature_c, pressure, is_rainy FROM weather_snapshot
 RECREATE_TABLE_SQL = """
 SELECT id, city, dt, hour, temperature_c, pressure, is_rainy FROM weather_snapshot WHERE false
 """
+
+HISTORY_CITY_SPELLINGS_SQL = """
+WITH c AS (SELECT city, count(*) AS n_rows FROM weather_history WHERE city IS NOT NULL GROUP BY city),
+k AS (SELECT lower(trim(city, ' ')) AS city_key, city, n_rows FROM c)
+SELECT city_key, city, n_rows, n_spellings FROM (
+  SELECT *, count(*) OVER (PARTITION BY city_key) AS n_spellings FROM k) WHERE n_spellings > 1
+"""

@@ -197,6 +197,21 @@ def snapshot_run_diff(payloads: DataFrame, run_a: int, run_b: int) -> DataFrame:
     )
 
 
+def stale_locations(payloads: DataFrame, fetch_runs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Configured locations whose newest valid payload is older than the newest marked run.
+
+    last_valid_run is the greatest run (marked or not) with a valid payload
+    of the location, NULL when it never had one.
+    """
+    newest = newest_marked_run(fetch_runs)
+    valid = with_verdict(payloads).filter(F.col("valid"))
+    last = valid.groupBy("loc_ord").agg(F.max("run_id").alias("last_valid_run"))
+    joined = locations.select("loc_ord", "location").join(last, "loc_ord", "left")
+    out = joined.withColumn("newest_marked_run", F.lit(newest).cast("bigint"))
+    stale = F.col("last_valid_run").isNull() | (F.col("last_valid_run") < F.col("newest_marked_run"))
+    return out.filter(stale if newest is not None else F.lit(False))
+
+
 # Reference SQL (DuckDB dialect) over the input tables.
 LATE_PAYLOADS_SQL = """
 WITH m AS (SELECT run_id, min(landed_at) AS landed_at FROM fetch_runs GROUP BY run_id)

@@ -32,6 +32,7 @@ CASES = [
     (FJ.validate_locations, Q.VALIDATE_LOCATIONS_SQL),
     (FJ.late_payloads, R.LATE_PAYLOADS_SQL),
     (DJ.require_rows, D.REQUIRE_ROWS_SQL),
+    (HJ.history_city_spellings, H.HISTORY_CITY_SPELLINGS_SQL),
 ]
 
 

@@ -146,3 +146,15 @@ def test_conflicts_and_gaps_match_model(spark, data_root, sf):
         if missing > 0 or repeated > 0:
             gaps.append((l, d, min(hours), max(hours), n, missing, repeated))
     assert_same_bag(J.hour_gaps(spark, os.path.join(data_root, sf)).collect(), gaps)
+
+
+@pytest.mark.parametrize("sf", SCALES)
+def test_stale_locations_match_model(spark, data_root, sf):
+    newest = max(_marked(data_root, sf))
+    last = {}
+    for r, l, s, f, b in _payloads(data_root, sf):
+        if model.reason(s, b) is None:
+            last[l] = max(last.get(l, r), r)
+    want = [(l, name, last.get(l), newest) for l, name, _, _ in _read(data_root, sf, "locations", "loc_ord, location, lat, lon")
+            if last.get(l) is None or last[l] < newest]
+    assert_same_bag(J.stale_locations(spark, os.path.join(data_root, sf)).collect(), want)
