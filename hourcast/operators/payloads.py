@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.values import iso_date, rain_indicator, smallint_value
-from hourcast.schemas import CORRUPT, FORECAST_BODY, JSON_OBJECT_ONLY
+from hourcast.schemas import (
+    CORRUPT,
+    FORECAST_BODY,
+    HOUR_ELEMENT,
+    JSON_OBJECT_ONLY,
+    LENIENT_BODY,
+    LENIENT_DAY,
+    LENIENT_HOUR,
+)
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -28,23 +36,59 @@ REASONS = ["status", "json", "forecasts", "hours", "date", "hour", "prec_strengt
 PARSED = "_p"
 
 
+def _object_text(text: Column) -> Column:
+    return F.ltrim(text).startswith("{")
+
+
+def _lenient_decode(body: Column) -> Column:
+    """The body decoded level by level, for bodies whose fields have unexpected types.
+
+    `forecasts` and each day's `hours` are first read as arrays of raw text,
+    then every element is decoded on its own, so an element that is not an
+    object becomes a NULL element instead of nulling its whole array.  The
+    result has the shape of the main decode.
+    """
+    top = F.from_json(body, LENIENT_BODY, _JSON_OPTIONS)
+
+    def hour(text: Column) -> Column:
+        h = F.from_json(text, LENIENT_HOUR, _JSON_OPTIONS)
+        return F.when(_object_text(text), F.struct(*[h[f.name].alias(f.name) for f in HOUR_ELEMENT.fields]))
+
+    def day(text: Column) -> Column:
+        d = F.from_json(text, LENIENT_DAY, _JSON_OPTIONS)
+        return F.when(
+            _object_text(text),
+            F.struct(d["date"].alias("date"), F.transform(d["hours"], hour).alias("hours")),
+        )
+
+    return F.struct(
+        top["geo_object"].alias("geo_object"),
+        F.transform(top["forecasts"], day).alias("forecasts"),
+        top[CORRUPT].alias(CORRUPT),
+    ).cast(FORECAST_BODY)
+
+
 def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     """Add the decoded body `_p` and `_json_ok` (the body is one JSON object).
 
-    A body whose fields have unexpected types is still a JSON object: its
-    decoded struct keeps every field that converted and NULLs the rest.  Only
-    such rows, which are rare, are decoded a second time, against an empty
-    schema, to tell them from malformed text.  `NaN` is accepted as a number.
+    A body whose fields have unexpected types is still a JSON object, but the
+    main decode marks it corrupt.  Only such rows, which are rare, are decoded
+    again: level by level (`_lenient_decode`), so a non-object element nulls
+    only itself, and against an empty schema, to tell them from malformed
+    text.  `NaN` is accepted as a number.
     With `only_ok_status`, bodies of non-200 responses are not decoded.
     """
     body = F.col("body")
-    parsed = F.from_json(body, FORECAST_BODY, _JSON_OPTIONS)
+    main = F.from_json(body, FORECAST_BODY, _JSON_OPTIONS)
     if only_ok_status:
-        parsed = F.when(F.col("status") == 200, parsed)
-    # Producing the struct from a generator keeps the optimizer from copying
+        main = F.when(F.col("status") == 200, main)
+    # Producing the structs from generators keeps the optimizer from copying
     # the decoder into every filter or projection that reads a field of it,
     # so each body is decoded exactly once.
-    df = df.select("*", F.explode(F.array(parsed)).alias(PARSED))
+    df = df.select("*", F.explode(F.array(main)).alias("_main"))
+    m = F.col("_main")
+    parsed = F.when(m.isNull() | m[CORRUPT].isNull(), m).otherwise(_lenient_decode(body))
+    df = df.select("*", F.explode(F.array(parsed)).alias(PARSED)).drop("_main")
     p = F.col(PARSED)
     second = F.from_json(body, JSON_OBJECT_ONLY, _JSON_OPTIONS)
     # The parser ignores text after the first value; a JSON object ends in "}".

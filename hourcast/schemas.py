@@ -120,3 +120,21 @@ HOURLY_COLUMNS = [
     "run_id", "loc_ord", "day_pos", "hour_pos", "city", "dt", "hour",
     "temperature_c", "pressure", "is_rainy",
 ]
+
+# Lenient forms used only for bodies whose fields have unexpected types: the
+# containers are read level by level, each element first as raw text.
+LENIENT_BODY = T.StructType(
+    [
+        FORECAST_BODY["geo_object"],
+        T.StructField("forecasts", T.ArrayType(T.StringType())),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+LENIENT_DAY = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("hours", T.ArrayType(T.StringType())),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+LENIENT_HOUR = T.StructType(list(HOUR_ELEMENT.fields) + [T.StructField(CORRUPT, T.StringType())])

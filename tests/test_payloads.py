@@ -67,6 +67,11 @@ CASES = [
     (200, '{"forecasts": [{"date": "2024-01-01", "hours": [{"hour": 2, "prec_strength": "0.5"}]}]}', "prec_strength"),
     (200, '{"forecasts": [{"date": "2024-01-01", "hours": [{"hour": 2, "prec_strength": 1}]}]}', "locality"),
     (200, '{"geo_object": {}, "forecasts": []}', None),
+    (200, '{"forecasts": [{"date": "2024-01-01", "hours": [5]}]}', "hour"),
+    (200, '{"forecasts": [7]}', "hours"),
+    (200, '{"forecasts": [{"date": "2024-01-01", "hours": [%s]}, "x"]}' % GOOD_HOUR, "hours"),
+    (200, '{"geo_object": "x", "forecasts": [{"date": "2024-01-01", "hours": [%s]}]}' % GOOD_HOUR, "locality"),
+    (200, '{"geo_object": {"locality": {"name": "A"}}, "forecasts": [{"date": "2024-01-01", "hours": [%s, {"hour": 4, "temp": "warm", "prec_strength": 0}]}]}' % GOOD_HOUR, None),
 ]
 
 
@@ -94,3 +99,15 @@ def test_repeated_rows_are_kept(spark, data_root):
     df = _spark_payloads(spark, data_root, "sf0.01").filter(F.col("run_id") == 8)
     doubled = df.unionByName(df)
     assert P.project_hourly(doubled).count() == 2 * P.project_hourly(df).count()
+
+
+def test_parse_report_on_made_up_bodies(spark):
+    import datetime as dt
+
+    rows = [(1, i, s, dt.datetime(2026, 3, 9), b) for i, (s, b, _) in enumerate(CASES)]
+    df = spark.createDataFrame(rows, PAYLOADS)
+    got = {r.loc_ord: (r.parsed, r.city, r.n_days, r.n_hours) for r in P.parse_report(df).collect()}
+    for i, (s, b, _) in enumerate(CASES):
+        if b is None or "trailing" in b:
+            continue
+        assert got[i] == model.parse_report(b), b
