@@ -40,31 +40,31 @@ def _object_text(text: Column) -> Column:
     return F.ltrim(text).startswith("{")
 
 
-def _lenient_decode(body: Column) -> Column:
-    """The body decoded level by level, for bodies whose fields have unexpected types.
+def _lenient_shape(top: Column) -> Column:
+    """A body read level by level, in the shape of the main decode.
 
-    `forecasts` and each day's `hours` are first read as arrays of raw text,
-    then every element is decoded on its own, so an element that is not an
-    object becomes a NULL element instead of nulling its whole array.  The
-    result has the shape of the main decode.
+    `top` is the body decoded with `forecasts` as an array of raw text.  Each
+    day and then each hour element is decoded on its own (once, by an inner
+    `transform`), so an element that is not an object becomes a NULL element
+    instead of nulling its whole array.
     """
-    top = F.from_json(body, LENIENT_BODY, _JSON_OPTIONS)
 
-    def hour(text: Column) -> Column:
-        h = F.from_json(text, LENIENT_HOUR, _JSON_OPTIONS)
-        return F.when(_object_text(text), F.struct(*[h[f.name].alias(f.name) for f in HOUR_ELEMENT.fields]))
+    def decode_hour(text: Column) -> Column:
+        return F.when(_object_text(text), F.from_json(text, LENIENT_HOUR, _JSON_OPTIONS))
 
-    def day(text: Column) -> Column:
-        d = F.from_json(text, LENIENT_DAY, _JSON_OPTIONS)
-        return F.when(
-            _object_text(text),
-            F.struct(d["date"].alias("date"), F.transform(d["hours"], hour).alias("hours")),
-        )
+    def shape_hour(h: Column) -> Column:
+        return F.when(h.isNotNull(), F.struct(*[h[f.name].alias(f.name) for f in HOUR_ELEMENT.fields]))
+
+    def decode_day(text: Column) -> Column:
+        return F.when(_object_text(text), F.from_json(text, LENIENT_DAY, _JSON_OPTIONS))
+
+    def shape_day(d: Column) -> Column:
+        hours = F.transform(F.transform(d["hours"], decode_hour), shape_hour)
+        return F.when(d.isNotNull(), F.struct(d["date"].alias("date"), hours.alias("hours")))
 
+    days = F.transform(F.transform(top["forecasts"], decode_day), shape_day)
     return F.struct(
-        top["geo_object"].alias("geo_object"),
-        F.transform(top["forecasts"], day).alias("forecasts"),
-        top[CORRUPT].alias(CORRUPT),
+        top["geo_object"].alias("geo_object"), days.alias("forecasts"), top[CORRUPT].alias(CORRUPT)
     ).cast(FORECAST_BODY)
 
 
@@ -73,7 +73,7 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
 
     A body whose fields have unexpected types is still a JSON object, but the
     main decode marks it corrupt.  Only such rows, which are rare, are decoded
-    again: level by level (`_lenient_decode`), so a non-object element nulls
+    again: level by level (`_lenient_shape`), so a non-object element nulls
     only itself, and against an empty schema, to tell them from malformed
     text.  `NaN` is accepted as a number.
     With `only_ok_status`, bodies of non-200 responses are not decoded.
@@ -87,8 +87,11 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     # so each body is decoded exactly once.
     df = df.select("*", F.explode(F.array(main)).alias("_main"))
     m = F.col("_main")
-    parsed = F.when(m.isNull() | m[CORRUPT].isNull(), m).otherwise(_lenient_decode(body))
-    df = df.select("*", F.explode(F.array(parsed)).alias(PARSED)).drop("_main")
+    clean = m.isNull() | m[CORRUPT].isNull()
+    lenient = F.when(~clean, F.from_json(body, LENIENT_BODY, _JSON_OPTIONS))
+    df = df.select("*", F.explode(F.array(lenient)).alias("_top"))
+    parsed = F.when(clean, m).otherwise(_lenient_shape(F.col("_top")))
+    df = df.select("*", F.explode(F.array(parsed)).alias(PARSED)).drop("_main", "_top")
     p = F.col(PARSED)
     second = F.from_json(body, JSON_OBJECT_ONLY, _JSON_OPTIONS)
     # The parser ignores text after the first value; a JSON object ends in "}".
@@ -96,7 +99,7 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     json_ok = (
         p.isNotNull()
         & object_text
-        & (p[CORRUPT].isNull() | (second.isNotNull() & second[CORRUPT].isNull()))
+        & (p[CORRUPT].isNull() | second[CORRUPT].isNull())
     )
     return df.withColumn("_json_ok", F.coalesce(json_ok, F.lit(False)))
 
