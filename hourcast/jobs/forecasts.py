@@ -9,7 +9,7 @@ from hourcast.operators import payloads as P
 from hourcast.operators import requests as Q
 from hourcast.operators import runs as R
 from hourcast.operators.numbering import number_rows
-from hourcast.operators.ordering import with_tie_body
+from hourcast.operators.ordering import decoded_with_tie_body
 from hourcast.operators.selection import latest_per_location
 from hourcast.session import read_table, scratch_path
 
@@ -156,9 +156,8 @@ def hourly_rows_in_order(payloads: DataFrame, leading: list[str]) -> tuple[DataF
     where rows tie on the rest); the body itself is dropped before the sort.
     """
     keys = list(dict.fromkeys(leading + ["loc_ord", "fetched_at"]))
-    ranked = with_tie_body(payloads, keys)
-    valid = P.with_verdict(ranked).filter(F.col("valid"))
-    compact = valid.select(*dict.fromkeys(keys + ["run_id"]), "tie_body", "_p")
+    decoded = decoded_with_tie_body(payloads, keys, ["run_id"])
+    compact = decoded.filter(F.col("valid")).select(*dict.fromkeys(keys + ["run_id"]), "tie_body", "_p")
     order = [F.col(k).asc() for k in keys] + [F.col("tie_body").asc_nulls_first()]
     return compact, order
 

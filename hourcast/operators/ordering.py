@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.operators.payloads import with_verdict
+from hourcast.operators.small import checked_broadcast
+
 # Tied groups are normally absent; above this many the marker table is
 # joined with a shuffle instead of being broadcast.
 MAX_BROADCAST_TIES = 200_000
@@ -56,3 +59,37 @@ def latest_fetch_key(tie_col: str = "tie_body") -> Column:
         (-F.unix_micros(F.col("fetched_at"))).alias("k_fetched"),
         F.col(tie_col).alias("k_body"),
     )
+
+
+# Bodies of tied rows are joined back; above this many rows the join shuffles.
+MAX_BROADCAST_TIE_BODIES = 1_000
+
+
+def decoded_with_tie_body(payloads: DataFrame, keys: list[str], keep: list[str], out_col: str = "tie_body") -> DataFrame:
+    """Decode and validate `payloads` once, checkpointed, with `out_col` for ordering by body.
+
+    Bodies are hashed in the decoding pass and dropped; ties are found on the
+    compact checkpoint.  Only when some rows tie on `keys` with different
+    bodies are those bodies read again, for the tied keys alone.  Returns
+    `keep` columns, valid, reason, the decoded `_p` and `out_col`.
+    """
+    fp = [F.xxhash64(F.col("body")).alias("_fp1"), F.hash(F.col("body")).alias("_fp2")]
+    cols = list(dict.fromkeys(keys + keep))
+    decoded = with_verdict(payloads).select(*cols, "valid", "reason", "_p", *fp).checkpoint(eager=True)
+    ties = (
+        decoded.groupBy(*keys)
+        .agg(F.countDistinct("_fp1", "_fp2").alias("_n_bodies"))
+        .filter(F.col("_n_bodies") > 1)
+        .select(*keys)
+    )
+    n_ties = ties.count()
+    if n_ties == 0:
+        return decoded.drop("_fp1", "_fp2").withColumn(out_col, F.lit(None).cast("string"))
+    marker = F.broadcast(ties) if n_ties <= MAX_BROADCAST_TIES else ties
+    bodies = (
+        payloads.join(marker, keys, "left_semi")
+        .select(*keys, F.col("body").alias(out_col), *fp)
+        .dropDuplicates(keys + ["_fp1", "_fp2"])
+    )
+    joined = decoded.join(checked_broadcast(bodies, MAX_BROADCAST_TIE_BODIES), keys + ["_fp1", "_fp2"], "left")
+    return joined.drop("_fp1", "_fp2")

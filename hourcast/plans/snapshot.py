@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import payloads as P
 from hourcast.operators.numbering import number_rows
-from hourcast.operators.ordering import with_tie_body
+from hourcast.operators.ordering import decoded_with_tie_body
 from hourcast.plans.tables import publish
 from hourcast.schemas import SNAPSHOT
 from hourcast.sources.csv_io import export_frame, write_csv
@@ -30,8 +30,7 @@ def run_hourly_numbered(payloads: DataFrame, run_id: int, id_col: str = "id", st
     only once.
     """
     run = payloads.filter(F.col("run_id") == run_id)
-    ranked = with_tie_body(run, _KEYS)
-    decoded = P.with_verdict(ranked).select(*_KEYS, "tie_body", "valid", "reason", "_p").checkpoint(eager=True)
+    decoded = decoded_with_tie_body(run, _KEYS, [])
     bad = decoded.filter(~F.col("valid")).select("loc_ord", "reason").limit(5).collect()
     if bad:
         raise InvalidRun(f"run {run_id} has invalid payloads, e.g. {[tuple(r) for r in bad]}")

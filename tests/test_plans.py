@@ -116,3 +116,15 @@ def test_union_keeps_every_row(spark, data_root):
     payloads = spark.read.parquet(os.path.join(data_root, "sf0.01", "forecast_payloads.parquet"))
     a = P.project_hourly(payloads.filter("run_id = 8"))
     assert P.union_forecasts(a, a).count() == 2 * a.count()
+
+
+def test_rows_tied_on_keys_are_ordered_by_body(spark, tmp_path):
+    h = lambda hour: {"hour": hour, "temp": 1, "pressure_mm": 745, "prec_strength": 0}
+    t = dt.datetime(2026, 3, 9)
+    late = _payload(1, "Б", [h(7), h(8)])
+    early = _payload(1, "А", [h(3)])
+    assert early < late
+    rows = [(1, 1, 200, t, late), (1, 1, 200, t, early), (1, 1, 200, t, late)]
+    df = spark.createDataFrame(rows, PAYLOADS)
+    out = S.refresh_snapshot(df, 1, "snapshot_ties", str(tmp_path)).orderBy("id").collect()
+    assert [(r.id, r.city, r.hour) for r in out] == [(1, "А", 3), (2, "Б", 7), (3, "Б", 8), (4, "Б", 7), (5, "Б", 8)]
