@@ -2,10 +2,10 @@
 
 Several jobs order payload rows by (..., fetched_at, body text).  Carrying
 ~35 KB bodies through a sort or shuffle would dominate the job, and bodies
-only decide the order between rows that tie on every other key.  So a
-pre-pass shuffles just the keys and a 64-bit hash of the body to find tied
-groups that hold different bodies; only rows of those groups keep their
-body as the `tie_body` sort key, every other row gets NULL.
+only decide the order between rows that tie on every other key.  So bodies
+are hashed while they are decoded, tied groups holding different bodies are
+found on the compact decoded rows, and only rows of those groups get their
+body back as the `tie_body` sort key; every other row gets NULL.
 """
 
 from __future__ import annotations
@@ -21,29 +21,6 @@ from hourcast.operators.small import checked_broadcast
 MAX_BROADCAST_TIES = 200_000
 
 
-def with_tie_body(payloads: DataFrame, keys: list[str], out_col: str = "tie_body") -> DataFrame:
-    """Add `out_col`: the body where rows with equal `keys` hold different bodies, else NULL.
-
-    Ordering by (keys..., out_col) then equals ordering by (keys..., body)
-    except among exact copies, whose relative order never matters.
-    """
-    fingerprint = F.xxhash64(F.col("body"))
-    ties = (
-        payloads.groupBy(*keys)
-        .agg(F.countDistinct(fingerprint).alias("_n_bodies"))
-        .filter(F.col("_n_bodies") > 1)
-        .select(*keys)
-    )
-    n_ties = ties.count()
-    if n_ties == 0:
-        return payloads.withColumn(out_col, F.lit(None).cast("string"))
-    marker = ties.withColumn("_tied", F.lit(True))
-    if n_ties <= MAX_BROADCAST_TIES:
-        marker = F.broadcast(marker)
-    joined = payloads.join(marker, keys, "left")
-    return joined.withColumn(out_col, F.when(F.col("_tied"), F.col("body"))).drop("_tied")
-
-
 def newest_first_key(tie_col: str = "tie_body") -> Column:
     """Sort key picking the newest payload: greater run_id, later fetched_at, smaller body."""
     return F.struct(

@@ -1,8 +1,9 @@
 """Choosing one payload per location (or per location and run).
 
-Selection is an aggregation with `min_by`, which combines map-side, so a
-location with very many payload rows is reduced inside each task before the
-shuffle, and only the winner's decoded forecast (not its raw body) moves.
+Payloads are decoded once into a compact checkpoint (bodies are hashed, not
+kept).  Selection is an aggregation with `min_by`, which combines map-side,
+so a location with very many payload rows is reduced inside each task
+before the shuffle, and only the winner's decoded forecast moves.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.ordering import latest_fetch_key, newest_first_key, with_tie_body
-from hourcast.operators.payloads import PARSED, explode_parsed, typed_hourly, with_verdict
+from hourcast.operators.ordering import decoded_with_tie_body, latest_fetch_key, newest_first_key
+from hourcast.operators.payloads import PARSED, explode_parsed, typed_hourly
 
 
 def pick_winners(valid: DataFrame, group_by: list[str], key) -> DataFrame:
@@ -42,9 +43,8 @@ def latest_per_location(payloads: DataFrame) -> DataFrame:
     Newest = greatest run_id, then latest fetched_at, then smallest body text;
     exact copies count once.  A winning payload with no hours gives no rows.
     """
-    ranked = with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"])
-    valid = with_verdict(ranked).filter(F.col("valid"))
-    winners = pick_winners(valid, ["loc_ord"], newest_first_key())
+    decoded = decoded_with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"], [])
+    winners = pick_winners(decoded.filter(F.col("valid")), ["loc_ord"], newest_first_key())
     return hourly_of_winners(winners, ["loc_ord", "run_id"])
 
 
@@ -53,9 +53,8 @@ def choose_per_run(payloads: DataFrame) -> DataFrame:
 
     Returns loc_ord, run_id, fetched_at and the decoded body `_p`.
     """
-    ranked = with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"])
-    valid = with_verdict(ranked).filter(F.col("valid"))
-    return pick_winners(valid, ["loc_ord", "run_id"], latest_fetch_key())
+    decoded = decoded_with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"], [])
+    return pick_winners(decoded.filter(F.col("valid")), ["loc_ord", "run_id"], latest_fetch_key())
 
 
 def hourly_of_chosen(chosen: DataFrame) -> DataFrame:

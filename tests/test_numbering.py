@@ -61,3 +61,16 @@ def test_failed_refresh_keeps_published_snapshot(spark, data_root, tmp_path):
         raised = True
     assert raised
     assert spark.table("snapshot_kept").count() == first
+
+
+def test_row_index_does_not_depend_on_partitioning(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = J.with_row_index(spark, tables).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = J.with_row_index(spark, tables).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
