@@ -21,6 +21,9 @@ TARGETS = [name for name, _ in HISTORY_COLUMNS]
 # Header names that feed another column: the export form calls the day `date`.
 ALIASES = {"date": "dt"}
 INDEX_NAMES = ("row_index",)
+# Header rows (one per file, a few hundred bytes each) are broadcast up to
+# this many files; beyond it they are joined with a shuffle.
+MAX_BROADCAST_HEADERS = 100_000
 
 _CONVERTERS = {
     "city": lambda c: c,
@@ -93,7 +96,7 @@ def typed_lines(lines: DataFrame, head: DataFrame | None = None, keep: list[str]
     data = split_lines(lines.filter(F.col("line_no") > 1)).drop("file_name", "delivered_at")
     head = head.select("file_id", *[c for c in head.columns if c.startswith("src_")], "width", "unknown_cells",
                        *[c for c in (keep or []) if c in head.columns])
-    joined = data.join(checked_broadcast(head), "file_id")
+    joined = data.join(checked_broadcast(head, MAX_BROADCAST_HEADERS), "file_id")
     fields = F.col("fields")
     typed, failed = [], []
     for t in TARGETS:
