@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators import deliveries as D
-from hourcast.operators.small import checked_broadcast
 from hourcast.plans.tables import publish
 from hourcast.schemas import HISTORY
 

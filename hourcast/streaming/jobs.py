@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourcast.operators import deliveries as D
 from hourcast.operators import payloads as P
 from hourcast.operators.ordering import newest_first_key
-from hourcast.operators.selection import hourly_of_winners, pick_winners
+from hourcast.operators.selection import hourly_of_winners
 from hourcast.plans import snapshot as S
 from hourcast.plans.history_load import typed_history
 from hourcast.plans.tables import publish, published_path

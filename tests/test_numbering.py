@@ -3,7 +3,6 @@ import os
 import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hourcast.jobs import forecasts as J
 from hourcast.jobs import snapshot as SJ
