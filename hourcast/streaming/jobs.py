@@ -156,7 +156,7 @@ def stream_hourly_append(
     return _start(_read(spark, landing, PAYLOADS, max_files), handle, checkpoint, available_now, interval)
 
 
-_WINNER_STATE = "loc_ord BIGINT, run_id BIGINT, fetched_at TIMESTAMP, body STRING"
+_WINNERS = "loc_ord BIGINT, run_id BIGINT, fetched_at TIMESTAMP, body STRING, seen_in BIGINT"
 
 
 def stream_latest_per_location(
@@ -165,40 +165,40 @@ def stream_latest_per_location(
 ) -> StreamingQuery:
     """Maintain each location's rows from its newest valid payload as payloads land.
 
-    The state is one winning payload per location (kept with its body, the
-    last tie-breaker).  Each batch merges its valid payloads into that state
-    with the same ordering as the batch job, rewrites the state as a new
-    version under `root/state/batch=<id>`, and a location's rows change all
-    at once.  Late payloads of older runs lose the comparison and are ignored.
+    A streaming aggregation per location keeps the winning payload in Spark's
+    state store (greater run_id, then later fetched_at, then smaller body;
+    the body is kept as the last tie-breaker).  In update mode each batch
+    emits only the locations whose winner changed, written under
+    `root/winners/batch=<id>`; a location's rows therefore change all at
+    once, and a late payload of an older run loses and changes nothing.
     """
-    state_root = f"{root.rstrip('/')}/state"
+    valid = P.with_verdict(_read(spark, landing, PAYLOADS, max_files)).filter(F.col("valid"))
+    ranked = valid.select("loc_ord", "run_id", "fetched_at", "body").withColumn("tie_body", F.col("body"))
+    best = ranked.groupBy("loc_ord").agg(
+        F.min_by(F.struct("run_id", "fetched_at", "body"), newest_first_key()).alias("_w")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = P.with_verdict(batch).filter(F.col("valid")).select("loc_ord", "run_id", "fetched_at", "body")
-        prior_batches = read_batches(spark, state_root, _WINNER_STATE)
-        last = prior_batches.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        prior = (
-            prior_batches.filter(F.col("batch") == last).select("loc_ord", "run_id", "fetched_at", "body")
-            if last is not None
-            else spark.createDataFrame([], _WINNER_STATE)
-        )
-        both = fresh.unionByName(prior).withColumn("tie_body", F.col("body"))
-        best = both.groupBy("loc_ord").agg(
-            F.min_by(F.struct("run_id", "fetched_at", "body"), newest_first_key()).alias("_w")
-        )
-        best.select(
-            "loc_ord", F.col("_w")["run_id"].alias("run_id"), F.col("_w")["fetched_at"].alias("fetched_at"),
+        batch.select(
+            "loc_ord",
+            F.col("_w")["run_id"].alias("run_id"),
+            F.col("_w")["fetched_at"].alias("fetched_at"),
             F.col("_w")["body"].alias("body"),
-        ).write.mode("overwrite").parquet(_batch_path(state_root, batch_id))
+            F.lit(batch_id).cast("bigint").alias("seen_in"),
+        ).write.mode("overwrite").parquet(_batch_path(f"{root.rstrip('/')}/winners", batch_id))
 
-    return _start(_read(spark, landing, PAYLOADS, max_files), handle, checkpoint, available_now, interval)
+    writer = best.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "5 minutes")
+    return writer.start()
 
 
 def latest_rows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows of the current winners kept by `stream_latest_per_location`."""
-    state = read_batches(spark, f"{root.rstrip('/')}/state", _WINNER_STATE)
-    last = state.agg(F.max("batch")).first()[0]
-    parsed = P.with_parsed_body(state.filter(F.col("batch") == last))
+    updates = read_batches(spark, f"{root.rstrip('/')}/winners", _WINNERS)
+    current = updates.groupBy("loc_ord").agg(
+        F.max_by(F.struct("run_id", "fetched_at", "body"), "seen_in").alias("_w")
+    ).select("loc_ord", F.col("_w")["run_id"].alias("run_id"), F.col("_w")["body"].alias("body"))
+    parsed = P.with_parsed_body(current)
     return hourly_of_winners(parsed.select("loc_ord", "run_id", "_p"), ["loc_ord", "run_id"])
 
 
