@@ -11,7 +11,7 @@ from hourcast.operators import runs as R
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.ordering import decoded_with_tie_body
 from hourcast.operators.selection import latest_per_location
-from hourcast.session import read_table, scratch_path
+from hourcast.session import path_exists, read_table, scratch_path
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,10 @@ def quarantine_payloads(spark: SparkSession, tables_dir: str, out_dir: str | Non
     v.select(*cols, "reason", outcome.alias("outcome")).write.mode("overwrite").partitionBy(
         "outcome"
     ).parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/outcome=quarantine").select(*cols, "reason")
+    quarantined = f"{out_dir}/outcome=quarantine"
+    if not path_exists(spark, quarantined):
+        return spark.createDataFrame([], payloads.schema).withColumn("reason", F.lit(None).cast("string"))
+    return spark.read.parquet(quarantined).select(*cols, "reason")
 
 
 def parse_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hourcast.plans import snapshot as S
 from hourcast.plans.history_load import typed_history
 from hourcast.plans.tables import publish, published_path
 from hourcast.schemas import DELIVERED_LINES, FETCH_RUNS, PAYLOADS, SNAPSHOT
+from hourcast.session import path_exists
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -36,12 +37,6 @@ def _read(spark: SparkSession, landing: str, schema, max_files: int | None) -> D
     return reader.parquet(landing)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All rows written by the batches of a stream under `root`, with their `batch` number.
 
