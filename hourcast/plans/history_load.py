@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators import deliveries as D
+from hourcast.operators.conform import align_to_schema, cast_strict
 from hourcast.plans.tables import publish
 from hourcast.schemas import HISTORY
+from hourcast.sources.csv_io import READ_OPTIONS
 
 
 class RejectedFile(ValueError):
@@ -76,3 +78,32 @@ def upsert_latest(current: DataFrame | None, lines: DataFrame, name: str, root:
     merged = new_rows if current is None else current.unionByName(new_rows)
     table = latest_per_key(merged)
     return publish(table, name, root)
+
+
+def load_csv(spark, path: str, table: str) -> DataFrame:
+    """Append one CSV file (or folder) at `path` to the history `table`, or raise RejectedFile.
+
+    The file is read as text under its own header, matched to the history
+    columns by name and cast strictly; a header-only file, an unknown column,
+    a ragged line or a bad value rejects it before anything is written.  The
+    accepted rows are added by one job.
+    """
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+    try:
+        if raw.isEmpty():
+            raise RejectedFile(path, "no_rows")
+        try:
+            aligned = align_to_schema(raw)
+        except ValueError as e:
+            raise RejectedFile(path, "unknown_column") from e
+        has_bad = not cast_strict(aligned).filter(F.col("bad")).isEmpty()
+    except RejectedFile:
+        raise
+    except Exception as e:
+        if "MALFORMED" in str(e).upper():
+            raise RejectedFile(path, "field_count") from e
+        raise
+    if has_bad:
+        raise RejectedFile(path, "bad_value")
+    cast_strict(aligned).drop("bad").write.insertInto(table)
+    return spark.table(table)

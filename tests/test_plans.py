@@ -128,3 +128,28 @@ def test_rows_tied_on_keys_are_ordered_by_body(spark, tmp_path):
     df = spark.createDataFrame(rows, PAYLOADS)
     out = S.refresh_snapshot(df, 1, "snapshot_ties", str(tmp_path)).orderBy("id").collect()
     assert [(r.id, r.city, r.hour) for r in out] == [(1, "А", 3), (2, "Б", 7), (3, "Б", 8), (4, "Б", 7), (5, "Б", 8)]
+
+
+# Made-up CSV files for the path-based load.
+@pytest.mark.parametrize(
+    "text,reason",
+    [
+        ("City,dt,hour,temperature_c,pressure,is_rainy\n", "no_rows"),
+        ("City,dt,humidity\nB,2026-02-02,80\n", "unknown_column"),
+        ("City,dt,hour\nB,2026-02-02,40000\n", "bad_value"),
+        ("City,dt,hour\nB,2026-02-02\n", "field_count"),
+        (",City,date,hour\n0,\"B, b\",2026-02-02,3\r\n", None),
+    ],
+)
+def test_load_csv_file(spark, tmp_path, text, reason):
+    table = _history_table(spark, tmp_path)
+    f = tmp_path / "in.csv"
+    f.write_bytes(text.encode("utf-8"))
+    if reason is None:
+        rows = sorted(tuple(r) for r in L.load_csv(spark, str(f), table).collect())
+        assert ("B, b", dt.date(2026, 2, 2), 3, None, None, None) in rows and len(rows) == 2
+    else:
+        with pytest.raises(L.RejectedFile) as err:
+            L.load_csv(spark, str(f), table)
+        assert err.value.reason == reason
+        assert spark.table(table).count() == 1
