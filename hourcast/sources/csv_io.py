@@ -56,12 +56,20 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(header="true", inferSchema="false", quote='"', escape='"').csv(path).columns
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING, multi_line: bool = False) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = STAGING, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV whose header must be exactly the schema's names; typed, failing fast.
 
     Columns bind by position under the fixed schema, so the header is checked
-    first; a ragged line or an unconvertible value fails the read.
+    first; a ragged line or an unconvertible value fails the read.  With
+    `schema=None` the column types are inferred from the data instead (an
+    extra pass over the file; use a schema in production).
     """
+    if schema is None:
+        return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").option(
+            "multiLine", str(multi_line).lower()
+        ).csv(path)
     found = header_of(spark, path)
     if found != schema.names:
         raise HeaderMismatch(f"header {found} is not {schema.names}")
