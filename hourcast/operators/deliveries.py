@@ -216,7 +216,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the input tables.
+# SQL (DuckDB dialect) stating the expected results over the input tables.
 REQUIRE_ROWS_SQL = """
 SELECT file_id, any_value(file_name) AS file_name,
        count(*) FILTER (WHERE line_no > 1) AS data_lines,

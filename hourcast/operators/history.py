@@ -134,7 +134,7 @@ def city_spellings(history: DataFrame) -> DataFrame:
     return out.filter(F.col("n_spellings") > 1).select("city_key", "city", "n_rows", "n_spellings")
 
 
-# Reference SQL (DuckDB dialect) over the input tables registered as views
+# SQL (DuckDB dialect) stating the expected results over the input tables, registered as views
 # under their own names; tests compare the DataFrame jobs with these.
 DAILY_CITY_SUMMARY_SQL = """
 SELECT city, dt, count(*) AS n_rows,

@@ -67,7 +67,7 @@ def retry_requests(
     return build_requests(locations.join(good.select("loc_ord"), "loc_ord", "left_anti"))
 
 
-# Reference SQL (DuckDB dialect) over the input tables.
+# SQL (DuckDB dialect) stating the expected results over the input tables.
 BUILD_REQUESTS_SQL = """
 SELECT loc_ord, lat, lon, 'ru_RU' AS lang, CAST(7 AS INTEGER) AS "limit", true AS hours, true AS extra
 FROM locations

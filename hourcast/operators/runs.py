@@ -212,7 +212,7 @@ def stale_locations(payloads: DataFrame, fetch_runs: DataFrame, locations: DataF
     return out.filter(stale if newest is not None else F.lit(False))
 
 
-# Reference SQL (DuckDB dialect) over the input tables.
+# SQL (DuckDB dialect) stating the expected results over the input tables.
 LATE_PAYLOADS_SQL = """
 WITH m AS (SELECT run_id, min(landed_at) AS landed_at FROM fetch_runs GROUP BY run_id)
 SELECT p.run_id, p.loc_ord, p.fetched_at, m.landed_at,
