@@ -41,3 +41,32 @@ def test_smallint_value(spark):
 def test_split_csv_line(spark, line, fields):
     df = spark.createDataFrame([(line,)], "line string")
     assert df.select(split_csv_line(strip_cr(F.col("line")))).first()[0] == fields
+
+
+def _field():
+    from hypothesis import strategies as st
+
+    return st.text(alphabet=st.sampled_from(list('ab ,"Ж\t')), max_size=6)
+
+
+def test_split_matches_python_csv(spark):
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.lists(_field(), min_size=1, max_size=5), min_size=1, max_size=20))
+    def check(rows):
+        lines = []
+        for fields in rows:
+            buf = io.StringIO()
+            csv.writer(buf, lineterminator="").writerow(fields)
+            lines.append(buf.getvalue())
+        df = spark.createDataFrame([(line,) for line in lines], "line string")
+        got = [r[0] for r in df.select(split_csv_line(F.col("line"))).collect()]
+        want = [[f if f != "" else None for f in next(csv.reader([line]))] if line else [None] for line in lines]
+        assert got == want
+
+    check()
