@@ -24,12 +24,26 @@ _LOCAL_BITS = 33
 _PART = "_num_part"
 _LOCAL = "_num_local"
 _TAG = "_num_tag"
+_SPREAD = "_num_spread"
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def range_sorted(df: DataFrame, order_by: list[Column | str], num_partitions: int) -> DataFrame:
+    """`df` range-partitioned and sorted within partitions by `order_by`.
+
+    A per-row spread tag is the last sort key, so rows that are equal on
+    `order_by` (for instance many exact copies of one row) are still split
+    over several partitions instead of landing in one.  Their relative order
+    is arbitrary, which is harmless because they are equal.
+    """
+    spread = df.withColumn(_SPREAD, F.monotonically_increasing_id())
+    keys = list(order_by) + [F.col(_SPREAD)]
+    return spread.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys).drop(_SPREAD)
+
+
 def number_rows(
     df: DataFrame,
     order_by: list[Column | str],
@@ -44,12 +58,12 @@ def number_rows(
     order-preserving way (for instance exploding a payload into its hours):
     the rows made from one input row then take one consecutive block.
     The order must be total for the result to be deterministic, except among
-    rows that are exact copies of each other.
+    rows that are exact copies of each other, which may be numbered in any
+    order among themselves.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or _partitions(df)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = range_sorted(df, order_by, num_partitions or _partitions(df))
     if expand is not None:
         ordered = expand(ordered)
     tagged = ordered.withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -73,3 +73,18 @@ def test_row_index_does_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_copies_of_one_row_are_spread_over_partitions(spark):
+    from pyspark.sql import functions as SF
+
+    from hourcast.operators.numbering import range_sorted
+
+    # A third of the rows (here: most) are exact copies sharing one key.
+    rows = [(7, "same")] * 3000 + [(i, "other") for i in range(1000)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(4)
+    parts = range_sorted(df, ["k", "v"], 4).groupBy(SF.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in parts) < 0.5 * len(rows)
+    got = number_rows(df, ["k", "v"], "n", start=0, num_partitions=4).orderBy("n").collect()
+    assert [r.n for r in got] == list(range(len(rows)))
+    assert [(r.k, r.v) for r in got] == sorted(rows)
