@@ -223,3 +223,13 @@ SELECT file_id, any_value(file_name) AS file_name,
        count(*) FILTER (WHERE line_no > 1) > 0 AS has_rows
 FROM delivered_lines GROUP BY file_id
 """
+
+REDELIVERED_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, file_id, min(delivered_at) AS first_at, max(delivered_at) AS last_at,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || line, chr(10) ORDER BY line_no) AS content
+  FROM delivered_lines GROUP BY file_name, file_id)
+SELECT file_name, count(*) AS n_deliveries, min(first_at) AS first_delivered, max(last_at) AS last_delivered,
+       count(DISTINCT content) = 1 AS identical
+FROM f GROUP BY file_name HAVING count(*) >= 2
+"""

@@ -215,3 +215,8 @@ k AS (SELECT lower(trim(city, ' ')) AS city_key, city, n_rows FROM c)
 SELECT city_key, city, n_rows, n_spellings FROM (
   SELECT *, count(*) OVER (PARTITION BY city_key) AS n_spellings FROM k) WHERE n_spellings > 1
 """
+
+HEAVY_CITIES_SQL = """
+SELECT city, count(*) AS approx_rows FROM weather_history WHERE city IS NOT NULL GROUP BY city
+HAVING count(*) >= 0.02 * (SELECT count(*) FROM weather_history)
+"""

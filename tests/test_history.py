@@ -33,6 +33,8 @@ CASES = [
     (FJ.late_payloads, R.LATE_PAYLOADS_SQL),
     (DJ.require_rows, D.REQUIRE_ROWS_SQL),
     (HJ.history_city_spellings, H.HISTORY_CITY_SPELLINGS_SQL),
+    (HJ.approx_heavy_cities, H.HEAVY_CITIES_SQL),
+    (DJ.redelivered_files, D.REDELIVERED_FILES_SQL),
 ]
 
 
@@ -45,7 +47,7 @@ def _duck(data_root, sf, sql):
     return [tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r) for r in rows]
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, sf, job, sql):
     got = job(spark, os.path.join(data_root, sf)).collect()
