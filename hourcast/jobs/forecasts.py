@@ -11,11 +11,12 @@ from hourcast.operators import runs as R
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.ordering import decoded_with_tie_body
 from hourcast.operators.selection import latest_per_location
+from hourcast.operators.small import spread_thin_scan
 from hourcast.session import path_exists, read_table, scratch_path
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "forecast_payloads")
+    return spread_thin_scan(read_table(spark, tables_dir, "forecast_payloads"))
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:

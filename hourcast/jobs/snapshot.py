@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators.runs import newest_marked_run
+from hourcast.operators.small import spread_thin_scan
 from hourcast.plans import snapshot as S
 from hourcast.schemas import EXPORT
 from hourcast.session import read_table, scratch_path
@@ -19,7 +20,7 @@ def refresh_snapshot(
     run = newest_marked_run(read_table(spark, tables_dir, "fetch_runs"))
     if run is None:
         raise S.InvalidRun("no marked run")
-    return S.refresh_snapshot(read_table(spark, tables_dir, "forecast_payloads"), run, name, root)
+    return S.refresh_snapshot(spread_thin_scan(read_table(spark, tables_dir, "forecast_payloads")), run, name, root)
 
 
 def export_forecasts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -28,5 +29,5 @@ def export_forecasts(spark: SparkSession, tables_dir: str, path: str | None = No
     run = newest_marked_run(read_table(spark, tables_dir, "fetch_runs"))
     if run is None:
         raise S.InvalidRun("no marked run")
-    S.export_forecasts(read_table(spark, tables_dir, "forecast_payloads"), run, path)
+    S.export_forecasts(spread_thin_scan(read_table(spark, tables_dir, "forecast_payloads")), run, path)
     return scan_csv(spark, path, EXPORT, multi_line=True)

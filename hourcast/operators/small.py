@@ -26,3 +26,17 @@ def bounded_values(df: DataFrame, column: str, max_values: int = MAX_DRIVER_VALU
     if len(rows) > max_values:
         raise ValueError(f"{column} has more than {max_values} distinct values")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """`df` spread round-robin over the default parallelism when it has fewer partitions.
+
+    Decoding ~35 KB bodies is CPU-bound; a small table stored in one or two
+    row groups would otherwise be decoded by one or two tasks.  Large inputs
+    already have more partitions than cores and are returned unchanged, so
+    no shuffle is added where the data is big.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
