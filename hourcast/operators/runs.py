@@ -74,9 +74,14 @@ def missing_locations_by_run(
 
 
 def city_name_conflicts(payloads: DataFrame) -> DataFrame:
-    """City names reported by two or more distinct locations in valid payloads."""
+    """City names reported by two or more distinct locations in valid payloads.
+
+    A valid payload without hours may lack a locality; it reports no name.
+    """
     v = with_verdict(payloads).filter(F.col("valid"))
-    cities = v.select("loc_ord", F.col("_p")["geo_object"]["locality"]["name"].alias("city"))
+    cities = v.select("loc_ord", F.col("_p")["geo_object"]["locality"]["name"].alias("city")).filter(
+        F.col("city").isNotNull()
+    )
     per_city = cities.groupBy("city").agg(
         F.countDistinct("loc_ord").alias("n_locations"),
         F.count(F.lit(1)).alias("n_payloads"),

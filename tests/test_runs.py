@@ -129,6 +129,8 @@ def test_conflicts_and_gaps_match_model(spark, data_root, sf):
     for r, l, s, f, b in rows:
         if model.reason(s, b) is None:
             c = model.city_of(model.load(b))
+            if c is None:
+                continue
             by_city[c][0].add(l)
             by_city[c][1] += 1
     want = [(c, len(v[0]), v[1]) for c, v in by_city.items() if len(v[0]) >= 2]
