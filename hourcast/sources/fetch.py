@@ -15,6 +15,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,26 +48,31 @@ def fetch_forecasts(
     transport: Transport | None = None,
     partitions: int | None = None,
     timeout: float = 10.0,
+    in_flight: int = 4,
 ) -> DataFrame:
     """Call the service once per request row, land (run_id, loc_ord, status, fetched_at, body).
 
-    After the payloads are written a marker row (run_id, landed_at, path) is
-    written to `out_path/_marker`, so readers only pick up finished runs.
+    Each of the `partitions` tasks keeps up to `in_flight` requests open, so
+    at most partitions x in_flight requests run at once.  After the payloads
+    are written a marker row (run_id, landed_at, path) is written to
+    `out_path/_marker`, so readers only pick up finished runs.
     """
     call = transport or http_transport
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def one(r) -> tuple:
+        params = {"lat": r.lat, "lon": r.lon, "lang": r.lang, "limit": int(r.limit),
+                  "hours": bool(r.hours), "extra": bool(r.extra)}
+        status, body = call(url, params, headers, timeout)
+        return (run_id, int(r.loc_ord), status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                params = {"lat": r.lat, "lon": r.lon, "lang": r.lang, "limit": int(r.limit),
-                          "hours": bool(r.hours), "extra": bool(r.extra)}
-                status, body = call(url, params, headers, timeout)
-                out.append((run_id, int(r.loc_ord), status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
-            frame = pd.DataFrame(out, columns=["run_id", "loc_ord", "status", "fetched_at", "body"])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+        with ThreadPoolExecutor(max_workers=max(1, in_flight)) as pool:
+            for pdf in batches:
+                out = list(pool.map(one, pdf.itertuples(index=False)))
+                frame = pd.DataFrame(out, columns=["run_id", "loc_ord", "status", "fetched_at", "body"])
+                frame["status"] = frame["status"].astype("Int32")
+                yield frame
 
     landed = requests.repartition(n).mapInPandas(fetch, LANDED)
     landed.write.mode("errorifexists").parquet(out_path)
