@@ -28,7 +28,8 @@ LANDED = "run_id BIGINT, loc_ord BIGINT, status INT, fetched_at TIMESTAMP, body
 
 def http_transport(url: str, params: dict, headers: dict, timeout: float):
     """GET `url?params` with `headers`; (status, body) or (None, None) on timeout or network error."""
-    query = urllib.parse.urlencode({k: str(v).lower() if isinstance(v, bool) else v for k, v in params.items()})
+    given = {k: v for k, v in params.items() if v is not None}
+    query = urllib.parse.urlencode({k: str(v).lower() if isinstance(v, bool) else v for k, v in given.items()})
     req = urllib.request.Request(f"{url}?{query}", headers=headers)
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
@@ -61,7 +62,9 @@ def fetch_forecasts(
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def one(r) -> tuple:
-        params = {"lat": r.lat, "lon": r.lon, "lang": r.lang, "limit": int(r.limit),
+        lat = None if pd.isna(r.lat) else float(r.lat)
+        lon = None if pd.isna(r.lon) else float(r.lon)
+        params = {"lat": lat, "lon": lon, "lang": r.lang, "limit": int(r.limit),
                   "hours": bool(r.hours), "extra": bool(r.extra)}
         status, body = call(url, params, headers, timeout)
         return (run_id, int(r.loc_ord), status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
