@@ -153,3 +153,20 @@ def test_load_csv_file(spark, tmp_path, text, reason):
             L.load_csv(spark, str(f), table)
         assert err.value.reason == reason
         assert spark.table(table).count() == 1
+
+
+def test_latest_delivery_upsert_is_order_independent(spark, data_root, tmp_path):
+    import os
+
+    from hourcast.plans.history_load import upsert_latest
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "delivered_lines.parquet"))
+    even, odd = lines.filter("file_id % 2 = 0"), lines.filter("file_id % 2 = 1")
+    cols = ["city", "dt", "hour", "temperature_c", "pressure", "is_rainy", "file_id", "delivered_at"]
+    at_once = upsert_latest(None, lines, "latest_all", str(tmp_path / "a")).select(*cols).collect()
+    first = upsert_latest(None, even, "latest_eo", str(tmp_path / "b"))
+    even_then_odd = upsert_latest(first, odd, "latest_eo", str(tmp_path / "b")).select(*cols).collect()
+    first = upsert_latest(None, odd, "latest_oe", str(tmp_path / "c"))
+    odd_then_even = upsert_latest(first, even, "latest_oe", str(tmp_path / "c")).select(*cols).collect()
+    norm = lambda rows: sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in rows), key=str)
+    assert norm(at_once) == norm(even_then_odd) == norm(odd_then_even)
