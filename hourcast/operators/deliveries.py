@@ -180,8 +180,13 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """History rows (plus file_id, line_no) of every accepted file."""
-    verdicts = verdicts if verdicts is not None else validate_deliveries(lines)
+    """History rows (plus file_id, line_no, delivered_at) of every accepted file.
+
+    The verdicts (one small row per file) are materialized once, so sizing
+    them for the broadcast and joining them do not check the files twice.
+    """
+    if verdicts is None:
+        verdicts = validate_deliveries(lines).checkpoint(eager=True)
     ok = verdicts.filter(F.col("verdict") == "accepted").select("file_id", "delivered_at")
     rows = typed_lines(lines).join(checked_broadcast(ok), "file_id")
     return rows.select(*TARGETS, "file_id", "line_no", "delivered_at")

@@ -32,12 +32,13 @@ def load_file(lines: DataFrame, file_id: int, table: str) -> DataFrame:
     before anything is written, then its rows are added by one job.
     """
     one = lines.filter(F.col("file_id") == file_id)
-    verdict = D.validate_deliveries(one).first()
+    verdicts = D.validate_deliveries(one).checkpoint(eager=True)
+    verdict = verdicts.first()
     if verdict is None:
         raise RejectedFile(file_id, "no_such_file")
     if verdict["verdict"] != "accepted":
         raise RejectedFile(file_id, verdict["reason"])
-    rows = D.accepted_rows(one, D.validate_deliveries(one))
+    rows = D.accepted_rows(one, verdicts)
     typed_history(rows).write.insertInto(table)
     return lines.sparkSession.table(table)
 
