@@ -71,6 +71,58 @@ def stream_history(
     return _start(_read(spark, landing, DELIVERED_LINES, max_files), handle, checkpoint, available_now, interval)
 
 
+def csv_files_as_lines(files: DataFrame) -> DataFrame:
+    """Whole-text file rows (value, _metadata) as delivered_lines rows, one per line.
+
+    The file path names the file and its hash is the file_id; the file's
+    modification time is its delivery time.  A final line break does not
+    make an extra line.
+    """
+    meta = F.col("_metadata")
+    per_file = files.select(
+        F.xxhash64(meta["file_path"]).alias("file_id"),
+        meta["file_path"].alias("file_name"),
+        meta["file_modification_time"].alias("delivered_at"),
+        F.regexp_replace(F.col("value"), "\n$", "").alias("_text"),
+    )
+    lines = per_file.select(
+        "file_id", "file_name", "delivered_at", F.posexplode(F.split("_text", "\n", -1)).alias("_pos", "line")
+    )
+    return lines.select(
+        "file_id", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "file_name", "delivered_at"
+    )
+
+
+def stream_csv_history(
+    spark: SparkSession, csv_dir: str, out_root: str, rejected_root: str, checkpoint: str,
+    available_now: bool = True, max_files: int | None = 10, interval: str | None = None,
+) -> StreamingQuery:
+    """Load CSV files landing in `csv_dir` into the history, each file exactly once.
+
+    Each file is read whole (one row per file, bounded by the file's size),
+    split into lines and checked as a unit with the same rules as the batch
+    load, so files with different headers are matched by name and a bad
+    file is rejected whole.  Output layout is as in `stream_history`.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    files = reader.load(csv_dir).select("value", "_metadata")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = csv_files_as_lines(batch).persist()
+        verdicts = D.validate_deliveries(lines).checkpoint(eager=True)
+        typed_history(D.accepted_rows(lines, verdicts)).write.mode("overwrite").parquet(
+            _batch_path(out_root, batch_id)
+        )
+        verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(
+            _batch_path(rejected_root, batch_id)
+        )
+        lines.unpersist()
+
+    return _start(files, handle, checkpoint, available_now, interval)
+
+
 def stream_delivery_audit(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = 2, interval: str | None = None,
