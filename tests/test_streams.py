@@ -44,3 +44,40 @@ def test_csv_files_become_lines(spark, tmp_path):
         (1, ",City,date,hour,temperature_c,pressure,is_rainy\r"), (2, "0,C,2026-02-11,1,-13.0,747,2\r")
     ]
     assert D.validate_deliveries(lines).first().verdict == "accepted"
+
+
+def _body(city, hours):
+    import json
+
+    # A made-up forecast body with one day of hours.
+    return json.dumps({"geo_object": {"locality": {"name": city}},
+                       "forecasts": [{"date": "2024-01-01", "hours": [
+                           {"hour": h, "temp": 1, "pressure_mm": 745, "prec_strength": 0} for h in hours]}]})
+
+
+def test_snapshot_stream_ignores_older_and_keeps_last_good(spark, tmp_path):
+    from hourcast.schemas import FETCH_RUNS, PAYLOADS
+
+    t = dt.datetime(2026, 3, 9)
+    payloads = spark.createDataFrame(
+        [(1, 1, 200, t, _body("R1", [0])), (2, 1, 200, t, _body("R2", [0, 1])),
+         (3, 1, 200, t, _body("R3", [0, 1, 2])), (4, 1, 503, t, '{"status": 503}')],
+        PAYLOADS,
+    )
+    markers, root, ckpt = tmp_path / "markers", str(tmp_path / "root"), str(tmp_path / "ckpt")
+
+    def deliver(run, minute):
+        spark.createDataFrame([(run, t.replace(minute=minute), f"run={run}")], FETCH_RUNS).coalesce(1).write.mode(
+            "append").parquet(str(markers))
+
+    def run_stream():
+        SJ.stream_snapshot(spark, str(markers), payloads, "stream_snapshot_test", root, ckpt).awaitTermination()
+        return sorted((r.id, r.city) for r in SJ.published_snapshot(spark, root).collect())
+
+    deliver(1, 1)
+    deliver(3, 3)
+    assert run_stream() == [(1, "R3"), (2, "R3"), (3, "R3")]
+    deliver(2, 5)  # late marker of an older run
+    assert run_stream() == [(1, "R3"), (2, "R3"), (3, "R3")]
+    deliver(4, 7)  # newer run whose payload is invalid
+    assert run_stream() == [(1, "R3"), (2, "R3"), (3, "R3")]
