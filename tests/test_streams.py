@@ -81,3 +81,25 @@ def test_snapshot_stream_ignores_older_and_keeps_last_good(spark, tmp_path):
     assert run_stream() == [(1, "R3"), (2, "R3"), (3, "R3")]
     deliver(4, 7)  # newer run whose payload is invalid
     assert run_stream() == [(1, "R3"), (2, "R3"), (3, "R3")]
+
+
+def test_hourly_stream_appends_once_and_quarantines(spark, tmp_path):
+    from hourcast.operators import payloads as P
+    from hourcast.schemas import PAYLOADS
+
+    t = dt.datetime(2026, 3, 9)
+    rows = [(8, 1, 200, t, _body("A", [0, 1])), (8, 2, 200, t, '{"forecasts": ['), (8, 3, None, t, None),
+            (8, 1, 200, t, _body("A", [0, 1]))]
+    landing, out, bad, ckpt = (str(tmp_path / n) for n in ("landing", "out", "bad", "ckpt"))
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+        if i == 1:
+            SJ.stream_hourly_append(spark, landing, out, bad, ckpt).awaitTermination()
+    SJ.stream_hourly_append(spark, landing, out, bad, ckpt).awaitTermination()
+    got = SJ.read_batches(spark, out, "run_id BIGINT").drop("batch").collect()
+    want = P.project_hourly(spark.createDataFrame(rows, PAYLOADS)).collect()
+    assert_same_bag(got, want)
+    quarantined = SJ.read_batches(spark, bad, "reason STRING").collect()
+    assert sorted(r.reason for r in quarantined) == ["json", "status"]
+    assert all(r.body == rows[r.loc_ord - 1][4] for r in quarantined)
+    assert P.REASONS[:2] == ["status", "json"]
