@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import deliveries as D
+from hourcast.operators.small import spread_thin_scan
 from hourcast.plans.history_load import upsert_latest
 from hourcast.session import read_table, scratch_path
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "delivered_lines")
+    return spread_thin_scan(read_table(spark, tables_dir, "delivered_lines"))
 
 
 def require_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
