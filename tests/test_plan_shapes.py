@@ -45,3 +45,13 @@ def test_run_filter_reaches_the_scan(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.01", "forecast_payloads.parquet"))
     plan = _plan(with_verdict(df.filter(F.col("run_id") == 8)).select("loc_ord", "valid"))
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,8)]" in plan
+
+
+def test_thin_scans_are_spread_and_wide_ones_left_alone(spark):
+    from hourcast.operators.small import spread_thin_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    thin = spark.range(100).coalesce(1)
+    assert spread_thin_scan(thin).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_thin_scan(wide) is wide
