@@ -5,5 +5,3 @@ validates them, numbers them without gaps, publishes snapshots atomically,
 loads delivered CSV files into an append-only history table, and runs the
 same transforms as Structured Streaming jobs.
 """
-
-__all__ = ["schemas"]

@@ -25,7 +25,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
-
-
-def tables(data_root, name):
-    return os.path.join(data_root, name)
