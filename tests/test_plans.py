@@ -170,3 +170,16 @@ def test_latest_delivery_upsert_is_order_independent(spark, data_root, tmp_path)
     odd_then_even = upsert_latest(first, even, "latest_oe", str(tmp_path / "c")).select(*cols).collect()
     norm = lambda rows: sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in rows), key=str)
     assert norm(at_once) == norm(even_then_odd) == norm(odd_then_even)
+
+
+def test_shared_city_names_and_missing_localities(spark):
+    from hourcast.operators.runs import city_name_conflicts
+
+    t = dt.datetime(2026, 3, 9)
+    h = {"hour": 0, "temp": 1, "pressure_mm": 745, "prec_strength": 0}
+    no_name = json.dumps({"geo_object": {}, "forecasts": []})
+    rows = [(1, 1, 200, t, _payload(1, "Город-0", [h])), (1, 2, 200, t, _payload(2, "Город-0", [h])),
+            (2, 2, 200, t, _payload(2, "Город-0", [h])), (1, 3, 200, t, _payload(3, "город-0", [h])),
+            (1, 4, 200, t, no_name), (1, 5, 200, t, no_name)]
+    got = [tuple(r) for r in city_name_conflicts(spark.createDataFrame(rows, PAYLOADS)).collect()]
+    assert got == [("Город-0", 2, 3)]
