@@ -183,3 +183,22 @@ def test_shared_city_names_and_missing_localities(spark):
             (1, 4, 200, t, no_name), (1, 5, 200, t, no_name)]
     got = [tuple(r) for r in city_name_conflicts(spark.createDataFrame(rows, PAYLOADS)).collect()]
     assert got == [("Город-0", 2, 3)]
+
+
+def test_history_rewrites_are_idempotent(spark, data_root, tmp_path):
+    import os
+
+    from hourcast.jobs import history as HJ
+    from hourcast.operators import history as H
+
+    tables = os.path.join(data_root, "odd")
+    once = H.distinct_rows(spark.read.parquet(os.path.join(tables, "weather_history.parquet")))
+    norm = lambda df: sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()), key=str)
+    assert norm(H.distinct_rows(once)) == norm(once)
+    first = HJ.history_by_dt(spark, tables, path=str(tmp_path / "by_dt"))
+    n = first.count()
+    day = sorted(r.dt for r in first.select("dt").distinct().collect() if r.dt is not None)[0]
+    again = HJ.history_by_dt(spark, tables, path=str(tmp_path / "by_dt"))
+    assert again.count() == n == spark.read.parquet(os.path.join(tables, "weather_history.parquet")).count()
+    pruned = spark.read.parquet(str(tmp_path / "by_dt")).filter(f"dt = DATE'{day}'")
+    assert "PartitionFilters: [isnotnull(dt" in pruned._jdf.queryExecution().executedPlan().toString()
