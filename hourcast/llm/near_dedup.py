@@ -9,8 +9,10 @@ sets.
 
 A band that many sets share isn't expanded into all pairs.  First each of its
 members is compared with the one that shares most bands with others, which
-joins a family of copies at once.  Only members still apart are compared
-further, until no band holds two groups that were not compared.
+joins most families of copies at once.  Small bands with members still apart
+are then compared in pairs.  Large ones make up families, whose full sets are
+compared in blocks by matrix products; a block returns a link for each member
+at most.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -33,8 +36,10 @@ BAND_ROWS = 5
 MISS = 1e-6
 #: Signature values compared at a time.
 BATCH = 24
-#: Bands with up to so many members apart are settled in one round.
-SMALL_BAND = 32
+#: Bands with more members than this are compared in blocks of full sets.
+SMALL_BAND = 16
+#: Members and shingles of such a block.
+BLOCK_ROWS, BLOCK_SHINGLES = 1_024, 2_000_000
 
 
 def band_count(threshold: float) -> int:
@@ -138,6 +143,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def link_sets(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the number of the first one that links lead to; sets of equal group count as linked."""
+    m, sizes = len(sets), np.fromiter(map(len, sets), np.int64, len(sets))
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    column, rows = (np.cumsum(shared) - 1)[codes], np.repeat(np.arange(m), sizes)
+    rows, column = rows[shared[codes]], column[shared[codes]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    both = np.zeros((m, m), np.float32)
+    for start in range(0, int(shared.sum()), 2048):
+        low, high = np.searchsorted(column, (start, start + 2048))
+        has = np.zeros((m, 2048), np.float32)
+        has[rows[low:high], column[low:high] - start] = 1
+        both += has @ has.T
+    close = 100 * both >= percent * (sizes[:, None] + sizes[None] - both)
+    _, group = np.unique(groups, return_inverse=True)
+    label = np.arange(m, dtype=np.int32)
+    while True:
+        near = np.minimum(label, np.where(close, label[None], m).min(axis=1)).astype(np.int32)
+        least = np.full(group.max() + 1, m, np.int32)
+        np.minimum.at(least, group, near)
+        if (least[group] == label).all():
+            return label
+        label = least[group]
+
+
+def _linked_in_blocks(bands: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all members of the bands whose sets are similar enough."""
+    spans = bands.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    family = connected_components(spans).withColumnRenamed("component", "family")
+    members = bands.select("id", "n", "component").distinct().join(family, "id")
+    sizes = members.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    # Every two blocks of a family meet in one group.
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
+    groups = members.withColumn("other", other).select("id", "component", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        ids, components = group["id"].to_numpy(), group["component"].to_numpy()
+        first = link_sets([np.asarray(s, np.int64) for s in group["shingles"]], components, percent)
+        new = components != components[first]
+        return pd.DataFrame({"a": ids[new], "b": ids[first[new]]})
+
+    return groups.join(full, "id").groupBy("family", "i", "j").applyInPandas(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least `percent` hundredths.
 
@@ -161,27 +213,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     members = stored(scores.join(sets.select("id", "row_key", "signature"), "id"), "band-members")
     full = stored(_full_sets(rows, members, width), "full-sets")
 
-    band = stored(placed.join(members.select("id", "score"), "id").withColumn("component", F.col("id")), "open-bands")
-    links, labels, slots = None, None, 1
-    while not band.isEmpty():
-        rank = F.struct("score", (-F.col("id")).alias("least"), "component", "n")
-        slot = F.when((F.col("members") <= SMALL_BAND) & F.lit(slots > 1), F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(slots)))
-        hubs = band.groupBy("band", slot.alias("slot")).agg(F.max(rank).alias("hub"))
-        hubs = stored(hubs.select("band", (-F.col("hub.least")).alias("hub"), F.col("hub.component").alias("hub_component"), F.col("hub.n").alias("hub_n")), "band-hubs")
-        near = (F.col("component") != F.col("hub_component")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
-        pairs = band.join(hubs, "band").filter(near).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        found = stored(_confirmed(_plausible(pairs, members.select("id", "signature"), threshold), full, percent), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            labels = connected_components(links)
-            band = band.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        band = band.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti").drop("members")
-        apart = band.groupBy("band").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-        band = stored(band.join(apart.filter("low < high").select("band", "members"), "band"), "open-bands")
-        slots *= 16
-
-    if labels is None:
-        labels = families.select("id", F.col("id").alias("component")).limit(0)
+    near = (F.col("id") != F.col("other")) & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+    ordered = (F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stored(_confirmed(_plausible(pairs.distinct(), members.select("id", "signature"), threshold), full, percent), "similar-pairs")
+
+    rank = F.struct("score", (-F.col("id")).alias("least"), "n")
+    hubs = placed.join(members.select("id", "score"), "id").groupBy("band").agg(F.max(rank).alias("hub"))
+    hubs = hubs.select("band", (-F.col("hub.least")).alias("other"), F.col("hub.n").alias("other_n"))
+    links = similar(placed.join(hubs, "band").filter(near).select(*ordered))
+
+    labels = connected_components(links)
+    open_ = placed.drop("members").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = open_.groupBy("band").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"))
+    open_ = stored(open_.join(apart.filter("low < high and members > 2").drop("low", "high"), "band"), "open-bands")
+    small = open_.filter(F.col("members") <= SMALL_BAND)
+    others = small.select("band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    pairs = small.join(others, "band").filter(near & (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component")))
+    links = links.unionByName(similar(pairs.select(*ordered)))
+    large = open_.filter(F.col("members") > SMALL_BAND)
+    links = links.unionByName(stored(_linked_in_blocks(large, full, percent), "family-links"))
+    labels = connected_components(links)
+
     families = families.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("family"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("family", "doc_id"))
     return described.select("doc_id", "n_shingles", "set_key").join(families, "set_key", "left").select(
