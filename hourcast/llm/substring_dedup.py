@@ -114,13 +114,25 @@ def _anchored(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row_key": np.unique(found)})
 
 
-def _repeated(group: pd.DataFrame) -> pd.DataFrame:
-    """First words of the windows that occur more than once, packed per document."""
+def _repeated(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Places of the windows that occur more than once, packed by the bucket of their document."""
     here = group["prints"].map(len) == 0
     sent, own = group[~here], group[here]
     repeated = pd.Series(_joined(sent["prints"], np.uint64)).duplicated(keep=False).to_numpy()
     keys = np.concatenate([_keys(sent)[repeated], _keys(own)])
     starts = np.concatenate([_joined(sent["starts"], np.uint32)[repeated], _joined(own["starts"], np.uint32)])
+    bucket = keys % buckets
+    order = np.lexsort((keys, bucket))
+    keys, starts, bucket = keys[order], starts[order], bucket[order]
+    found, first = np.unique(bucket, return_index=True)
+    ends = np.append(first, len(keys))
+    made = [(int(k), *_places(*np.unique(keys[a:b], return_inverse=True), starts[a:b], exact=True)) for k, a, b in zip(found, ends, ends[1:])]
+    return pd.DataFrame(made, columns=["bucket", "keys", "counts", "starts"])
+
+
+def _gathered(group: pd.DataFrame) -> pd.DataFrame:
+    """First words of repeated windows, one row per document."""
+    keys, starts = _keys(group), _joined(group["starts"], np.uint32)
     order = np.argsort(keys, kind="stable")
     found, first = np.unique(keys[order], return_index=True)
     parts = np.split(starts[order], first[1:]) if len(found) else []
@@ -143,7 +155,7 @@ def _cut(width: int):
         for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
             n = len(text_bytes(text).split())
             at = np.zeros(n, bool)
-            at[np.frombuffer(b"".join(starts), np.uint32)] = True
+            at[np.frombuffer(starts, np.uint32)] = True
             gone = covered(at, width, n)
             for column, value in zip(made, (n, int(gone.sum()), without_words(text, gone))):
                 column.append(value)
@@ -169,7 +181,8 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, id_col: str = "do
     met = anchors.groupBy("bucket").applyInPandas(_anchored, "row_key long").distinct()
     texts = stored(rows.join(met, "row_key"), "anchored-documents")
     places = texts.mapInArrow(_pack(window, buckets, exact=True), _PACKED)
-    places = places.groupBy("bucket").applyInPandas(_repeated, "row_key long, starts binary").groupBy("row_key").agg(F.collect_list("starts").alias("starts"))
+    places = places.groupBy("bucket").applyInPandas(lambda group: _repeated(group, buckets), "bucket long, keys binary, counts binary, starts binary")
+    places = places.groupBy("bucket").applyInPandas(_gathered, "row_key long, starts binary")
     return texts.dropDuplicates(["row_key"]).join(places, "row_key").mapInArrow(per_task(lambda: _cut(window)), "row_key long, n_words long, n_removed long, text string")
 
 
