@@ -63,7 +63,7 @@ _NAMED = re.compile(
 )
 _SPDX = re.compile(r"(?i)SPDX-License-Identifier:\s*([\w.+-]+)")
 _ENDORSE = re.compile(r"neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission")
-_BREAK = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+_BREAK = re.compile(r"(?<=[.!?;])\s+|(?<=:)\s*\n|\n\s*\n")
 _BETWEEN = re.compile(r"[^a-z0-9]+")
 _NUMBERED = re.compile(r"^(?:\d|[a-z]) (?=redistributions|neither)")
 #: Every known sentence holds one of these, so other texts need not be cut into sentences.

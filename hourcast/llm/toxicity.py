@@ -13,6 +13,7 @@ its whole text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -106,7 +107,7 @@ class ToxicityModel:
             if len(known) > CACHE_WORDS:
                 known.clear()
             margin = bias + sum(map(known.__getitem__, distinct_words(text)))
-            return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
+            return 1 / (1 + math.exp(-margin)) if margin > -700 else 0.0
 
         return score
 

@@ -12,7 +12,7 @@ import xxhash
 #: Entries a fingerprint cache may hold before it starts anew; it only saves time.
 CACHE_WORDS = 1_000_000
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST, _BOTH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 class WordHashes(dict):
@@ -37,6 +37,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _followed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Fingerprints of sequences followed by others; their order matters."""
+    h = ((first * _FIRST) ^ second) * _BOTH
+    return h ^ (h >> np.uint64(31))
+
+
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A fingerprint of every window of `n` consecutive words; none if there are fewer.
 
@@ -46,21 +52,15 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     if len(words) < n:
         return np.empty(0, np.uint64)
     result, covered, power, length = None, 0, words, 1
-    with np.errstate(over="ignore"):
-        while True:
-            if n & length:
-                if result is None:
-                    result = power
-                else:
-                    later = power[covered:]
-                    result = mixed(result[: len(later)] * _ODD + np.uint64(length)) + later
-                covered += length
-            length *= 2
-            if length > n:
-                break
-            half = length // 2
-            power = mixed(power[:-half] * _ODD + np.uint64(length)) + power[half:]
-        return mixed(result[: len(words) - n + 1])
+    while True:
+        if n & length:
+            later = power[covered:]
+            result = power if result is None else _followed(result[: len(later)], later)
+            covered += length
+        if length * 2 > n:
+            return mixed(result[: len(words) - n + 1])
+        power = _followed(power[:-length], power[length:])
+        length *= 2
 
 
 def text_bytes(text: str | None) -> bytes:
