@@ -8,14 +8,15 @@ doubled inner quotes are undone.  Empty fields become NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: a quoted part, if it starts with one, and
+# the text up to the next comma.  Text after a closing quote makes the field
+# count as unquoted.  Possessive repeats keep long lines from deep recursion.
+_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+)'
 
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -27,4 +28,4 @@ def _unquote(field: Column) -> Column:
 
 def split_csv_line(line: Column) -> Column:
     """ARRAY<STRING> of the parsed fields of one CSV line; empty fields are NULL."""
-    return F.transform(F.split(line, _SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)

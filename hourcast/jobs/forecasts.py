@@ -12,7 +12,7 @@ from hourcast.operators.numbering import number_rows
 from hourcast.operators.ordering import decoded_with_tie_body
 from hourcast.operators.selection import latest_per_location
 from hourcast.operators.small import spread_thin_scan
-from hourcast.session import path_exists, read_table, scratch_path
+from hourcast.session import read_table, scratch_path
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,23 +33,18 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clean set and the quarantine as two tables in one pass; return the quarantine.
+    """Write the clean set and the quarantine as two tables; return the quarantine.
 
-    Both tables are folders of one partitioned write (`outcome=clean`,
-    `outcome=quarantine`), so each body is decoded once.
+    They lie in `outcome=clean`, whose rows are as landed, and
+    `outcome=quarantine`, which adds the reason.
     """
     out_dir = out_dir or scratch_path(spark, "payload-split")
     payloads = _payloads(spark, tables_dir)
     cols = payloads.columns
-    v = P.with_verdict(payloads)
-    outcome = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
-    v.select(*cols, "reason", outcome.alias("outcome")).write.mode("overwrite").partitionBy(
-        "outcome"
-    ).parquet(out_dir)
-    quarantined = f"{out_dir}/outcome=quarantine"
-    if not path_exists(spark, quarantined):
-        return spark.createDataFrame([], payloads.schema).withColumn("reason", F.lit(None).cast("string"))
-    return spark.read.parquet(quarantined).select(*cols, "reason")
+    clean, quarantined = P.quarantine(payloads)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/outcome=clean")
+    quarantined.write.mode("overwrite").parquet(f"{out_dir}/outcome=quarantine")
+    return spark.read.parquet(f"{out_dir}/outcome=quarantine").select(*cols, "reason")
 
 
 def parse_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:

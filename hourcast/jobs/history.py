@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators import history as H
 from hourcast.plans.tables import publish
-from hourcast.schemas import EXPORT, STAGING
+from hourcast.schemas import EXPORT, HISTORY, STAGING
 from hourcast.session import read_table, scratch_path
 from hourcast.sources import csv_io
 from hourcast.sources.csv_io import scan_csv
@@ -57,7 +57,7 @@ def history_by_dt(spark: SparkSession, tables_dir: str, path: str | None = None)
     path = path or scratch_path(spark, "history-by-dt")
     history = _history(spark, tables_dir)
     history.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(path)
-    return spark.read.parquet(path).select(*H.COLUMNS)
+    return spark.read.schema(HISTORY).parquet(path).select(*H.COLUMNS)
 
 
 def approx_distinct_cities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,14 +100,14 @@ def write_csv(spark: SparkSession, tables_dir: str, path: str | None = None) ->
     path = path or scratch_path(spark, "history-csv")
     history = _history(spark, tables_dir).withColumnRenamed("city", "City")
     csv_io.write_csv(history, path)
-    return scan_csv(spark, path, STAGING, multi_line=True)
+    return scan_csv(spark, path, STAGING, multi_line=True, keep_empty=True)
 
 
 def write_csv_indexed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the snapshot as CSV with a 0-based row_index in snapshot order; read it back."""
     path = path or scratch_path(spark, "snapshot-csv")
     csv_io.write_csv_indexed(_snapshot(spark, tables_dir), path, H.snapshot_order())
-    return scan_csv(spark, path, EXPORT, multi_line=True)
+    return scan_csv(spark, path, EXPORT, multi_line=True, keep_empty=True)
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, name: str = "weather_snapshot_published", root: str | None = None) -> DataFrame:

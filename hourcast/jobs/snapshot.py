@@ -30,4 +30,4 @@ def export_forecasts(spark: SparkSession, tables_dir: str, path: str | None = No
     if run is None:
         raise S.InvalidRun("no marked run")
     S.export_forecasts(spread_thin_scan(read_table(spark, tables_dir, "forecast_payloads")), run, path)
-    return scan_csv(spark, path, EXPORT, multi_line=True)
+    return scan_csv(spark, path, EXPORT, multi_line=True, keep_empty=True)

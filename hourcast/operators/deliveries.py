@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.csv_text import split_csv_line, strip_cr
 from hourcast.functions.values import decimal_value, int_value, iso_date, smallint_value
 from hourcast.operators.small import checked_broadcast
+from hourcast.session import checkpointed
 from hourcast.schemas import HISTORY_COLUMNS
 
 TARGETS = [name for name, _ in HISTORY_COLUMNS]
@@ -145,26 +146,20 @@ def require_rows(lines: DataFrame) -> DataFrame:
 def validate_deliveries(lines: DataFrame) -> DataFrame:
     """Per file: verdict for the history load and the first reason it is rejected.
 
-    The data lines are read once: one aggregation per file gives the line
-    count and the counts of ragged lines and unconvertible values.  Files
-    without data lines come from the (small) header table.
+    One aggregation per file counts its lines and another the ragged lines and
+    unconvertible values, so every file gets a verdict.  A file without its
+    line 1 has no header to match and is rejected as unknown_column.
     """
     head = headers(lines)
-    per_line = typed_lines(lines, head, keep=["file_name", "delivered_at"])
-    flags = per_line.groupBy("file_id").agg(
-        F.first("file_name").alias("file_name"),
-        F.first("delivered_at").alias("delivered_at"),
-        F.count(F.lit(1)).alias("data_lines"),
+    flags = typed_lines(lines, head).groupBy("file_id").agg(
         F.count_if(~F.col("field_count_ok")).alias("_bad_width"),
         F.count_if(F.col("bad")).alias("_bad_value"),
     )
-    j = head.select("file_id", "file_name", "delivered_at", "unknown_cells").join(
-        flags.drop("file_name", "delivered_at"), "file_id", "left"
-    )
-    data_lines = F.coalesce(F.col("data_lines"), F.lit(0))
+    j = file_summaries(lines).join(head.select("file_id", "unknown_cells"), "file_id", "left").join(flags, "file_id", "left")
+    data_lines = F.col("data_lines")
     reason = (
         F.when(data_lines == 0, F.lit("no_rows"))
-        .when(F.size("unknown_cells") > 0, F.lit("unknown_column"))
+        .when(F.col("unknown_cells").isNull() | (F.size("unknown_cells") > 0), F.lit("unknown_column"))
         .when(F.coalesce(F.col("_bad_width"), F.lit(0)) > 0, F.lit("field_count"))
         .when(F.coalesce(F.col("_bad_value"), F.lit(0)) > 0, F.lit("bad_value"))
     )
@@ -186,7 +181,7 @@ def accepted_rows(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFr
     them for the broadcast and joining them do not check the files twice.
     """
     if verdicts is None:
-        verdicts = validate_deliveries(lines).checkpoint(eager=True)
+        verdicts = checkpointed(validate_deliveries(lines))
     ok = verdicts.filter(F.col("verdict") == "accepted").select("file_id", "delivered_at")
     rows = typed_lines(lines).join(checked_broadcast(ok), "file_id")
     return rows.select(*TARGETS, "file_id", "line_no", "delivered_at")

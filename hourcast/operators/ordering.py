@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.payloads import with_verdict
 from hourcast.operators.small import checked_broadcast
+from hourcast.session import checkpointed
 
 # Tied groups are normally absent; above this many the marker table is
 # joined with a shuffle instead of being broadcast.
@@ -52,7 +53,7 @@ def decoded_with_tie_body(payloads: DataFrame, keys: list[str], keep: list[str],
     """
     fp = [F.xxhash64(F.col("body")).alias("_fp1"), F.hash(F.col("body")).alias("_fp2")]
     cols = list(dict.fromkeys(keys + keep))
-    decoded = with_verdict(payloads).select(*cols, "valid", "reason", "_p", *fp).checkpoint(eager=True)
+    decoded = checkpointed(with_verdict(payloads).select(*cols, "valid", "reason", "_p", *fp))
     ties = (
         decoded.groupBy(*keys)
         .agg(F.countDistinct("_fp1", "_fp2").alias("_n_bodies"))

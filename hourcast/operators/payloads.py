@@ -17,10 +17,11 @@ from hourcast.schemas import (
     CORRUPT,
     FORECAST_BODY,
     HOUR_ELEMENT,
-    JSON_OBJECT_ONLY,
     LENIENT_BODY,
     LENIENT_DAY,
     LENIENT_HOUR,
+    WRAPPED_BODY,
+    WRAPPED_OBJECT,
 )
 
 _JSON_OPTIONS = {
@@ -36,6 +37,22 @@ REASONS = ["status", "json", "forecasts", "hours", "date", "hour", "prec_strengt
 PARSED = "_p"
 
 
+def _wrapped(body: Column) -> Column:
+    """The body as the only element of an array.
+
+    The parser ignores text after the first value, so a body followed by
+    anything but white space is only told as malformed inside an array.
+    """
+    return F.concat(F.lit('{"b":['), body, F.lit("]}"))
+
+
+def _has_infinity(body: Column) -> Column:
+    """Whether a bare Infinity, which the parser takes along with NaN, stands outside strings."""
+    named = body.contains("Infinity") | body.contains("INF")
+    bare = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "").rlike("Infinity|INF")
+    return F.when(named, bare).otherwise(F.lit(False))
+
+
 def _object_text(text: Column) -> Column:
     return F.ltrim(text).startswith("{")
 
@@ -79,29 +96,28 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     With `only_ok_status`, bodies of non-200 responses are not decoded.
     """
     body = F.col("body")
-    main = F.from_json(body, FORECAST_BODY, _JSON_OPTIONS)
+    main = F.from_json(_wrapped(body), WRAPPED_BODY, _JSON_OPTIONS)
     if only_ok_status:
         main = F.when(F.col("status") == 200, main)
     # Producing the structs from generators keeps the optimizer from copying
     # the decoder into every filter or projection that reads a field of it,
     # so each body is decoded exactly once.
-    df = df.select("*", F.explode(F.array(main)).alias("_main"))
+    df = df.select("*", F.explode(F.array(main)).alias("_wrapped"))
+    w = F.col("_wrapped")
+    one = F.when(F.size(w["b"]) == 1, F.element_at(w["b"], 1))
+    shaped = F.struct(one["geo_object"].alias("geo_object"), one["forecasts"].alias("forecasts"), w[CORRUPT].alias(CORRUPT))
+    df = df.select("*", F.when(one.isNotNull() | w[CORRUPT].isNotNull(), shaped.cast(FORECAST_BODY)).alias("_main")).drop("_wrapped")
     m = F.col("_main")
     clean = m.isNull() | m[CORRUPT].isNull()
     lenient = F.when(~clean, F.from_json(body, LENIENT_BODY, _JSON_OPTIONS))
     df = df.select("*", F.explode(F.array(lenient)).alias("_top"))
     parsed = F.when(clean, m).otherwise(_lenient_shape(F.col("_top")))
-    df = df.select("*", F.explode(F.array(parsed)).alias(PARSED)).drop("_main", "_top")
+    df = df.select("*", clean.alias("_clean"), F.explode(F.array(parsed)).alias(PARSED)).drop("_main", "_top")
     p = F.col(PARSED)
-    second = F.from_json(body, JSON_OBJECT_ONLY, _JSON_OPTIONS)
-    # The parser ignores text after the first value; a JSON object ends in "}".
-    object_text = F.substring(body, -16, 16).rlike(r"\}\s*$")
-    json_ok = (
-        p.isNotNull()
-        & object_text
-        & (p[CORRUPT].isNull() | second[CORRUPT].isNull())
-    )
-    return df.withColumn("_json_ok", F.coalesce(json_ok, F.lit(False)))
+    second = F.from_json(_wrapped(body), WRAPPED_OBJECT, _JSON_OPTIONS)
+    one_object = second[CORRUPT].isNull() & (F.size(second["b"]) == 1) & F.element_at(second["b"], 1).isNotNull()
+    json_ok = p.isNotNull() & (F.col("_clean") | one_object) & ~_has_infinity(body)
+    return df.withColumn("_json_ok", F.coalesce(json_ok, F.lit(False))).drop("_clean")
 
 
 def _forecasts() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.payloads import explode_parsed, explode_valid_hours, total_hours, typed_hourly, with_verdict
 from hourcast.operators.selection import choose_per_run, first_entry_per_hour, hourly_of_chosen
-from hourcast.operators.small import bounded_values, checked_broadcast
+from hourcast.operators.small import checked_broadcast
 
 
 def newest_marked_run(fetch_runs: DataFrame) -> int | None:
@@ -53,17 +53,10 @@ def missing_locations_by_run(
     payloads: DataFrame, fetch_runs: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Per marked run, the configured locations without a valid payload and why."""
-    runs = bounded_values(marked_run_ids(fetch_runs), "run_id")
-    if not runs:
-        return locations.select(
-            F.lit(None).cast("bigint").alias("run_id"), "loc_ord", "location",
-            F.lit(None).cast("string").alias("cause"),
-        ).limit(0)
-    v = with_verdict(payloads.filter(F.col("run_id").isin(runs)))
+    runs = checked_broadcast(marked_run_ids(fetch_runs))
+    v = with_verdict(payloads.join(runs, "run_id", "left_semi"))
     outcome = v.groupBy("run_id", "loc_ord").agg(F.max(F.col("valid").cast("int")).alias("_any_valid"))
-    expected = locations.select("loc_ord", "location").withColumn(
-        "run_id", F.explode(F.array(*[F.lit(r).cast("bigint") for r in runs]))
-    )
+    expected = locations.select("loc_ord", "location").crossJoin(runs)  # every such pair may be a row of the result
     joined = expected.join(outcome, ["run_id", "loc_ord"], "left")
     return joined.filter(F.coalesce(F.col("_any_valid"), F.lit(0)) == 0).select(
         "run_id",
@@ -132,7 +125,7 @@ def hour_gaps(payloads: DataFrame, run_id: int) -> DataFrame:
         "first_hour",
         "last_hour",
         "n_distinct",
-        (F.col("last_hour") - F.col("first_hour") + 1 - F.col("n_distinct")).cast("bigint").alias("missing"),
+        (F.col("last_hour").cast("bigint") - F.col("first_hour") + 1 - F.col("n_distinct")).alias("missing"),
         (F.col("_n") - F.col("n_distinct")).alias("repeated"),
     )
     return out.filter((F.col("missing") > 0) | (F.col("repeated") > 0))

@@ -1,4 +1,4 @@
-"""Guards for the few tables that are broadcast or brought to the driver.
+"""Guards for the few tables that are broadcast.
 
 Only tables whose size is bounded by design (run markers, one row per
 partition) are broadcast, and their size is checked first; above the bound
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_DRIVER_VALUES = 100_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -20,14 +19,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def bounded_values(df: DataFrame, column: str, max_values: int = MAX_DRIVER_VALUES) -> list:
-    """The distinct values of a small column, sorted; fails beyond `max_values`."""
-    rows = df.select(column).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
 def spread_thin_scan(df: DataFrame) -> DataFrame:
     """`df` spread round-robin over the default parallelism when it has fewer partitions.
 

@@ -9,6 +9,7 @@ from hourcast.operators import deliveries as D
 from hourcast.operators.conform import align_to_schema, cast_strict
 from hourcast.plans.tables import publish
 from hourcast.schemas import HISTORY
+from hourcast.session import checkpointed
 from hourcast.sources.csv_io import READ_OPTIONS
 
 
@@ -32,7 +33,7 @@ def load_file(lines: DataFrame, file_id: int, table: str) -> DataFrame:
     before anything is written, then its rows are added by one job.
     """
     one = lines.filter(F.col("file_id") == file_id)
-    verdicts = D.validate_deliveries(one).checkpoint(eager=True)
+    verdicts = checkpointed(D.validate_deliveries(one))
     verdict = verdicts.first()
     if verdict is None:
         raise RejectedFile(file_id, "no_such_file")
@@ -49,7 +50,7 @@ def backfill(lines: DataFrame, table: str, rejections_path: str) -> DataFrame:
     All files are checked and loaded by distributed jobs; the result does
     not depend on the order of the files.
     """
-    verdicts = D.validate_deliveries(lines).checkpoint(eager=True)
+    verdicts = checkpointed(D.validate_deliveries(lines))
     verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(rejections_path)
     rows = D.accepted_rows(lines, verdicts)
     typed_history(rows).write.insertInto(table)

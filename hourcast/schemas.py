@@ -36,9 +36,20 @@ FORECAST_BODY = T.StructType(
     ]
 )
 
-# Parses nothing but still walks the whole document: tells valid JSON objects
-# from malformed text.
-JSON_OBJECT_ONLY = T.StructType([T.StructField(CORRUPT, T.StringType())])
+# A body as the only element of an array `b`.
+WRAPPED_BODY = T.StructType(
+    [
+        T.StructField("b", T.ArrayType(T.StructType(FORECAST_BODY.fields[:-1]))),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+# The same with fields of any type: tells valid JSON objects from malformed text.
+WRAPPED_OBJECT = T.StructType(
+    [
+        T.StructField("b", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
 
 PAYLOADS = T.StructType(
     [

@@ -42,6 +42,10 @@ READ_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while reading, to tell it from a missing one.
+_EMPTY = "\u0001"
+
+
 class HeaderMismatch(ValueError):
     """The CSV header differs from the expected column names."""
 
@@ -57,14 +61,17 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = STAGING, multi_line: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | None = STAGING, multi_line: bool = False,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read a CSV whose header must be exactly the schema's names; typed, failing fast.
 
     Columns bind by position under the fixed schema, so the header is checked
     first; a ragged line or an unconvertible value fails the read.  With
     `schema=None` the column types are inferred from the data instead (an
-    extra pass over the file; use a schema in production).
+    extra pass over the file; use a schema in production).  With `keep_empty`
+    a quoted empty field is an empty text, as `write_csv` writes it; otherwise
+    it is missing like an unquoted one.
     """
     if schema is None:
         return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").option(
@@ -73,13 +80,18 @@ def scan_csv(
     found = header_of(spark, path)
     if found != schema.names:
         raise HeaderMismatch(f"header {found} is not {schema.names}")
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**READ_OPTIONS)
         .option("enforceSchema", "false")
+        .option("emptyValue", _EMPTY if keep_empty else "")
         .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
+    if keep_empty:
+        texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+        rows = rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+    return rows
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:

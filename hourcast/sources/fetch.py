@@ -50,13 +50,15 @@ def fetch_forecasts(
     partitions: int | None = None,
     timeout: float = 10.0,
     in_flight: int = 4,
+    markers_path: str | None = None,
 ) -> DataFrame:
     """Call the service once per request row, land (run_id, loc_ord, status, fetched_at, body).
 
     Each of the `partitions` tasks keeps up to `in_flight` requests open, so
     at most partitions x in_flight requests run at once.  After the payloads
-    are written a marker row (run_id, landed_at, path) is written to
-    `out_path/_marker`, so readers only pick up finished runs.
+    are written a marker row (run_id, landed_at, path) is appended to the
+    Parquet table `markers_path` (`out_path/_marker` unless given), so readers
+    such as the snapshot stream only pick up finished runs.
     """
     call = transport or http_transport
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -67,7 +69,7 @@ def fetch_forecasts(
         params = {"lat": lat, "lon": lon, "lang": r.lang, "limit": int(r.limit),
                   "hours": bool(r.hours), "extra": bool(r.extra)}
         status, body = call(url, params, headers, timeout)
-        return (run_id, int(r.loc_ord), status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+        return (run_id, int(r.loc_ord), status, dt.datetime.now(dt.timezone.utc), body)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, in_flight)) as pool:
@@ -83,7 +85,7 @@ def fetch_forecasts(
     marker = spark.createDataFrame([(run_id, out_path)], "run_id BIGINT, path STRING").withColumn(
         "landed_at", F.current_timestamp()
     )
-    marker.select("run_id", "landed_at", "path").coalesce(1).write.mode("errorifexists").json(f"{out_path}/_marker")
+    marker.select("run_id", "landed_at", "path").coalesce(1).write.mode("append").parquet(markers_path or f"{out_path}/_marker")
     return spark.read.parquet(out_path)
 
 

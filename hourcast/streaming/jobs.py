@@ -14,7 +14,7 @@ from hourcast.plans import snapshot as S
 from hourcast.plans.history_load import typed_history
 from hourcast.plans.tables import publish, published_path
 from hourcast.schemas import DELIVERED_LINES, FETCH_RUNS, PAYLOADS, SNAPSHOT
-from hourcast.session import path_exists
+from hourcast.session import checkpointed, path_exists
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -50,13 +50,15 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def stream_history(
     spark: SparkSession, landing: str, out_root: str, rejected_root: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = 2, interval: str | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Load delivered files (each a drop of delivered_lines rows) as they arrive.
 
     Every file is checked as in the batch load; accepted rows go to
-    `out_root/batch=<id>`, rejected files with their reason to
+    `out_root/batch=<id>`, rejected deliveries with their reason to
     `rejected_root/batch=<id>`.  The stream must be the only writer of both.
+    A delivery stored as several files must land in one trigger, so limit
+    `max_files` only where each delivery is one file.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +113,7 @@ def stream_csv_history(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = csv_files_as_lines(batch).persist()
-        verdicts = D.validate_deliveries(lines).checkpoint(eager=True)
+        verdicts = checkpointed(D.validate_deliveries(lines))
         typed_history(D.accepted_rows(lines, verdicts)).write.mode("overwrite").parquet(
             _batch_path(out_root, batch_id)
         )
@@ -125,7 +127,7 @@ def stream_csv_history(
 
 def stream_delivery_audit(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = 2, interval: str | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Emit one verdict per delivered file as files arrive."""
 
@@ -250,12 +252,13 @@ def latest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_payload_windows(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, lateness: str = "1 day",
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, lateness: str,
     available_now: bool = True, max_files: int | None = 1, interval: str | None = None,
 ) -> StreamingQuery:
     """Counts of payload rows and failed ones per five-minute fetched_at window.
 
-    State is bounded by a watermark on fetched_at that allows `lateness`;
+    State is bounded by a watermark on fetched_at.  `lateness` must cover the
+    latest row that is to count, since later ones are dropped;
     the query runs in update mode and each batch writes the windows it
     changed, so the newest row per window is its current count.
     """
