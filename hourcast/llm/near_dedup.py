@@ -7,9 +7,9 @@ dropped as soon as the posterior probability that it reaches the threshold
 falls below a chosen miss probability; what is left is confirmed on the full
 sets.
 
-A band that many sets share isn't expanded into all pairs.  First each of its
-members is compared with the one that shares most bands with others, which
-joins most families of copies at once.  Small bands with members still apart
+A band that many sets share isn't expanded into all pairs.  First every set is
+compared with just one: of those in its bands, the one that shares most bands
+with others.  That joins most families of copies at once.  Small bands with members still apart
 are then compared in pairs.  Large ones make up families, whose full sets are
 compared in blocks by matrix products; a block returns a link for each member
 at most.
@@ -221,13 +221,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     rank = F.struct("score", (-F.col("id")).alias("least"), "n")
     hubs = placed.join(members.select("id", "score"), "id").groupBy("band").agg(F.max(rank).alias("hub"))
-    hubs = hubs.select("band", (-F.col("hub.least")).alias("other"), F.col("hub.n").alias("other_n"))
-    links = similar(placed.join(hubs, "band").filter(near).select(*ordered))
+    best = placed.join(hubs, "band").groupBy("id", "n").agg(F.max("hub").alias("hub"))
+    best = best.select("id", "n", (-F.col("hub.least")).alias("other"), F.col("hub.n").alias("other_n"))
+    links = similar(best.filter(near).select(*ordered))
 
     labels = connected_components(links)
     open_ = placed.drop("members").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = open_.groupBy("band").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"))
-    open_ = stored(open_.join(apart.filter("low < high and members > 2").drop("low", "high"), "band"), "open-bands")
+    open_ = stored(open_.join(apart.filter("low < high").drop("low", "high"), "band"), "open-bands")
     small = open_.filter(F.col("members") <= SMALL_BAND)
     others = small.select("band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
     pairs = small.join(others, "band").filter(near & (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component")))
