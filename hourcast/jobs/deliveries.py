@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import deliveries as D
+from hourcast.operators import delivery_history as V
 from hourcast.operators.small import spread_thin_scan
 from hourcast.plans.history_load import upsert_latest
 from hourcast.session import read_table, scratch_path
@@ -48,3 +49,23 @@ def history_latest_delivery(spark: SparkSession, tables_dir: str, name: str = "w
         "city", "dt", "hour", "temperature_c", "pressure", "is_rainy", "file_id",
         F.col("delivered_at"),
     )
+
+
+def forecast_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered value of a city's hour with the time span it was current."""
+    return V.forecast_versions(_lines(spark, tables_dir))
+
+
+def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By days ahead, how far forecasts lie from the last one delivered for their hour."""
+    return V.forecast_error_by_lead(_lines(spark, tables_dir))
+
+
+def audit_history_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted file, whether the history holds it in part, fully or several times."""
+    return V.audit_loads(_lines(spark, tables_dir), read_table(spark, tables_dir, "weather_history"))
+
+
+def snapshot_history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day, snapshot temperatures against those delivered last."""
+    return V.snapshot_drift(read_table(spark, tables_dir, "weather_snapshot"), _lines(spark, tables_dir))

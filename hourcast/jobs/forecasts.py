@@ -183,3 +183,8 @@ def with_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations whose newest valid forecast is older than the newest marked run."""
     return R.stale_locations(_payloads(spark, tables_dir), _runs(spark, tables_dir), _locations(spark, tables_dir))
+
+
+def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken stretches of rainy hours per location in the newest marked run."""
+    return R.rain_spells(_payloads(spark, tables_dir), R.newest_marked_run(_runs(spark, tables_dir)))

@@ -9,7 +9,7 @@ from hourcast.plans.tables import publish
 from hourcast.schemas import EXPORT, HISTORY, STAGING
 from hourcast.session import read_table, scratch_path
 from hourcast.sources import csv_io
-from hourcast.sources.csv_io import scan_csv
+from hourcast.sources.csv_io import read_written
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,12 +35,6 @@ def history_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.exact_duplicates(_history(spark, tables_dir))
 
 
-def history_distinct(spark: SparkSession, tables_dir: str, name: str = "weather_history_distinct", root: str | None = None) -> DataFrame:
-    """Publish the history without exact repeats as a new version of `name`; read it back."""
-    root = root or scratch_path(spark, "history-distinct")
-    return publish(H.distinct_rows(_history(spark, tables_dir)), name, root)
-
-
 def history_nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows with NaN measures turned into NULL."""
     return H.nan_measures_to_null(_history(spark, tables_dir))
@@ -100,14 +94,14 @@ def write_csv(spark: SparkSession, tables_dir: str, path: str | None = None) ->
     path = path or scratch_path(spark, "history-csv")
     history = _history(spark, tables_dir).withColumnRenamed("city", "City")
     csv_io.write_csv(history, path)
-    return scan_csv(spark, path, STAGING, multi_line=True, keep_empty=True)
+    return read_written(spark, path, STAGING)
 
 
 def write_csv_indexed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the snapshot as CSV with a 0-based row_index in snapshot order; read it back."""
     path = path or scratch_path(spark, "snapshot-csv")
     csv_io.write_csv_indexed(_snapshot(spark, tables_dir), path, H.snapshot_order())
-    return scan_csv(spark, path, EXPORT, multi_line=True, keep_empty=True)
+    return read_written(spark, path, EXPORT)
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, name: str = "weather_snapshot_published", root: str | None = None) -> DataFrame:

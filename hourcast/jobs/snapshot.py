@@ -9,7 +9,7 @@ from hourcast.operators.small import spread_thin_scan
 from hourcast.plans import snapshot as S
 from hourcast.schemas import EXPORT
 from hourcast.session import read_table, scratch_path
-from hourcast.sources.csv_io import scan_csv
+from hourcast.sources.csv_io import read_written
 
 
 def refresh_snapshot(
@@ -30,4 +30,4 @@ def export_forecasts(spark: SparkSession, tables_dir: str, path: str | None = No
     if run is None:
         raise S.InvalidRun("no marked run")
     S.export_forecasts(spread_thin_scan(read_table(spark, tables_dir, "forecast_payloads")), run, path)
-    return scan_csv(spark, path, EXPORT, multi_line=True, keep_empty=True)
+    return read_written(spark, path, EXPORT)

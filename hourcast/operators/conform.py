@@ -52,8 +52,8 @@ _CONVERT = {
 }
 
 
-def cast_strict(text: DataFrame, schema: T.StructType = HISTORY) -> DataFrame:
-    """Typed columns from text columns, plus `bad`: some non-empty value did not convert."""
+def cast_strict(text: DataFrame, schema: T.StructType = HISTORY, keep: list[str] | None = None) -> DataFrame:
+    """Typed columns from text columns, those in `keep`, and `bad`: some non-empty value did not convert."""
     typed, failed = [], []
     for f in schema.fields:
         raw = F.when(F.col(f.name) != "", F.col(f.name))
@@ -63,4 +63,4 @@ def cast_strict(text: DataFrame, schema: T.StructType = HISTORY) -> DataFrame:
     bad = failed[0]
     for x in failed[1:]:
         bad = bad | x
-    return text.select(*typed, bad.alias("bad"))
+    return text.select(*typed, *(keep or []), bad.alias("bad"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.values import nan_to_null
+from hourcast.operators.small import checked_broadcast
 from hourcast.schemas import HISTORY_COLUMNS
 
 COLUMNS = [name for name, _ in HISTORY_COLUMNS]
@@ -134,6 +135,25 @@ def city_spellings(history: DataFrame) -> DataFrame:
     return out.filter(F.col("n_spellings") > 1).select("city_key", "city", "n_rows", "n_spellings")
 
 
+def one_spelling_per_city(history: DataFrame) -> DataFrame:
+    """Every row with its city's most frequent spelling, without outer spaces.
+
+    Names that differ only by case or outer spaces are one city; of equally
+    frequent spellings the smallest is taken.
+    """
+    counts = history.filter(F.col("city").isNotNull()).groupBy(F.trim("city").alias("spelling")).agg(F.count("*").alias("n"))
+    best = counts.groupBy(F.lower("spelling").alias("city_key")).agg(
+        F.min_by("spelling", F.struct((-F.col("n")).alias("n"), "spelling")).alias("spelling")
+    )
+    keyed = history.withColumn("city_key", F.lower(F.trim("city"))).join(checked_broadcast(best), "city_key", "left")
+    return keyed.withColumn("city", F.col("spelling")).select(*COLUMNS)
+
+
+def repaired(history: DataFrame) -> DataFrame:
+    """The history with one spelling per city, NULL for NaN measures, and no repeated rows."""
+    return distinct_rows(nan_measures_to_null(one_spelling_per_city(history)))
+
+
 # SQL (DuckDB dialect) stating the expected results over the input tables, registered as views
 # under their own names; tests compare the DataFrame jobs with these.
 DAILY_CITY_SUMMARY_SQL = """
@@ -159,6 +179,16 @@ FROM weather_history GROUP BY ALL HAVING count(*) >= 2
 
 HISTORY_DISTINCT_SQL = "SELECT DISTINCT city, dt, hour, temperature_c, pressure, is_rainy FROM weather_history"
 
+REPAIR_HISTORY_SQL = """
+WITH s AS (SELECT trim(city, ' ') AS spelling, count(*) AS n FROM weather_history WHERE city IS NOT NULL GROUP BY 1),
+b AS (SELECT lower(spelling) AS city_key, spelling,
+             row_number() OVER (PARTITION BY lower(spelling) ORDER BY n DESC, spelling) AS place FROM s)
+SELECT DISTINCT b.spelling AS city, dt, hour,
+       CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END AS temperature_c,
+       CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure, is_rainy
+FROM weather_history h LEFT JOIN b ON lower(trim(h.city, ' ')) = b.city_key AND b.place = 1
+"""
+
 HISTORY_NAN_TO_NULL_SQL = """
 SELECT city, dt, hour,
        CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END AS temperature_c,

@@ -163,6 +163,33 @@ def forecast_revisions(payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     )
 
 
+def rain_spells(payloads: DataFrame, run_id: int | None) -> DataFrame:
+    """Unbroken stretches of rainy hours of each location in one run.
+
+    A location's hours come from its chosen valid payload, the first element
+    counting where an hour repeats.  Hours outside 0 to 23 are left out; a
+    missing hour ends a spell.  No run gives no rows.
+    """
+    chosen = choose_per_run(payloads.filter(F.col("run_id") == F.lit(run_id).cast("bigint")))
+    hours = hourly_of_chosen(chosen).filter(F.col("hour").between(0, 23))
+    first = F.min_by(F.struct("city", "is_rainy"), F.struct("day_pos", "hour_pos")).alias("_e")
+    rainy = hours.groupBy("loc_ord", "dt", "hour").agg(first).select("loc_ord", "dt", "hour", "_e.*").filter("is_rainy >= 1")
+    # Hours in a row keep the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("loc_ord").orderBy("dt", "hour"))
+    rainy = rainy.withColumn("_spell", F.unix_date("dt") * 24 + F.col("hour") - rank)
+    at = F.struct("dt", "hour")
+    spells = rainy.groupBy("loc_ord", "_spell").agg(
+        F.first("city").alias("city"), F.min(at).alias("_start"), F.max(at).alias("_end"),
+        F.count("*").alias("n_hours"), F.max("is_rainy").alias("peak"),
+    )
+    return spells.select(
+        "loc_ord", "city",
+        F.col("_start.dt").alias("start_dt"), F.col("_start.hour").alias("start_hour"),
+        F.col("_end.dt").alias("end_dt"), F.col("_end.hour").alias("end_hour"),
+        "n_hours", "peak",
+    )
+
+
 def snapshot_run_diff(payloads: DataFrame, run_a: int, run_b: int) -> DataFrame:
     """Entries added, removed or changed from run A to run B per (loc_ord, dt, hour).
 

@@ -9,8 +9,9 @@ from hourcast.operators import payloads as P
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.ordering import decoded_with_tie_body
 from hourcast.plans.tables import publish
-from hourcast.schemas import SNAPSHOT
+from hourcast.schemas import PAYLOADS, SNAPSHOT
 from hourcast.sources.csv_io import export_frame, write_csv
+from hourcast.sources.fetch import Transport, fetch_forecasts
 
 
 class InvalidRun(RuntimeError):
@@ -62,6 +63,21 @@ def refresh_snapshot(
     return published
 
 
+def fetch_and_publish(
+    requests: DataFrame, url: str, headers: dict, landing: str, markers_path: str, run_id: int, name: str, root: str,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Fetch every requested forecast as run `run_id` and publish it as the snapshot `name`.
+
+    Answers land under `landing`, the run's marker is appended to
+    `markers_path` once all have, and the snapshot is built from the landed
+    answers.  An invalid answer raises InvalidRun and leaves the earlier
+    snapshot in place; the landed run stays for inspection.
+    """
+    landed = fetch_forecasts(requests, url, headers, f"{landing.rstrip('/')}/run={run_id}", run_id, transport, markers_path=markers_path)
+    return refresh_snapshot(landed.select(*PAYLOADS.names), run_id, name, root)
+
+
 def export_forecasts(payloads: DataFrame, run_id: int, path: str) -> None:
     """Write run `run_id` as the indexed CSV export (row_index = id - 1), replacing `path`."""
     rows = run_hourly_numbered(payloads, run_id, id_col="row_index", start=0)

@@ -73,6 +73,22 @@ def publish(df: DataFrame, name: str, root: str, version: str | None = None) ->
     return spark.table(name)
 
 
+def replace_rows(df: DataFrame, table: str, root: str) -> DataFrame:
+    """Replace all rows of the unpartitioned Parquet `table` by `df`, which may read that table.
+
+    The rows are written in full to a new folder under `root`; then the
+    catalog points the table there in one step.  Readers see the old or the
+    new rows, and a failed write changes nothing.  The old files stay, as
+    running queries may still read them.
+    """
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.select(*spark.table(table).columns).write.mode("errorifexists").parquet(path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def published_path(spark: SparkSession, name: str) -> str | None:
     """The version folder the view `name` currently reads, or None."""
     if not spark.catalog.tableExists(name):

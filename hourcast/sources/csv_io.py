@@ -1,9 +1,9 @@
-"""CSV interchange with Spark's CSV source.
+"""CSV interchange: exact round trips of own files, and strict scans of delivered ones.
 
 Writes quote fields holding a comma, a quote or a line break with doubled
 inner quotes, keep outer spaces, write NULL as an empty field and NaN as
-`NaN`.  Reads fail fast on a ragged line or a value that does not convert,
-and never fall back to lenient date parsing.
+`NaN`.  Delivered files have one record per line and are typed by the rules of
+the history load.
 """
 
 from __future__ import annotations
@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourcast.functions.csv_text import split_csv_line, strip_cr
+from hourcast.operators.conform import cast_strict
 from hourcast.operators.numbering import number_rows
+from hourcast.operators.small import checked_broadcast
 from hourcast.schemas import STAGING
+from hourcast.session import checkpointed
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -55,52 +59,63 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header of the CSV at `path` (reads only the first line)."""
-    return spark.read.options(header="true", inferSchema="false", quote='"', escape='"').csv(path).columns
-
-
-def scan_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = STAGING, multi_line: bool = False,
-    keep_empty: bool = False,
-) -> DataFrame:
-    """Read a CSV whose header must be exactly the schema's names; typed, failing fast.
-
-    Columns bind by position under the fixed schema, so the header is checked
-    first; a ragged line or an unconvertible value fails the read.  With
-    `schema=None` the column types are inferred from the data instead (an
-    extra pass over the file; use a schema in production).  With `keep_empty`
-    a quoted empty field is an empty text, as `write_csv` writes it; otherwise
-    it is missing like an unquoted one.
-    """
-    if schema is None:
-        return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").option(
-            "multiLine", str(multi_line).lower()
-        ).csv(path)
-    found = header_of(spark, path)
-    if found != schema.names:
-        raise HeaderMismatch(f"header {found} is not {schema.names}")
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what `write_csv` wrote: NaN, empty texts and line breaks in fields come back as they were."""
     rows = (
         spark.read.schema(schema)
         .options(**READ_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("emptyValue", _EMPTY if keep_empty else "")
-        .option("multiLine", str(multi_line).lower())
+        .options(enforceSchema="false", emptyValue=_EMPTY, multiLine="true")
         .csv(path)
     )
-    if keep_empty:
-        texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
-        rows = rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
-    return rows
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+
+
+def _delivered_lines(spark: SparkSession, path: str) -> tuple[list, DataFrame]:
+    """Header cells of the CSV at `path`, and the parsed `fields` of every line after a file's first.
+
+    Blank lines count.  A first pass finds where each file begins; it returns
+    one row per file.
+    """
+    text = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    first = checkpointed(text.groupBy("file").agg(F.min(F.struct("block", "row", "value")).alias("first")).select("file", "first.*"))
+    fields = split_csv_line(strip_cr(F.col("value"))).alias("fields")
+    header = first.orderBy("file").select(fields).first()
+    if header is None:
+        raise HeaderMismatch(f"{path} has no header")
+    if first.select(fields).distinct().count() > 1:
+        raise HeaderMismatch(f"files of {path} differ in their headers")
+    data = text.join(checked_broadcast(first.select("file", "row")), ["file", "row"], "left_anti")
+    # Filters can't be pushed through a generator, so checks of the fields never see a header.
+    return header["fields"], data.select(F.explode(F.array(fields)).alias("fields"))
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING) -> DataFrame:
+    """Read a delivered CSV whose header must be exactly the schema's names, typed by the rules of the history load.
+
+    Empty fields are NULL.  A line of another length, a blank one included, or
+    a value that isn't a plain literal of its type (`NaN`, `1e2`) fails the read.
+    """
+    header, lines = _delivered_lines(spark, path)
+    if header != schema.names:
+        raise HeaderMismatch(f"header {header} is not {schema.names}")
+    text = lines.select(*[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(header)], (F.size("fields") == len(header)).alias("whole"))
+    rows = cast_strict(text, schema, keep=["whole"])
+    return rows.filter(F.assert_true(F.col("whole") & ~F.col("bad"), "a line has another length or a value of another type").isNull()).drop("whole", "bad")
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV as text columns named by its header; an empty first name becomes row_index."""
-    df = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).option("inferSchema", "false").csv(path)
-    first = df.columns[0] if df.columns else None
-    if first == "_c0":
-        df = df.withColumnRenamed("_c0", "row_index")
-    return df
+    """Read a delivered CSV as text columns named by its header; an empty name becomes row_index.
+
+    Every data line gives a row: a short or blank one ends in NULLs, and one
+    with more fields than the header fails the read, as they have no column.
+    """
+    header, lines = _delivered_lines(spark, path)
+    fits = F.assert_true(F.size("fields") <= len(header), "a line has more fields than the header").isNull()
+    return lines.filter(fits).select(*[F.get("fields", F.lit(i)).alias(c or "row_index") for i, c in enumerate(header)])
 
 
 def export_frame(df: DataFrame) -> DataFrame:

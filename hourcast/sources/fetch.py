@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.schemas import REQUESTS
+
 Transport = Callable[[str, dict, dict, float], tuple]
 
 LANDED = "run_id BIGINT, loc_ord BIGINT, status INT, fetched_at TIMESTAMP, body STRING"
@@ -54,13 +56,15 @@ def fetch_forecasts(
 ) -> DataFrame:
     """Call the service once per request row, land (run_id, loc_ord, status, fetched_at, body).
 
-    Each of the `partitions` tasks keeps up to `in_flight` requests open, so
+    Columns of `requests` beyond those of `build_requests` are sent as further
+    parameters.  Each of the `partitions` tasks keeps up to `in_flight` requests open, so
     at most partitions x in_flight requests run at once.  After the payloads
     are written a marker row (run_id, landed_at, path) is appended to the
     Parquet table `markers_path` (`out_path/_marker` unless given), so readers
     such as the snapshot stream only pick up finished runs.
     """
     call = transport or http_transport
+    further = [c for c in requests.columns if c not in REQUESTS.names]
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def one(r) -> tuple:
@@ -68,6 +72,7 @@ def fetch_forecasts(
         lon = None if pd.isna(r.lon) else float(r.lon)
         params = {"lat": lat, "lon": lon, "lang": r.lang, "limit": int(r.limit),
                   "hours": bool(r.hours), "extra": bool(r.extra)}
+        params |= {c: getattr(r, c) for c in further}
         status, body = call(url, params, headers, timeout)
         return (run_id, int(r.loc_ord), status, dt.datetime.now(dt.timezone.utc), body)
 

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import duckdb
 import pytest
@@ -10,6 +11,7 @@ from hourcast.operators import deliveries as D
 from hourcast.operators import history as H
 from hourcast.operators import requests as Q
 from hourcast.operators import runs as R
+from hourcast.plans import history_rewrite as W
 from tests.compare import assert_same_bag
 
 TABLES = ["weather_history", "weather_snapshot", "locations", "fetch_runs", "forecast_payloads", "delivered_lines"]
@@ -18,7 +20,6 @@ CASES = [
     (HJ.daily_city_summary, H.DAILY_CITY_SUMMARY_SQL),
     (HJ.rainy_hours_by_city, H.RAINY_HOURS_BY_CITY_SQL),
     (HJ.history_exact_duplicates, H.HISTORY_EXACT_DUPLICATES_SQL),
-    (HJ.history_distinct, H.HISTORY_DISTINCT_SQL),
     (HJ.history_nan_to_null, H.HISTORY_NAN_TO_NULL_SQL),
     (HJ.history_by_dt, H.HISTORY_ROWS_SQL),
     (HJ.top_rainy_cities, H.TOP_RAINY_CITIES_SQL),
@@ -54,6 +55,19 @@ def test_job_matches_sql(spark, data_root, sf, job, sql):
     assert_same_bag(got, _duck(data_root, sf, sql))
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("rewrite,sql", [(W.remove_repeats, H.HISTORY_DISTINCT_SQL), (W.repair_history, H.REPAIR_HISTORY_SQL)])
+def test_rewrites_replace_the_table_and_change_nothing_twice(spark, data_root, tmp_path, sf, rewrite, sql):
+    history = spark.read.parquet(os.path.join(data_root, sf, "weather_history.parquet"))
+    table = f"rewritten_{uuid.uuid4().hex[:10]}"
+    history.write.option("path", str(tmp_path / "first")).saveAsTable(table)
+    for _ in range(2):
+        rewrite(spark, table, str(tmp_path / "later"))
+        assert_same_bag(spark.table(table).collect(), _duck(data_root, sf, sql))
+    history.limit(1).write.insertInto(table)
+    assert spark.table(table).count() == len(_duck(data_root, sf, sql)) + min(1, history.count())
+
+
 def test_approximations_within_bounds(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     exact = dict(_duck(data_root, "sf0.01", "SELECT dt, count(DISTINCT city) FROM weather_history GROUP BY dt"))

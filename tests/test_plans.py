@@ -105,7 +105,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(rows, STAGING)
     csv_io.write_csv(df, str(tmp_path / "out"))
     csv_io.write_csv(df, str(tmp_path / "out"))
-    back = csv_io.scan_csv(spark, str(tmp_path / "out"), STAGING, multi_line=True).collect()
+    back = csv_io.read_written(spark, str(tmp_path / "out"), STAGING).collect()
     norm = lambda r: tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
     assert sorted(map(norm, back), key=str) == sorted(map(norm, rows), key=str)
 
