@@ -196,21 +196,46 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     Returns (doc_id, n_shingles, component_id, kept), one row per row of
     `docs`: the number of distinct shingles, the smallest id that links lead
     to, and whether that is the document's own.  Documents without words are
-    linked with nothing.  Rows without an id are not compared and stay apart
-    (null component, kept).  Other columns are ignored.
+    linked with nothing.  Rows that share an id but not their text are compared
+    each.  Rows without an id take the smallest id of their group; a group
+    without any id has none, and its rows are kept.  Other columns are ignored.
     """
+    groups = _groups(docs, width, percent, id_col, text_col)
+    return groups.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` (doc_id, text and any other columns) with one row of every group of near duplicates.
+
+    The row with the smallest id stays, and one with an id rather than one
+    without.  Rows equal in id and text are copies too.  Rows without words
+    all stay.
+    """
+    groups = stored(_groups(docs, width, percent, "doc_id", "text").filter("n_shingles > 0"), "near-duplicate-groups")
+    place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")
+    first = groups.groupBy("family").agg(F.min(place).alias("first")).select("first.row_key")
+    repeated = stored(groups.groupBy("row_key").count().filter("count > 1").select("row_key").join(first, "row_key", "left_semi"), "repeated-rows")
+    gone = groups.select("row_key").join(first, "row_key", "left_anti").unionByName(repeated).select(F.col("row_key").alias("_row_key"))
+    keyed = docs.withColumn("_row_key", row_key())
+    again = keyed.join(repeated.select(F.col("row_key").alias("_row_key")), "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return keyed.join(gone, "_row_key", "left_anti").unionByName(again).select(*docs.columns)
+
+
+def _groups(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, row_key, n_shingles, component_id, family) of every row; `family` is null without words."""
     threshold, n_bands = percent / 100, band_count(percent / 100)
     rows = documents(docs, id_col, text_col).withColumn("row_key", row_key())
     described = stored(rows.mapInArrow(_describe(width, n_bands), _DESCRIBED), "shingle-signatures")
-    known = described.filter("set_key is not null and doc_id is not null")
-    families = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("id")), "equal-sets")
-    sets = known.join(families, ["set_key"]).filter("doc_id = id").dropDuplicates(["id"]).select("id", "row_key", "n_shingles", "bands", "signature")
+    known = described.filter("set_key is not null")
+    # A set goes by the least key of its rows, as ids may be missing or repeat.
+    families = stored(known.groupBy("set_key").agg(F.min("row_key").alias("id"), F.min("doc_id").alias("least")), "equal-sets")
+    sets = known.withColumn("id", F.col("row_key")).join(families.select("id"), "id").dropDuplicates(["id"]).select("id", "n_shingles", "bands", "signature")
 
     placed = sets.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     placed = stored(placed.join(shared, "band"), "shared-bands")
     scores = placed.groupBy("id").agg(F.sum("members").alias("score"))
-    members = stored(scores.join(sets.select("id", "row_key", "signature"), "id"), "band-members")
+    members = stored(scores.join(sets.select("id", "signature"), "id"), "band-members")
     full = stored(_full_sets(rows, members, width), "full-sets")
 
     near = (F.col("id") != F.col("other")) & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
@@ -237,10 +262,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     links = links.unionByName(stored(_linked_in_blocks(large, full, percent), "family-links"))
     labels = connected_components(links)
 
-    families = families.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("family"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("family", "doc_id"))
-    return described.select("doc_id", "n_shingles", "set_key").join(families, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
+    linked = families.select("id", "least").join(labels, "id")
+    smallest = linked.groupBy("component").agg(F.min("least").alias("smallest"))
+    families = families.join(labels.join(smallest, "component"), "id", "left").select(
+        "set_key", F.coalesce("component", "id").alias("family"), F.coalesce("smallest", "least").alias("component_id")
+    )
+    return described.select("doc_id", "row_key", "n_shingles", "set_key").join(families, "set_key", "left").select(
+        "doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "family"
     )
 
 
@@ -257,6 +285,5 @@ def _full_sets(rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
 
         return work
 
-    wanted = members.select("row_key", "id")
-    texts = rows.select("row_key", "text").join(wanted, "row_key").select("id", "text")
+    texts = rows.select(F.col("row_key").alias("id"), "text").join(members.select("id"), "id")
     return texts.mapInArrow(per_task(make), "id long, shingles array<long>")

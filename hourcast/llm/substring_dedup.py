@@ -189,6 +189,6 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, id_col: str = "do
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """`docs` (doc_id, text and any other columns) with repeated word sequences cut from `text`."""
     short = stored(shortened_documents(docs, window).select("row_key", F.col("text").alias("shorter")), "shortened-documents")
-    keyed = docs.select(*docs.columns, F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("_row_key"))
+    keyed = docs.select(*docs.columns, row_key().alias("_row_key"))
     short = short.withColumnRenamed("row_key", "_row_key").withColumnRenamed("shorter", "_shorter")
     return keyed.join(short, "_row_key", "left").withColumn("text", F.coalesce("_shorter", "text")).select(*docs.columns)

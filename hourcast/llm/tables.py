@@ -32,7 +32,7 @@ def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def row_key():
     """Key of a document row: rows equal in id and text share it, and also every result."""
-    return F.xxhash64("doc_id", "text")
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

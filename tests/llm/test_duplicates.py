@@ -72,6 +72,18 @@ def test_no_rows_and_rows_without_id(frame):
     assert [(r.component_id, r.kept) for r in rows] == [(None, True)] * 2
 
 
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(5)
+    one, two = _text(rng, 80), _text(rng, 80)
+    rows = [(4, one), (4, two), (7, _edited(rng, one, 1)), (9, _edited(rng, two, 1)), (None, one), (9, "a b"), (9, "a b"), (None, None), (3, "")]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id int, text string, family int")
+    found = sorted((r.doc_id or 0, r.component_id or 0) for r in near_dedup.near_duplicates(docs).collect())
+    assert found == [(0, 0), (0, 4), (3, 3), (4, 4), (4, 4), (7, 4), (9, 4), (9, 9), (9, 9)]
+    kept = near_dedup.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([(0, ""), (3, ""), (4, one), (4, two), (9, "a b")])
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 99)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
@@ -124,3 +136,11 @@ def test_pipeline_stages(spark, data_root):
         docs = stored(stage(spark, docs, sf_dir), "stage")
         assert docs.columns == columns
     assert 0 < docs.count() < before
+
+
+def test_rejected_rows_go_without_an_id(spark):
+    rng = random.Random(6)
+    good = [_text(rng, 60) for _ in range(3)]
+    docs = spark.createDataFrame([(None, good[0]), (None, "short"), (1, good[1]), (1, "short"), (2, None)], "doc_id long, text string")
+    docs = docs.selectExpr("doc_id", "text", "'en' lang", "'web' source", "0L n_chars")
+    assert sorted(r.text for r in corpus_pipeline.reject_outliers(spark, docs, "").collect()) == sorted(good[:2])
