@@ -122,14 +122,11 @@ def snapshot_run_diff(spark: SparkSession, tables_dir: str, run_a: int = 7, run_
 def union_forecasts(spark: SparkSession, tables_dir: str, run_a: int = 7, run_b: int = 8) -> DataFrame:
     """Hourly rows of two runs stacked as a bag; with A = B every row twice."""
     cols = ["run_id", "loc_ord", "city", "dt", "hour", "temperature_c", "pressure", "is_rainy"]
-    payloads = _payloads(spark, tables_dir)
+    # Both runs come from one scan, and each body is decoded once.
+    hourly = P.project_hourly(_payloads(spark, tables_dir).filter(F.col("run_id").isin(run_a, run_b))).select(*cols)
     if run_a == run_b:
-        # One decode, every row emitted twice.
-        hourly = P.project_hourly(payloads.filter(F.col("run_id") == run_a))
         return hourly.withColumn("_copy", F.explode(F.array(F.lit(1), F.lit(2)))).select(*cols)
-    first = P.project_hourly(payloads.filter(F.col("run_id") == run_a)).select(*cols)
-    second = P.project_hourly(payloads.filter(F.col("run_id") == run_b)).select(*cols)
-    return P.union_forecasts(first, second)
+    return hourly
 
 
 def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

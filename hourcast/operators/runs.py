@@ -135,16 +135,18 @@ def forecast_revisions(payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Temperature changes per location, dt and hour between consecutive marked runs.
 
     A location's runs are those where it has a valid payload (with or without
-    hours); a window over the chosen payloads gives each its previous run
-    before they are flattened.  Each hour entry then looks back to its own
+    hours); a window over their keys alone gives each its previous run, so a
+    location with very many runs never gathers its forecasts in one task.  Each hour entry then looks back to its own
     previous run with a second window and is kept only when that run is the
     location's previous run, so the payloads are decoded once and the
     entries are never joined with themselves.
     """
     marked = checked_broadcast(marked_run_ids(fetch_runs))
     chosen = choose_per_run(payloads.join(marked, "run_id", "left_semi"))
-    per_location = Window.partitionBy("loc_ord").orderBy("run_id")
-    sequenced = chosen.withColumn("prev_run", F.lag("run_id").over(per_location))
+    per_location = Window.partitionBy("_loc").orderBy("_run")
+    keys = chosen.select(F.col("loc_ord").alias("_loc"), F.col("run_id").alias("_run"))
+    previous = keys.withColumn("prev_run", F.lag("_run").over(per_location))
+    sequenced = chosen.join(previous, F.col("loc_ord").eqNullSafe(F.col("_loc")) & (F.col("run_id") == F.col("_run")))
     hours = typed_hourly(explode_parsed(sequenced, ["loc_ord", "run_id", "prev_run"]), ["loc_ord", "run_id", "prev_run"])
     first = F.min_by(F.struct("temperature_c"), F.struct("day_pos", "hour_pos"))
     entries = hours.groupBy("loc_ord", "run_id", "prev_run", "dt", "hour").agg(first.alias("_e")).select(
