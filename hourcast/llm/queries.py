@@ -36,14 +36,12 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sixteen_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Spread the documents of the table's files over 16 shards of equal bytes, moving few of them."""
-    docs = read_table(spark, sf_dir, "documents")
-    sized = docs.select(
-        "doc_id", resharding.text_size(F.col("text")).alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"), F.col("_metadata.file_path").alias("file_path"),
+    """Move the documents of the table's files to 16 shards of equal bytes, few of them to another; read back from the shards."""
+    rows = resharding.reshard(read_table(spark, sf_dir, "documents"), 16)
+    return rows.select(
+        "doc_id", resharding.text_size(F.col("text")).alias("size"), F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
-    rows = resharding.plan(sized.join(resharding.old_shards(docs), "file_path").drop("file_path"), 16)
-    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,12 +17,15 @@ import heapq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.tables import stored
+from hourcast.session import scratch_path
 
 #: Blocks in which all documents are moved; more blocks make the new shards more equal.
 BLOCKS = 16_384
 #: Most old shards to tell apart; of more files, neighbours count as one.
 MOST_OLD = 256
+#: Text that one file of a new shard holds at most, roughly, and files that a shard is written as at least.
+PART_BYTES = 128 << 20
+LEAST_PARTS = 8
 
 
 def min_cost_flow(supply: list[int], capacity: list[int], home: list[int]) -> dict[tuple[int, int], int]:
@@ -85,7 +88,7 @@ def assign_blocks(sizes: dict[tuple[int, int], int], n_shards: int) -> dict[tupl
     for (old, _), size in sizes.items():
         supply[old] += size
     capacity = [(total * (j + 1)) // n_shards - (total * j) // n_shards for j in range(n_shards)]
-    home = [i * n_shards // max(n_shards, len(supply)) for i in range(len(supply))]
+    home = [home_shard(i, len(supply), n_shards) for i in range(len(supply))]
     due = min_cost_flow(supply, capacity, home)
     open_room = dict(enumerate(capacity))
     placed = {}
@@ -99,44 +102,67 @@ def assign_blocks(sizes: dict[tuple[int, int], int], n_shards: int) -> dict[tupl
     return placed
 
 
+def home_shard(old_shard: int, n_old: int, n_shards: int) -> int:
+    """The new shard that continues an old one."""
+    return old_shard * n_shards // max(n_shards, n_old)
+
+
 def plan(rows: DataFrame, n_shards: int, blocks: int = BLOCKS) -> DataFrame:
-    """Assign (doc_id, size, old_shard, ...) to new shards: adds `shard` and a gapless `slot` in it.
+    """Assign (doc_id, size, old_shard, ...) to new shards: adds `home`, `shard` and a gapless `slot` in it.
 
     `old_shard` counts from 0; there may be fewer or more old than new shards,
-    of more, neighbours share the new shard that continues them.  Null sizes count as 0
-    and null shards as shard 0.  Rows with equal ids keep a slot each.
+    of more, neighbours share the new shard that continues them, their `home`.  Null sizes
+    count as 0 and null shards as shard 0.  Rows with equal ids keep a slot each.
+    All other columns stay with their row.  `rows` is read more than once, so it
+    must give the same rows each time.
     """
     spark = rows.sparkSession
     rows = rows.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "old_shard": F.coalesce("old_shard", F.lit(0)).cast("int")})
-    rows = stored(rows, "old-shards")
     n_old = (rows.agg(F.max("old_shard")).first()[0] or 0) + 1
     per_shard = max(1, blocks // n_old)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(per_shard)).cast("int"))
     found = rows.groupBy("old_shard", "block").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     placed = assign_blocks({(r.old_shard, r.block): r.size for r in found}, n_shards)
+    parts = max(LEAST_PARTS, sum(r.size for r in found) // n_shards // PART_BYTES)
     table, filled = [], [0] * n_shards
     for r in sorted(found, key=lambda r: (r.old_shard, r.block)):
         shard = placed[r.old_shard, r.block]
-        table.append((r.old_shard, r.block, shard, filled[shard]))
+        table.append((r.old_shard, r.block, home_shard(r.old_shard, n_old, n_shards), shard, r.block % parts, filled[shard]))
         filled[shard] += r.n
-    table = spark.createDataFrame(table, "old_shard int, block int, shard int, first_slot long")
-    rank = F.expr("row_number() over (partition by old_shard, block order by doc_id, size)")
-    return rows.withColumn("place", rank).join(F.broadcast(table), ["old_shard", "block"]).withColumn(
-        "slot", F.col("first_slot") + F.col("place") - 1
-    ).drop("first_slot", "place", "block")
+    table = spark.createDataFrame(table, "old_shard int, block int, home int, shard int, part int, first_slot long")
+    # Rows travel once: the ranks and the files of a shard need the same partitions.
+    rows = rows.join(F.broadcast(table), ["old_shard", "block"]).repartition("shard", "part")
+    rank = F.expr("row_number() over (partition by shard, part, old_shard, block order by doc_id, size)")
+    return rows.withColumn("slot", F.col("first_slot") + rank - 1).drop("first_slot", "part", "block")
 
 
-def rewrite_shards(docs: DataFrame, assigned: DataFrame, path: str) -> list[int]:
+def rewrite_shards(assigned: DataFrame, path: str) -> list[int]:
     """Write the shards that gained or lost documents under `path/shard=N`; returns the shards left as they are.
 
-    `docs` has doc_id and whatever is to be written, `assigned` comes from `plan`.
+    `assigned` comes from `plan`; its rows are written with their slot and all
+    columns that `plan` did not ask for.
+    """
+    pairs = [(r.home, r.shard) for r in assigned.select("home", "shard").distinct().collect()]
+    affected = {shard for pair in pairs if pair[0] != pair[1] for shard in pair}
+    rows = assigned.filter(F.col("shard").isin(sorted(affected))).drop("home", "old_shard", "size")
+    rows.write.partitionBy("shard").parquet(path)
+    return sorted({shard for _, shard in pairs} - affected)
+
+
+def reshard(docs: DataFrame, n_shards: int) -> DataFrame:
+    """Move the documents of a table's files to `n_shards` shards; returns all rows with `shard` and `slot`, read from their files.
+
+    Changed shards are new files under the checkpoint folder.  Documents of
+    the others are read from the files that hold them already.
     """
-    moved = assigned.filter(F.col("old_shard") != F.col("shard"))
-    affected = {r[0] for r in moved.select(F.explode(F.array("old_shard", "shard"))).distinct().collect()}
-    shards = {r[0] for r in assigned.select("shard").distinct().collect()}
-    rows = docs.drop("shard", "slot").join(assigned.filter(F.col("shard").isin(sorted(affected))).select("doc_id", "shard", "slot"), "doc_id")
-    rows.repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))).write.partitionBy("shard").parquet(path)
-    return sorted(shards - affected)
+    spark = docs.sparkSession
+    rows = docs.select("*", text_size(F.col("text")).alias("size"), F.col("_metadata.file_path").alias("file_path"))
+    assigned = plan(rows.join(F.broadcast(old_shards(docs)), "file_path").drop("file_path"), n_shards)
+    path = scratch_path(spark, "shards")
+    left = rewrite_shards(assigned, path)
+    names = [*docs.columns, "shard", "slot"]
+    written = spark.read.schema(assigned.select(names).schema).parquet(path).select(names)
+    return written.unionByName(assigned.filter(F.col("shard").isin(left)).select(names)) if left else written
 
 
 def text_size(text: Column) -> Column:

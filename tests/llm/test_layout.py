@@ -1,6 +1,9 @@
 """Vector search and resharding on made-up rows."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hourcast.llm import nearest, resharding
@@ -52,5 +55,20 @@ def test_shards_are_even_and_mostly_stay(spark, tmp_path):
     moved = found.filter("shard != old_shard").agg(F.sum("size")).first()[0]
     assert moved <= total / 4 - 13_000 + 200
     assert resharding.plan(docs.limit(0), 4).count() == 0
-    kept = resharding.rewrite_shards(docs.select("doc_id"), found, str(tmp_path / "out"))
-    assert kept == [] and spark.read.parquet(str(tmp_path / "out")).count() == 7000
+    kept = resharding.rewrite_shards(found, str(tmp_path / "out"))
+    assert kept == [] and spark.read.parquet(str(tmp_path / "out")).count() == 7001
+
+
+@pytest.mark.parametrize("files,shards", [(3, 4), (6, 2), (2, 2)])
+def test_resharding_moves_whole_rows(spark, tmp_path, files, shards):
+    rows = [(i, f"text {i}", "en") for i in range(400)] + [(7, "again", None), (7, "again", None), (None, "no id", "de"), (None, None, None)]
+    for k in range(files):
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    found = resharding.reshard(spark.read.parquet(str(tmp_path / "in")), shards)
+    got = found.collect()
+    assert Counter((r.doc_id, r.text, r.lang) for r in got) == Counter(rows * files)
+    for shard in range(shards):
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots == list(range(len(slots))) and slots
+    written = [path for path in found.inputFiles() if "/shard=" in path]
+    assert bool(written) == (files % shards != 0)
