@@ -57,13 +57,18 @@ RULES = [
 ]
 
 _BY_TEXT = {text: name for name, text in SENTENCES.items()}
+#: Beginnings of known sentences, which a semicolon or an abbreviation may cut into several parts.
+_OPENINGS = {text[: space.start()] for text in _BY_TEXT for space in re.finditer(" ", text)}
 _NAMED = re.compile(
     r"(?:.* )?(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?("
     + "|".join(sorted(NAMES, key=len, reverse=True)) + r")(?: license)?(?: only)?"
 )
 _SPDX = re.compile(r"(?i)SPDX-License-Identifier:\s*([\w.+-]+)")
 _ENDORSE = re.compile(r"neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission")
-_BREAK = re.compile(r"(?<=[.!?;])\s+|(?<=:)\s*\n|\n\s*\n")
+#: Parts end at punctuation and at lines that hold no more than comment marks.
+_BREAK = re.compile(r"(?<=[.!?;])\s+|(?<=:)\s*\n|\n[^\w\n]*\n")
+#: Parts that the sentence about endorsement is sought in, as names like "Example Inc." cut it.
+_ENDORSE_PARTS = 8
 _BETWEEN = re.compile(r"[^a-z0-9]+")
 _NUMBERED = re.compile(r"^(?:\d|[a-z]) (?=redistributions|neither)")
 #: Every known sentence holds one of these, so other texts need not be cut into sentences.
@@ -76,13 +81,12 @@ def normalised(sentence: str) -> str:
     return _NUMBERED.sub("", text)
 
 
-def sentence_id(sentence: str) -> str | None:
-    """Identifier of a known license sentence."""
+def sentence_id(sentence: str, text: str) -> str | None:
+    """Identifier of a known license sentence, given as it stands and normalised."""
     if found := _SPDX.search(sentence):
         known = {name.lower(): name for name in NAMES.values()}
         if name := known.get(found[1].rstrip(".").lower().removesuffix("-only")):
             return f"named {name}"
-    text = normalised(sentence)
     if text in _BY_TEXT:
         return _BY_TEXT[text]
     if found := _NAMED.fullmatch(text):
@@ -90,6 +94,28 @@ def sentence_id(sentence: str) -> str | None:
     return "bsd_endorse" if _ENDORSE.fullmatch(text) else None
 
 
+def sentence_ids(parts: list[str]) -> list[str]:
+    """Identifiers of the known license sentences that one or several adjoining parts of a text make up."""
+    pairs = [(part, text) for part in parts if (text := normalised(part))]
+    found, i = [], 0
+    while i < len(pairs):
+        whole, end = pairs[i][1], i + 1
+        while whole in _OPENINGS and end < len(pairs):
+            whole, end = f"{whole} {pairs[end][1]}", end + 1
+        if whole not in _BY_TEXT:
+            whole, end = pairs[i][1], i + 1
+        name = _BY_TEXT.get(whole) or sentence_id(*pairs[i])
+        if not name and whole.startswith("neither the name of "):
+            for last in range(i + 2, min(i + _ENDORSE_PARTS, len(pairs)) + 1):
+                if _ENDORSE.fullmatch(" ".join(text for _, text in pairs[i:last])):
+                    name, end = "bsd_endorse", last
+                    break
+        if name:
+            found.append(name)
+        i = end
+    return found
+
+
 def match_rules(ids: list[str]) -> list[str]:
     """Licenses of the rules that the identifiers fulfil, in the order of their first sentence."""
     free, found = list(enumerate(ids)), []
@@ -117,9 +143,9 @@ def licenses_of(text: str | None) -> list[str]:
     """
     if not text or not _TRIGGER.search(text):
         return []
-    lines = [part for line in text.split("\n") if _TRIGGER.search(line) for part in _BREAK.split(line)]
+    lines = [part for line in text.split("\n") for part in _BREAK.split(line)]
     wrapped = [re.sub(r"\s*\n[\s*#/]*", " ", part) for part in _BREAK.split(text)]
-    found = [match_rules([i for s in reading if (i := sentence_id(s))]) for reading in (wrapped, lines)]
+    found = [match_rules(sentence_ids(reading)) for reading in (wrapped, lines)]
     return list(dict.fromkeys(found[0] + found[1]))
 
 

@@ -84,3 +84,71 @@ def test_licenses(frame):
              "This work is licensed under the GNU General Public License, version 3.\nReleased under the MIT License."]
     found = [r.licenses for r in licenses.scan_licenses(frame(texts)).orderBy("doc_id").collect()]
     assert found == [["CC-BY-NC-4.0"], ["MIT"], [], ["Apache-2.0"], [], [], ["GPL-3.0", "MIT"]]
+
+
+_BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+_GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+"""
+HEADERS = {
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "GPL-3.0-or-later": _GPL.format(":", ",", 3),
+    "GPL-2.0-or-later": _GPL.format(";", ";", 2),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+@pytest.mark.parametrize("name", HEADERS)
+def test_license_headers_as_published(name, mark):
+    text = "Copyright (C) 2020 A. Writer\n\n" + HEADERS[name] + "\nint main;"
+    assert licenses.licenses_of("\n".join((mark + line).rstrip() for line in text.split("\n"))) == [name]
+
+
+def test_company_names_do_not_end_the_endorsement_sentence():
+    text = HEADERS["BSD-3-Clause"].replace("the copyright holder", "Example Inc.")
+    assert licenses.licenses_of(text) == ["BSD-3-Clause"]
+
+
+def test_every_rule_has_a_header():
+    assert {name for name, wanted in licenses.RULES if not wanted[0].startswith("named ")} == set(HEADERS)
