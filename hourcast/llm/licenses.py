@@ -71,8 +71,11 @@ _BREAK = re.compile(r"(?<=[.!?;])\s+|(?<=:)\s*\n|\n[^\w\n]*\n")
 _ENDORSE_PARTS = 8
 _BETWEEN = re.compile(r"[^a-z0-9]+")
 _NUMBERED = re.compile(r"^(?:\d|[a-z]) (?=redistributions|neither)")
+_CLUES = ("license", "permission", "redistribut")
+#: The longest word of every known sentence and name that holds no clue.
+_RARE = sorted({max(text.split(), key=len) for text in (*_BY_TEXT, *NAMES) if not any(clue in text for clue in _CLUES)})
 #: Every known sentence holds one of these, so other texts need not be cut into sentences.
-_TRIGGER = re.compile(r"(?i)licen[sc]e|permission|redistribut|public\s+domain")
+_TRIGGER = re.compile(r"(?ai)licen[sc]e|permission|redistribut|(?<![a-z0-9])(?:" + "|".join(_RARE) + ")(?![a-z0-9])")
 
 
 def normalised(sentence: str) -> str:

@@ -152,3 +152,14 @@ def test_company_names_do_not_end_the_endorsement_sentence():
 
 def test_every_rule_has_a_header():
     assert {name for name, wanted in licenses.RULES if not wanted[0].startswith("named ")} == set(HEADERS)
+
+
+@pytest.mark.parametrize("name", licenses.NAMES)
+def test_every_license_name_is_found_alone(name):
+    assert licenses.licenses_of(f"Some text.\nReleased under {name.upper()}.\nMore") == [licenses.NAMES[name]]
+
+
+def test_creative_commons_names_as_written():
+    assert licenses.licenses_of("Released under CC BY 4.0.") == ["CC-BY-4.0"]
+    assert licenses.licenses_of("Available under CC0 1.0") == ["CC0-1.0"]
+    assert licenses.licenses_of("This is free and unencumbered software released into the public\n * domain.") == ["Unlicense"]
