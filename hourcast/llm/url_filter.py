@@ -16,17 +16,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Terms that reject a URL alone.
+#: Terms that reject a URL alone, each followed by its inflected forms.
 STRICT_TERMS = (
-    "camgirl", "camgirls", "escort", "escorts", "hentai", "hardcore", "milf", "nudes", "porn", "porno",
-    "pornstar", "sexcam", "sexchat", "striptease", "warez", "xxx", "keygen", "malware", "phishing", "viagra",
+    "camgirl camgirls", "escort escorts", "hentai hentais", "hardcore", "milf milfs", "nudes", "porn porns", "porno pornos",
+    "pornstar pornstars", "sexcam sexcams", "sexchat sexchats", "striptease stripteases", "warez", "xxx", "keygen keygens",
+    "malware malwares", "phishing phishings", "viagra viagras",
 )
-#: Terms that reject a URL only together with other soft terms.
+#: Terms that reject a URL only together with other soft terms, each followed by its inflected forms.
 SOFT_TERMS = (
-    "ad", "ads", "adult", "affiliate", "banner", "bet", "betting", "bonus", "casino", "cheap", "click", "clicks",
-    "coupon", "crack", "dating", "deals", "download", "erotic", "farm", "free", "gambling", "jackpot", "loan",
-    "loans", "lottery", "nude", "payday", "pills", "poker", "popup", "promo", "redirect", "sex", "sexy", "slots",
-    "spam", "torrent", "track", "tracker", "tracking", "traffic", "win",
+    "ad ads", "adult adults", "affiliate affiliates affiliated affiliating", "banner banners", "bet bets betting", "bonus bonuses",
+    "casino casinos", "cheap cheaper cheapest", "click clicks clicked clicking", "coupon coupons", "crack cracks cracked cracking",
+    "dating", "deals deal", "download downloads downloaded downloading", "erotic", "farm farms farmed farming", "free freer freest",
+    "gambling gamble gambles gambled", "jackpot jackpots", "loan loans loaned loaning", "lottery lotteries", "nude", "payday paydays",
+    "pills pill", "poker pokers", "popup popups", "promo promos", "redirect redirects redirected redirecting", "sex sexes",
+    "sexy sexier sexiest", "slots slot", "spam spams spammed spamming", "torrent torrents torrented torrenting",
+    "track tracks tracked tracking", "tracker trackers", "traffic", "win wins won winning",
 )
 #: Different soft terms that reject a URL.
 SOFT_LIMIT = 2
@@ -43,23 +47,26 @@ PATH_RULES = {
 @lru_cache(maxsize=8)
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     machine = ahocorasick.Automaton()
-    for term in soft:
-        machine.add_word(term, (term, False))
-    for term in strict:
-        machine.add_word(term, (term, True))
+    for terms, is_strict in ((soft, False), (strict, True)):
+        for forms in map(str.split, terms):
+            for form in forms:
+                machine.add_word(form, (form, forms[0], is_strict))
     machine.make_automaton()
     return machine
 
 
 def term_hits(text: str, strict: Iterable[str] = STRICT_TERMS, soft: Iterable[str] = SOFT_TERMS) -> tuple[set[str], set[str]]:
-    """The different strict and soft terms that stand in `text` without an adjoining letter."""
+    """The different strict and soft terms that stand in `text` without an adjoining letter.
+
+    A term is given with its inflected forms after it; all forms count as that one term.
+    """
     text = text.lower()
     found: tuple[set[str], set[str]] = (set(), set())
     machine = _automaton(tuple(strict), tuple(soft))
     if not len(machine):
         return found
-    for end, (term, is_strict) in machine.iter(text):
-        start = end - len(term) + 1
+    for end, (form, term, is_strict) in machine.iter(text):
+        start = end - len(form) + 1
         if not (start and text[start - 1].isalpha()) and not text[end + 1 : end + 2].isalpha():
             found[0 if is_strict else 1].add(term)
     return found

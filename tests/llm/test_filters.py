@@ -54,6 +54,10 @@ def test_toxicity_on_held_out_rows(spark, frame):
     ("cheap-pills.example", set(), {"cheap", "pills"}),
     ("essex.example/porn", {"porn"}, set()),
     ("unsexy.example/adsense", set(), set()),
+    ("free-bets.example/casinos", set(), {"free", "bet", "casino"}),
+    ("bet-bets.example/betting", set(), {"bet"}),
+    ("torrents.example/coupons?lotteries", set(), {"torrent", "coupon", "lottery"}),
+    ("pornstars.example", {"pornstar"}, set()),
     ("", set(), set()),
 ])
 def test_terms_need_boundaries(text, strict, soft):
