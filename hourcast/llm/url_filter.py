@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import lru_cache
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -94,23 +95,23 @@ def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], str]
 
 
 def vocabulary_hits(texts: pd.Series) -> pd.DataFrame:
-    """Strict and soft terms of each text, sorted."""
-    found = [term_hits(t) if t else (set(), set()) for t in texts]
+    """Strict and soft terms of each URL, sorted; escapes like ``%2F`` are read as the characters they stand for."""
+    found = [term_hits(unquote(t)) if t else (set(), set()) for t in texts]
     return pd.DataFrame({"strict": [sorted(a) for a, _ in found], "soft": [sorted(b) for _, b in found]})
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Host, path, rule and verdict of every URL: one row per row of `pages`.
 
-    Rules decide where one fits, else the vocabulary does over host and path.
-    A missing URL or one without ``://`` has an empty host and path and is
-    allowed.  Other columns are ignored; repeated rows are judged each.
+    Rules decide where one fits, else the vocabulary does over the whole URL.
+    A missing URL or one without ``://`` has an empty host and path; a missing
+    one is allowed.  Other columns are ignored; repeated rows are judged each.
     """
     url = F.col(url_col).cast("string")
-    rows = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
+    rows = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), F.coalesce(url, F.lit("")).alias("url"))
     rows = rows.withColumn("by_rule", matching_rule(F.col("host"), F.col("path")))
     hits = F.pandas_udf(vocabulary_hits, "strict array<string>, soft array<string>")
-    rows = rows.withColumn("terms", hits(F.concat("host", "path")))
+    rows = rows.withColumn("terms", hits("url"))
     rejected = (F.size("terms.strict") > 0) | (F.size("terms.soft") >= SOFT_LIMIT)
     verdict = F.coalesce(F.col("by_rule.verdict"), F.when(rejected, "block").otherwise("allow"))
     return rows.select(

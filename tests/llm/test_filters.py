@@ -72,9 +72,12 @@ def test_url_verdicts(spark):
         "x://example.com/de/free": ("example.com", "/de/free", "example.com/de/", "block"),
         "x://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "http://a.org/casino-bonus?x": ("a.org", "/casino-bonus", None, "block"),
-        "http://a.org/?casino-bonus": ("a.org", "/", None, "allow"),
+        "http://a.org/?casino-bonus": ("a.org", "/", None, "block"),
+        "http://a.org/#casino-bonus": ("a.org", "/", None, "block"),
+        "http://a.org/?to=x%2Fcasino%2Fbonus": ("a.org", "/", None, "block"),
         "http://a.org\n/b://c": ("a.org\n", "/b://c", None, "allow"),
-        "no scheme porn": ("", "", None, "allow"),
+        "no scheme porn": ("", "", None, "block"),
+        "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
