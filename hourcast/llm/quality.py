@@ -3,7 +3,8 @@
 Every document gets counts over its whole text.  Four shares derived from
 them form a vector.  For each language and source a minimum-covariance-
 determinant (MCD) estimate describes the tight majority of the vectors, and a
-document far from it by Mahalanobis distance is rejected.
+document far from it by Mahalanobis distance is rejected.  The fewer documents
+a group has, the more its estimate leans on that of its language.
 
 The estimate uses every document without gathering them: vectors are counted
 per grid cell before they leave the workers, so a group of any size reaches
@@ -35,8 +36,8 @@ MAJORITY = 0.75
 CUTOFF = 6.0
 #: Smallest standard deviation of a feature, so that a constant one rejects no near miss.
 LEAST_SPREAD = 0.04
-#: Groups with fewer documents are judged by the estimate of their language, and small languages by that of all.
-LEAST_DOCUMENTS = 200
+#: Documents that the estimate of the wider group counts as: that of the language for a source, that of all for a language.
+PRIOR_DOCUMENTS = 200
 
 FEATURES = ["f_length", "f_symbols", "f_marks", "f_stuck"]
 _SYMBOLS = b"#*$%&|<>"
@@ -164,18 +165,42 @@ def fit_mcd(points: np.ndarray, weights: np.ndarray, majority: float = MAJORITY)
     return best[1], best[2]
 
 
-_MODEL = "level string, lang string, source string, centre array<double>, precision array<double>"
+_ESTIMATE = "level string, lang string, source string, documents double, centre array<double>, cov array<double>"
+_MODEL = "lang string, source string, centre array<double>, precision array<double>"
 
 
 def _estimate(cells: pd.DataFrame) -> pd.DataFrame:
     weights = cells["n"].to_numpy(float)
     centre, cov = fit_mcd(cells[FEATURES].to_numpy(float), weights)
     first = cells.iloc[0]
-    return pd.DataFrame([[first.level, first.lang, first.source, centre.tolist(), np.linalg.inv(cov).ravel().tolist()]], columns=["level", "lang", "source", "centre", "precision"])
+    row = [first.level, first.lang, first.source, weights.sum(), centre.tolist(), cov.ravel().tolist()]
+    return pd.DataFrame([row], columns=["level", "lang", "source", "documents", "centre", "cov"])
+
+
+def blend(wide: tuple[np.ndarray, np.ndarray], own: tuple[np.ndarray, np.ndarray], documents: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of a mixture of a wider group's estimate and a group's own, which weighs more the more documents it has.
+
+    The covariance includes the distance between both centres, so a small
+    group that differs as a whole isn't far from its blended estimate.
+    """
+    w = documents / (documents + PRIOR_DOCUMENTS)
+    apart = own[0] - wide[0]
+    return wide[0] + w * apart, (1 - w) * wide[1] + w * own[1] + w * (1 - w) * np.outer(apart, apart)
+
+
+def _blended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    k = len(FEATURES)
+    for batch in batches:
+        rows = []
+        for r in batch.to_dict("records"):
+            overall, lang, source = ((np.array(r[f"{level}_centre"]), np.array(r[f"{level}_cov"]).reshape(k, k)) for level in ("all", "lang", "source"))
+            centre, cov = blend(blend(overall, lang, r["lang_documents"]), source, r["source_documents"])
+            rows.append([r["lang"], r["source"], centre.tolist(), np.linalg.inv(cov).ravel().tolist()])
+        yield pd.DataFrame(rows, columns=["lang", "source", "centre", "precision"])
 
 
 def outlier_models(stats: DataFrame) -> DataFrame:
-    """One MCD estimate per language and source, per language, and over all documents."""
+    """Centre and precision per language and source: its MCD estimate blended with those of its language and of all documents."""
     cell = [F.floor(F.col(f) * (LEVELS - 1) + 0.5).cast("int").alias(f"c{i}") for i, f in enumerate(FEATURES)]
     keys = [F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source")]
     at = [f"c{i}" for i in range(len(FEATURES))]
@@ -188,8 +213,13 @@ def outlier_models(stats: DataFrame) -> DataFrame:
     ))
     cells = cells.withColumn("at", levels).select(F.col("at.level").alias("level"), F.col("at.l").alias("lang"), F.col("at.s").alias("source"), *at, "n", *FEATURES)
     cells = cells.groupBy("level", "lang", "source", *at).agg(F.sum("n").alias("n"), *means)
-    large = cells.groupBy("level", "lang", "source").agg(F.sum("n").alias("documents")).filter((F.col("documents") >= LEAST_DOCUMENTS) | (F.col("level") == "all"))
-    return cells.join(large.drop("documents"), ["level", "lang", "source"]).groupBy("level", "lang", "source").applyInPandas(_estimate, _MODEL)
+    found = stored(cells.groupBy("level", "lang", "source").applyInPandas(_estimate, _ESTIMATE), "group-estimates")
+
+    def of(level: str, *kept: str) -> DataFrame:
+        return found.filter(F.col("level") == level).select(*kept, *(F.col(c).alias(f"{level}_{c}") for c in ("documents", "centre", "cov")))
+
+    joined = of("source", "lang", "source").join(F.broadcast(of("lang", "lang")), "lang").crossJoin(F.broadcast(of("all")))
+    return joined.mapInPandas(_blended, _MODEL)
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -204,12 +234,9 @@ def judge(docs: DataFrame) -> DataFrame:
     stats = stored(_with_features(text_statistics(docs)), "text-statistics")
     models = stored(outlier_models(stats), "outlier-models")
     rows = stats.withColumns({"l": F.coalesce("lang", F.lit("")), "s": F.coalesce("source", F.lit(""))})
-    model = F.struct("centre", "precision")
-    per_source = models.filter("level = 'source'").select(F.col("lang").alias("l"), F.col("source").alias("s"), model.alias("m_source"))
-    per_lang = models.filter("level = 'lang'").select(F.col("lang").alias("l"), model.alias("m_lang"))
-    overall = models.filter("level = 'all'").select(F.lit(1).alias("one"), model.alias("m_all"))
-    rows = rows.withColumn("one", F.lit(1)).join(per_source, ["l", "s"], "left").join(F.broadcast(per_lang), "l", "left").join(F.broadcast(overall), "one", "left")
-    m = F.coalesce("m_source", "m_lang", "m_all")
+    models = models.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.struct("centre", "precision").alias("model"))
+    rows = rows.join(models, ["l", "s"], "left")
+    m = F.col("model")
     apart = [F.col(f) - m["centre"][i] for i, f in enumerate(FEATURES)]
     k = len(FEATURES)
     squared = sum((apart[i] * apart[j] * m["precision"][i * k + j] for i in range(k) for j in range(k)), F.lit(0.0))

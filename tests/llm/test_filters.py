@@ -29,6 +29,15 @@ def test_quality_without_rows_and_with_unknown_groups(spark, frame):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [20, 190, 210])
+def test_small_sources_are_judged_by_their_own_kind(spark, size):
+    plain = [(i, _sentence(i), "en", "web") for i in range(1, 1000)]
+    marked = [(2000 + i, " ".join(w + "$$%" for w in _sentence(2000 + i).split()), "en", "forum") for i in range(size)]
+    stray = [(9000, marked[0][1], "en", "web")]
+    rows = quality.judge(spark.createDataFrame(plain + marked + stray, "doc_id long, text string, lang string, source string")).collect()
+    assert [r.doc_id for r in rows if not r.kept] == [9000]
+
+
 def test_mcd_ignores_a_far_minority():
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.normal(0.3, 0.02, (800, 4)), rng.normal(0.9, 0.01, (200, 4))])
