@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import bpe, licenses, near_dedup, nearest, packing, quality, resharding, substring_dedup, toxicity, url_filter
+from hourcast.llm import bpe, filter_audit, licenses, near_dedup, nearest, packing, pieces, quality, resharding, substring_dedup, toxicity, url_filter
 from hourcast.llm.tables import row_key, stored
 from hourcast.session import read_table
 
@@ -61,6 +61,27 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count of pieces of each document, with digests of their ids and of the text they decode to."""
+    path = pieces.default_model()
+    rows = pieces.encode(read_table(spark, sf_dir, "documents"), path)
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.sha256_of_ids(F.col("ids")).alias("ids_sha256"),
+        F.sha2(pieces.decoded(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove in every order: short, repetitive and loud texts, those with markup signs, and copies."""
+    conditions = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"),
+        "D": F.col("has_symbol"),
+    }
+    return filter_audit.audit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), conditions, repeats="E")
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors of largest inner product with every vector whose id is divisible by 20."""
     return nearest.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
