@@ -17,7 +17,6 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +28,8 @@ from sentencepiece import SentencePieceProcessor
 
 from hourcast.llm.tables import documents, per_task
 
-#: Ids of chunks to remember between batches; it only saves time.
-CACHE_IDS = 8_000_000
+#: Distinct chunks to remember between batches; it only saves time.
+CACHE_CHUNKS = 500_000
 #: How the vocabulary writes a space.
 SPACE = "▁"
 
@@ -109,13 +108,13 @@ class PieceEncoder:
 
     def _reset(self) -> None:
         self._codes = _Numbers()
-        self._parts: dict[str, list[int]] = {}
+        self._parts: dict[str, np.ndarray] = {}
         self._ids = np.empty(0, np.int32)
         self._starts = np.zeros(1, np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, with those that begin and end a text."""
-        if len(self._ids) > CACHE_IDS:
+        if len(self._codes) + len(self._parts) > CACHE_CHUNKS:
             self._reset()
         coded = []
         for text in texts:
@@ -146,18 +145,16 @@ class PieceEncoder:
         self._starts = np.concatenate([self._starts, ends])
 
     def _chunk(self, text: str) -> list[int]:
-        """Ids of a chunk; what stands between line breaks is remembered too, if no piece holds one."""
+        """Ids of a chunk; what stands between line breaks is encoded apart and remembered, if no piece holds one."""
         if self.vocabulary.line_break is None or "\n" not in text:
-            return self._part(text)
-        ids: list[int] = []
-        for part in text.split("\n"):
-            ids += self._part(part)
-            ids.append(self.vocabulary.line_break)
-        return ids[:-1]
-
-    def _part(self, text: str) -> list[int]:
-        if (ids := self._parts.get(text)) is None:
-            ids = self._parts[text] = self.vocabulary.merge(text)
+            return self.vocabulary.merge(text)
+        first, *others = text.split("\n")
+        code = self._codes.get(first[1:], len(self._starts))
+        ids = self._gather(np.array([code])).tolist() if code < len(self._starts) - 1 else self.vocabulary.merge(first)
+        for part in others:
+            if (found := self._parts.get(part)) is None:
+                found = self._parts[part] = np.array(self.vocabulary.merge(part), np.int32)
+            ids += [self.vocabulary.line_break, *found.tolist()]
         return ids
 
     def _gather(self, codes: np.ndarray) -> np.ndarray:
@@ -221,10 +218,9 @@ def decoded(ids: Column, model_path: str) -> Column:
     """The text that an array of ids stands for; a missing array gives a missing text."""
 
     @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(rows: pd.Series) -> pd.Series:
         pieces = vocabulary(model_path)
-        for rows in batches:
-            yield pd.Series([None if r is None else pieces.decode(np.asarray(r, np.int64)) for r in rows], dtype=object)
+        return pd.Series([None if r is None else pieces.decode(np.asarray(r, np.int64)) for r in rows], dtype=object)
 
     return run(ids)
 
