@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import payloads as P
 from hourcast.operators import requests as Q
 from hourcast.operators import runs as R
-from hourcast.operators.numbering import number_rows
-from hourcast.operators.ordering import decoded_with_tie_body
+from hourcast.operators.ordering import decoded_with_tie_body, numbered_hours
 from hourcast.operators.selection import latest_per_location
 from hourcast.operators.small import spread_thin_scan
 from hourcast.session import read_table, scratch_path
@@ -145,34 +144,15 @@ def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.retry_requests(_locations(spark, tables_dir), _payloads(spark, tables_dir), run)
 
 
-def hourly_rows_in_order(payloads: DataFrame, leading: list[str]) -> tuple[DataFrame, list]:
-    """Valid payload rows ready for numbering, and their sort key.
-
-    The key is `leading` columns, then loc_ord, fetched_at and the body (only
-    where rows tie on the rest); the body itself is dropped before the sort.
-    """
-    keys = list(dict.fromkeys(leading + ["loc_ord", "fetched_at"]))
-    decoded = decoded_with_tie_body(payloads, keys, ["run_id"])
-    compact = decoded.filter(F.col("valid")).select(*dict.fromkeys(keys + ["run_id"]), "tie_body", "_p")
-    order = [F.col(k).asc() for k in keys] + [F.col("tie_body").asc_nulls_first()]
-    return compact, order
-
-
 def with_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rows of all valid payloads numbered 0..N-1 without gaps.
 
     Order: run_id, loc_ord, fetched_at, body, then day and hour position; each
-    payload row takes one block.  Payload rows are sorted first and exploded
-    after the sort, so a payload's hours stay together.
+    payload row takes one block.
     """
-    compact, order = hourly_rows_in_order(_payloads(spark, tables_dir), ["run_id"])
-    keep = ["run_id", "loc_ord"]
-
-    def to_hours(sorted_rows: DataFrame) -> DataFrame:
-        return P.typed_hourly(P.explode_parsed(sorted_rows, keep), keep)
-
-    numbered = number_rows(compact, order, "row_index", start=0, expand=to_hours)
-    return numbered.select(
+    keys = ["run_id", "loc_ord", "fetched_at"]
+    valid = decoded_with_tie_body(_payloads(spark, tables_dir), keys, []).filter(F.col("valid"))
+    return numbered_hours(valid, keys, ["run_id", "loc_ord"], "row_index").select(
         "row_index", "run_id", "loc_ord", "city", "dt", "hour", "temperature_c", "pressure", "is_rainy"
     )
 

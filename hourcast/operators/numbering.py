@@ -13,8 +13,6 @@ are broadcast back: their size is bounded by the number of partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,38 +42,41 @@ def range_sorted(df: DataFrame, order_by: list[Column | str], num_partitions: in
     return spread.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys).drop(_SPREAD)
 
 
-def number_rows(
-    df: DataFrame,
-    order_by: list[Column | str],
-    out_col: str,
-    start: int = 0,
-    expand: Callable[[DataFrame], DataFrame] | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
+def _placed(df: DataFrame, order_by: list[Column | str], num_partitions: int | None) -> DataFrame:
+    """`df` in order, checkpointed, with every row's partition and place in it."""
+    checkpoint_root(df.sparkSession)
+    ordered = range_sorted(df, order_by, num_partitions or _partitions(df))
+    tagged = ordered.withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
+    place = F.col(_TAG).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return tagged.withColumn(_PART, F.shiftright(F.col(_TAG), _LOCAL_BITS)).withColumn(_LOCAL, place).drop(_TAG)
+
+
+def _offsets(placed: DataFrame, size: Column) -> DataFrame:
+    """The total size of all partitions before each: one row per partition."""
+    sizes = placed.groupBy(_PART).agg(F.sum(size).alias("_num_n"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(sizes.select(_PART, F.coalesce(F.sum("_num_n").over(before), F.lit(0)).alias("_num_offset")))
+
+
+def number_rows(df: DataFrame, order_by: list[Column | str], out_col: str, start: int = 0, num_partitions: int | None = None) -> DataFrame:
     """Add `out_col` = start, start+1, ... in the total order `order_by`.
 
-    `expand`, applied after sorting, may turn each row into several rows in an
-    order-preserving way (for instance exploding a payload into its hours):
-    the rows made from one input row then take one consecutive block.
     The order must be total for the result to be deterministic, except among
     rows that are exact copies of each other, which may be numbered in any
     order among themselves.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    ordered = range_sorted(df, order_by, num_partitions or _partitions(df))
-    if expand is not None:
-        ordered = expand(ordered)
-    tagged = ordered.withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
-    tagged = tagged.withColumn(_PART, F.shiftright(F.col(_TAG), _LOCAL_BITS)).withColumn(
-        _LOCAL, F.col(_TAG).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_num_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, F.coalesce(F.sum("_num_n").over(before), F.lit(0)).alias("_num_offset")
-    )
-    numbered = tagged.join(F.broadcast(offsets), _PART).withColumn(
-        out_col, (F.lit(start) + F.col("_num_offset") + F.col(_LOCAL)).cast("bigint")
-    )
-    return numbered.drop(_TAG, _PART, _LOCAL, "_num_offset")
+    placed = _placed(df, order_by, num_partitions)
+    number = (F.lit(start) + F.col("_num_offset") + F.col(_LOCAL)).cast("bigint")
+    return placed.join(_offsets(placed, F.lit(1)), _PART).withColumn(out_col, number).drop(_PART, _LOCAL, "_num_offset")
+
+
+def number_blocks(df: DataFrame, order_by: list[Column | str], size_col: str, out_col: str, start: int = 0, num_partitions: int | None = None) -> DataFrame:
+    """Add to each row the first number of its block, where a row takes `size_col` numbers in the order `order_by`.
+
+    Numbers thus follow from counts alone: what a row stands for needn't be
+    expanded to be numbered.
+    """
+    placed = _placed(df, order_by, num_partitions)
+    before = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
+    number = (F.lit(start) + F.col("_num_offset") + F.coalesce(F.sum(size_col).over(before), F.lit(0))).cast("bigint")
+    return placed.join(_offsets(placed, F.col(size_col)), _PART).withColumn(out_col, number).drop(_PART, _LOCAL, "_num_offset")

@@ -20,6 +20,7 @@ from hourcast.schemas import (
     LENIENT_BODY,
     LENIENT_DAY,
     LENIENT_HOUR,
+    MARK,
     WRAPPED_BODY,
     WRAPPED_OBJECT,
 )
@@ -38,12 +39,30 @@ PARSED = "_p"
 
 
 def _wrapped(body: Column) -> Column:
-    """The body as the only element of an array.
+    """The body as the middle element of an array, between two marks that hold its hash.
 
-    The parser ignores text after the first value, so a body followed by
-    anything but white space is only told as malformed inside an array.
+    The parser ignores text after the first value and lets a repeated key
+    replace the earlier one.  A body that ends the array or the object itself
+    therefore loses a mark, and `_between_marks` doesn't find it.
     """
-    return F.concat(F.lit('{"b":['), body, F.lit("]}"))
+    mark = F.format_string(f'{{"{MARK}":%d}}', F.xxhash64(body))
+    return F.concat(F.lit('{"b":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
+
+
+def _between_marks(elements: Column, body: Column) -> Column:
+    """The only element between two intact marks, else NULL."""
+    marked = lambda i: F.get(elements, F.lit(i))[MARK].cast("string") == F.xxhash64(body).cast("string")
+    return F.when((F.size(elements) == 3) & marked(0) & marked(2), F.get(elements, F.lit(1)))
+
+
+def _numbers_in_quotes(body: Column) -> Column:
+    """The body with quoted measures made plain text where one of them reads as NaN or infinite.
+
+    The parser takes such texts for numbers, but no other quoted number.
+    """
+    named = body.contains('NaN"') | body.contains('INF"') | body.contains('Infinity"')
+    plain = F.regexp_replace(body, r'("(?:temp|pressure_mm|prec_strength)"\s*:\s*")[^"\\]*+"', '$1-"')
+    return F.when(named, plain).otherwise(body)
 
 
 def _has_infinity(body: Column) -> Column:
@@ -95,7 +114,8 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     text.  `NaN` is accepted as a number.
     With `only_ok_status`, bodies of non-200 responses are not decoded.
     """
-    body = F.col("body")
+    df = df.withColumn("_body", _numbers_in_quotes(F.col("body")))
+    body = F.col("_body")
     main = F.from_json(_wrapped(body), WRAPPED_BODY, _JSON_OPTIONS)
     if only_ok_status:
         main = F.when(F.col("status") == 200, main)
@@ -104,7 +124,7 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     # so each body is decoded exactly once.
     df = df.select("*", F.explode(F.array(main)).alias("_wrapped"))
     w = F.col("_wrapped")
-    one = F.when(F.size(w["b"]) == 1, F.element_at(w["b"], 1))
+    one = _between_marks(w["b"], body)
     shaped = F.struct(one["geo_object"].alias("geo_object"), one["forecasts"].alias("forecasts"), w[CORRUPT].alias(CORRUPT))
     df = df.select("*", F.when(one.isNotNull() | w[CORRUPT].isNotNull(), shaped.cast(FORECAST_BODY)).alias("_main")).drop("_wrapped")
     m = F.col("_main")
@@ -115,9 +135,9 @@ def with_parsed_body(df: DataFrame, only_ok_status: bool = False) -> DataFrame:
     df = df.select("*", clean.alias("_clean"), F.explode(F.array(parsed)).alias(PARSED)).drop("_main", "_top")
     p = F.col(PARSED)
     second = F.from_json(_wrapped(body), WRAPPED_OBJECT, _JSON_OPTIONS)
-    one_object = second[CORRUPT].isNull() & (F.size(second["b"]) == 1) & F.element_at(second["b"], 1).isNotNull()
+    one_object = second[CORRUPT].isNull() & _between_marks(second["b"], body).isNotNull()
     json_ok = p.isNotNull() & (F.col("_clean") | one_object) & ~_has_infinity(body)
-    return df.withColumn("_json_ok", F.coalesce(json_ok, F.lit(False))).drop("_clean")
+    return df.withColumn("_json_ok", F.coalesce(json_ok, F.lit(False))).drop("_clean", "_body")
 
 
 def _forecasts() -> Column:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.ordering import decoded_with_tie_body, latest_fetch_key, newest_first_key
-from hourcast.operators.payloads import PARSED, explode_parsed, typed_hourly
+from hourcast.operators.payloads import PARSED, explode_parsed, typed_hourly, with_verdict
+from hourcast.operators.small import checked_broadcast
+from hourcast.session import checkpointed
 
 
 def pick_winners(valid: DataFrame, group_by: list[str], key) -> DataFrame:
@@ -42,8 +44,14 @@ def latest_per_location(payloads: DataFrame) -> DataFrame:
 
     Newest = greatest run_id, then latest fetched_at, then smallest body text;
     exact copies count once.  A winning payload with no hours gives no rows.
+
+    The newest valid payload is found on its keys alone; only bodies with those
+    keys are then kept decoded.
     """
-    decoded = decoded_with_tie_body(payloads, ["loc_ord", "run_id", "fetched_at"], [])
+    keys = ["loc_ord", "run_id", "fetched_at"]
+    valid = with_verdict(payloads).filter("valid")
+    newest = checkpointed(valid.groupBy("loc_ord").agg(F.max(F.struct("run_id", "fetched_at")).alias("k")).select("loc_ord", "k.*"))
+    decoded = decoded_with_tie_body(payloads.join(checked_broadcast(newest), keys, "left_semi"), keys, [])
     winners = pick_winners(decoded.filter(F.col("valid")), ["loc_ord"], newest_first_key())
     return hourly_of_winners(winners, ["loc_ord", "run_id"])
 

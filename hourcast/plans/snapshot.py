@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators import payloads as P
-from hourcast.operators.numbering import number_rows
-from hourcast.operators.ordering import decoded_with_tie_body
+from hourcast.operators.ordering import decoded_with_tie_body, numbered_hours
 from hourcast.plans.tables import publish
 from hourcast.schemas import PAYLOADS, SNAPSHOT
 from hourcast.sources.csv_io import export_frame, write_csv
@@ -35,13 +33,7 @@ def run_hourly_numbered(payloads: DataFrame, run_id: int, id_col: str = "id", st
     bad = decoded.filter(~F.col("valid")).select("loc_ord", "reason").limit(5).collect()
     if bad:
         raise InvalidRun(f"run {run_id} has invalid payloads, e.g. {[tuple(r) for r in bad]}")
-    order = [F.col("loc_ord").asc(), F.col("fetched_at").asc(), F.col("tie_body").asc_nulls_first()]
-
-    def to_hours(rows: DataFrame) -> DataFrame:
-        return P.typed_hourly(P.explode_parsed(rows, []), [])
-
-    numbered = number_rows(decoded.drop("valid", "reason"), order, id_col, start=start, expand=to_hours)
-    return numbered.select(id_col, *_HOURLY)
+    return numbered_hours(decoded, _KEYS, [], id_col, start).select(id_col, *_HOURLY)
 
 
 def refresh_snapshot(

@@ -36,10 +36,13 @@ FORECAST_BODY = T.StructType(
     ]
 )
 
-# A body as the only element of an array `b`.
+# Marks put before and after a body hold a number under this name.
+MARK = "_mark"
+
+# A body between two marks, as elements of an array `b`.
 WRAPPED_BODY = T.StructType(
     [
-        T.StructField("b", T.ArrayType(T.StructType(FORECAST_BODY.fields[:-1]))),
+        T.StructField("b", T.ArrayType(T.StructType(FORECAST_BODY.fields[:-1] + [T.StructField(MARK, T.LongType())]))),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )

@@ -47,6 +47,7 @@ READ_OPTIONS = {
 
 
 # Stands for a quoted empty field while reading, to tell it from a missing one.
+# A text made up of this character alone is written with one more of them.
 _EMPTY = "\u0001"
 
 
@@ -54,8 +55,14 @@ class HeaderMismatch(ValueError):
     """The CSV header differs from the expected column names."""
 
 
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if f.dataType == T.StringType()]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed UTF-8 CSV folder, replacing anything at `path`."""
+    marks = {c: F.when(F.col(c).rlike(f"^{_EMPTY}+\\z"), F.concat(F.col(c), F.lit(_EMPTY))).otherwise(F.col(c)) for c in _texts(df.schema)}
+    df = df.withColumns(marks) if marks else df
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
@@ -67,8 +74,7 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         .options(enforceSchema="false", emptyValue=_EMPTY, multiLine="true")
         .csv(path)
     )
-    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
-    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+    return rows.withColumns({c: F.when(F.col(c).rlike(f"^{_EMPTY}+\\z"), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in _texts(schema)})
 
 
 def _delivered_lines(spark: SparkSession, path: str) -> tuple[list, DataFrame]:

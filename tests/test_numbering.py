@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from hourcast.jobs import forecasts as J
 from hourcast.jobs import snapshot as SJ
-from hourcast.operators.numbering import number_rows
+from hourcast.operators.numbering import number_blocks, number_rows
 from tests import model
 from tests.compare import assert_same_bag
 
@@ -88,3 +88,20 @@ def test_copies_of_one_row_are_spread_over_partitions(spark):
     got = number_rows(df, ["k", "v"], "n", start=0, num_partitions=4).orderBy("n").collect()
     assert [r.n for r in got] == list(range(len(rows)))
     assert [(r.k, r.v) for r in got] == sorted(rows)
+
+
+def test_hours_are_numbered_without_storing_them(spark, data_root, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    stored, write = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *a, **b: stored.append(self.columns) or write(self, *a, **b))
+    J.with_row_index(spark, os.path.join(data_root, "sf0.001"))
+    assert stored and not any("hour" in columns for columns in stored)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=4), min_size=1, max_size=40), st.integers(1, 5))
+def test_blocks_follow_each_other(spark, sizes, parts):
+    df = spark.createDataFrame(list(enumerate(sizes)), "i int, n int")
+    got = number_blocks(df, ["i"], "n", "first", start=1, num_partitions=parts).orderBy("i").collect()
+    assert [r["first"] for r in got] == [1 + sum(sizes[:i]) for i in range(len(sizes))]
