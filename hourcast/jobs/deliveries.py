@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import deliveries as D
 from hourcast.operators import delivery_history as V
+from hourcast.operators.city_series import fill_gaps
 from hourcast.operators.small import spread_thin_scan
-from hourcast.plans.history_load import upsert_latest
-from hourcast.session import read_table, scratch_path
+from hourcast.plans.history_load import latest_per_key, upsert_latest
+from hourcast.session import read_table, scratch_path, stored
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,16 +44,22 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.redelivered_files(_lines(spark, tables_dir))
 
 
-def history_latest_delivery(spark: SparkSession, tables_dir: str, name: str = "weather_history_latest", root: str | None = None) -> DataFrame:
-    """Keyed table of the latest delivered value per (city, dt, hour), built by upsert."""
-    root = root or scratch_path(spark, "history-latest")
-    merged = upsert_latest(None, _lines(spark, tables_dir), name, root)
+def history_latest_delivery(spark: SparkSession, tables_dir: str, name: str | None = None, root: str | None = None) -> DataFrame:
+    """Merge the deliveries into the keyed table `name`, a new one by default: the latest value per (city, dt, hour)."""
+    name = name or f"weather_history_latest_{uuid.uuid4().hex[:10]}"
+    merged = upsert_latest(_lines(spark, tables_dir), name, root or scratch_path(spark, name))
     return merged.select(
         "city", "dt", "hour", "temperature_c", "pressure", "is_rainy", "file_id",
         F.col("delivered_at"),
     )
 
 
+def hourly_city_series(spark: SparkSession, tables_dir: str, longest_gap: int = 6) -> DataFrame:
+    """Hourly series per city from the values delivered last, short gaps filled by interpolation."""
+    latest = latest_per_key(D.accepted_rows(_lines(spark, tables_dir))).filter(F.col("hour").between(0, 23))
+    return fill_gaps(stored(latest, "latest-values"), longest_gap)
+
+
 def forecast_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered value of a city's hour with the time span it was current."""
     return V.forecast_versions(_lines(spark, tables_dir))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hourcast.operators import payloads as P
 from hourcast.operators import requests as Q
 from hourcast.operators import runs as R
+from hourcast.operators.grid import daily_map
 from hourcast.operators.ordering import decoded_with_tie_body, numbered_hours
-from hourcast.operators.selection import latest_per_location
+from hourcast.operators.selection import choose_per_run, hourly_of_chosen, latest_per_location
 from hourcast.operators.small import spread_thin_scan
 from hourcast.session import read_table, scratch_path
 
@@ -165,3 +166,10 @@ def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken stretches of rainy hours per location in the newest marked run."""
     return R.rain_spells(_payloads(spark, tables_dir), R.newest_marked_run(_runs(spark, tables_dir)))
+
+
+def forecast_map(spark: SparkSession, tables_dir: str, radius_km: float = 200.0) -> DataFrame:
+    """Each day's low and high of the newest marked run on a grid of whole degrees."""
+    run = R.newest_marked_run(_runs(spark, tables_dir))
+    payloads = _payloads(spark, tables_dir).filter(F.col("run_id") == F.lit(run))
+    return daily_map(hourly_of_chosen(choose_per_run(payloads)), _locations(spark, tables_dir), radius_km)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.csv_text import split_csv_line, strip_cr
 from hourcast.functions.values import decimal_value, int_value, iso_date, smallint_value
 from hourcast.operators.small import checked_broadcast
-from hourcast.session import checkpointed
+from hourcast.session import stored
 from hourcast.schemas import HISTORY_COLUMNS
 
 TARGETS = [name for name, _ in HISTORY_COLUMNS]
@@ -86,27 +86,26 @@ def align_columns(lines: DataFrame) -> DataFrame:
 
 
 def typed_lines(lines: DataFrame, head: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Data lines joined with their header, with typed values and per-line flags.
+    """Data lines with typed values and per-line flags.
 
-    Columns: file_id, line_no, the six history columns, `header_ok` (no
-    unmatched header cell), `field_count_ok`, `bad` (some non-empty value
-    did not convert), plus the line columns named in `keep`.  The header
-    table holds one small row per file and is broadcast when its size allows.
+    Columns: file_id, line_no, the six history columns, `header_ok` (every
+    header cell is matched; false without a header), `field_count_ok`, `bad`
+    (some non-empty value did not convert), plus the line columns named in
+    `keep`.  The header table holds one small row per file and is broadcast
+    when its size allows.
     """
-    head = head if head is not None else headers(lines)
-    data = split_lines(lines.filter(F.col("line_no") > 1)).drop("file_name", "delivered_at")
-    head = head.select("file_id", *[c for c in head.columns if c.startswith("src_")], "width", "unknown_cells",
-                       *[c for c in (keep or []) if c in head.columns])
-    joined = data.join(checked_broadcast(head, MAX_BROADCAST_HEADERS), "file_id")
+    head = head if head is not None else stored(headers(lines), "headers")
+    head = head.select("file_id", *[c for c in head.columns if c.startswith("src_")], "width", "unknown_cells")
+    joined = split_lines(lines.filter(F.col("line_no") > 1)).join(checked_broadcast(head, MAX_BROADCAST_HEADERS), "file_id", "left")
     fields = F.col("fields")
     typed, failed = [], []
     for t in TARGETS:
         src = F.col(f"src_{t}")
-        raw = F.when(src.isNotNull(), F.element_at(fields, src))
+        raw = F.get(fields, src - 1)
         value = _CONVERTERS[t](raw)
         typed.append(value.alias(t))
         failed.append(raw.isNotNull() & value.isNull())
-    field_count_ok = F.size(fields) == F.col("width")
+    field_count_ok = F.coalesce(F.size(fields) == F.col("width"), F.lit(False))
     bad = failed[0]
     for f in failed[1:]:
         bad = bad | f
@@ -115,7 +114,7 @@ def typed_lines(lines: DataFrame, head: DataFrame | None = None, keep: list[str]
         "line_no",
         *(keep or []),
         *typed,
-        (F.size("unknown_cells") == 0).alias("header_ok"),
+        (F.col("unknown_cells").isNotNull() & (F.size("unknown_cells") == 0)).alias("header_ok"),
         field_count_ok.alias("field_count_ok"),
         F.when(field_count_ok, bad).otherwise(F.lit(False)).alias("bad"),
     )
@@ -128,83 +127,99 @@ def cast_columns(lines: DataFrame) -> DataFrame:
     return kept.select("file_id", "line_no", *TARGETS, "bad")
 
 
-def file_summaries(lines: DataFrame) -> DataFrame:
-    """One row per file_id with file_name, delivered_at and data line count."""
-    return lines.groupBy("file_id").agg(
-        F.first("file_name").alias("file_name"),
-        F.first("delivered_at").alias("delivered_at"),
-        F.count_if(F.col("line_no") > 1).alias("data_lines"),
-    )
-
-
 def require_rows(lines: DataFrame) -> DataFrame:
     """Per file: data line count and whether it has any data line."""
-    s = file_summaries(lines)
-    return s.select("file_id", "file_name", "data_lines", (F.col("data_lines") > 0).alias("has_rows"))
+    files = lines.groupBy("file_id").agg(F.first("file_name").alias("file_name"), F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    return files.withColumn("has_rows", F.col("data_lines") > 0)
 
 
-def validate_deliveries(lines: DataFrame) -> DataFrame:
-    """Per file: verdict for the history load and the first reason it is rejected.
+_FILE = ["file_name", "delivered_at"]
 
-    One aggregation per file counts its lines and another the ragged lines and
-    unconvertible values, so every file gets a verdict.  A file without its
-    line 1 has no header to match and is rejected as unknown_column.
-    """
-    head = headers(lines)
-    flags = typed_lines(lines, head).groupBy("file_id").agg(
+
+def _verdicts(head: DataFrame, typed: DataFrame) -> DataFrame:
+    """One verdict per file from its header, if any, and its checked data lines, if any."""
+    flags = typed.groupBy("file_id").agg(
+        *[F.first(c).alias(f"_{c}") for c in _FILE],
+        F.count("*").alias("_lines"),
+        F.count_if(~F.col("header_ok")).alias("_unmatched"),
         F.count_if(~F.col("field_count_ok")).alias("_bad_width"),
-        F.count_if(F.col("bad")).alias("_bad_value"),
+        F.count_if("bad").alias("_bad_value"),
     )
-    j = file_summaries(lines).join(head.select("file_id", "unknown_cells"), "file_id", "left").join(flags, "file_id", "left")
-    data_lines = F.col("data_lines")
     reason = (
-        F.when(data_lines == 0, F.lit("no_rows"))
-        .when(F.col("unknown_cells").isNull() | (F.size("unknown_cells") > 0), F.lit("unknown_column"))
-        .when(F.coalesce(F.col("_bad_width"), F.lit(0)) > 0, F.lit("field_count"))
-        .when(F.coalesce(F.col("_bad_value"), F.lit(0)) > 0, F.lit("bad_value"))
+        F.when(F.col("_lines").isNull(), F.lit("no_rows"))
+        .when(F.col("_unmatched") > 0, F.lit("unknown_column"))
+        .when(F.col("_bad_width") > 0, F.lit("field_count"))
+        .when(F.col("_bad_value") > 0, F.lit("bad_value"))
     )
-    out = j.withColumn("reason", reason)
-    return out.select(
+    files = head.select("file_id", *_FILE).join(flags, "file_id", "full").withColumn("reason", reason)
+    return files.select(
         "file_id",
-        "file_name",
-        "delivered_at",
-        data_lines.cast("bigint").alias("data_lines"),
+        *[F.coalesce(c, f"_{c}").alias(c) for c in _FILE],
+        F.coalesce("_lines", F.lit(0)).cast("bigint").alias("data_lines"),
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("verdict"),
         "reason",
     )
 
 
-def accepted_rows(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """History rows (plus file_id, line_no, delivered_at) of every accepted file.
+def validate_deliveries(lines: DataFrame) -> DataFrame:
+    """Per file: verdict for the history load and the first reason it is rejected.
 
-    The verdicts (one small row per file) are materialized once, so sizing
-    them for the broadcast and joining them do not check the files twice.
+    Data lines are checked in one aggregation per file.  A file without its
+    line 1 has no header to match and is rejected as unknown_column.
     """
-    if verdicts is None:
-        verdicts = checkpointed(validate_deliveries(lines))
-    ok = verdicts.filter(F.col("verdict") == "accepted").select("file_id", "delivered_at")
-    rows = typed_lines(lines).join(checked_broadcast(ok), "file_id")
-    return rows.select(*TARGETS, "file_id", "line_no", "delivered_at")
+    head = stored(headers(lines), "headers")
+    return _verdicts(head, typed_lines(lines, head, _FILE))
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """File names delivered under two or more file_ids, and whether the deliveries are identical.
+def checked_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The verdicts of all files, and the history rows of the accepted ones.
 
-    Two deliveries are identical when they hold the same line texts at the
-    same line numbers.  Each delivery is reduced to an order-independent
-    fingerprint (line count plus sums of two 64-bit hashes of line_no and
-    text), so file contents are never gathered in one place.
+    The lines are read twice: for the headers, and to type every data line
+    once.  Typed lines are stored; verdicts and rows both come from them.
+    Rows carry file_id, line_no, file_name and delivered_at.
+    """
+    head = stored(headers(lines), "headers")
+    typed = stored(typed_lines(lines, head, _FILE), "typed-lines")
+    verdicts = stored(_verdicts(head, typed), "verdicts")
+    accepted = verdicts.filter(F.col("verdict") == "accepted").select("file_id")
+    return verdicts, typed.join(checked_broadcast(accepted), "file_id", "left_semi").select(*TARGETS, "file_id", "line_no", *_FILE)
+
+
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """History rows (plus file_id, line_no, file_name, delivered_at) of every accepted file."""
+    return checked_rows(lines)[1]
+
+
+def distinct_deliveries(lines: DataFrame) -> DataFrame:
+    """One file_id of each delivery: files of one name with equal lines are the same delivery again."""
+    files = _fingerprints(lines)
+    return files.groupBy("file_name", "_n", "_s1", "_s2").agg(F.min("file_id").alias("file_id")).select("file_id")
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file, its first and last delivery time and a fingerprint of its lines in any order.
+
+    The fingerprint is the line count with sums of two 64-bit hashes of line_no
+    and text, so file contents are never gathered in one place.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.hash(F.col("line"), F.col("line_no")).cast("bigint")
-    per_file = lines.groupBy("file_name", "file_id").agg(
+    return lines.groupBy("file_name", "file_id").agg(
         F.min("delivered_at").alias("_first"),
         F.max("delivered_at").alias("_last"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(h1.cast("decimal(38,0)")).alias("_s1"),
         F.sum(h2.cast("decimal(38,0)")).alias("_s2"),
     )
-    per_name = per_file.groupBy("file_name").agg(
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """File names delivered under two or more file_ids, and whether the deliveries are identical.
+
+    Two deliveries are identical when they hold the same line texts at the
+    same line numbers.
+    """
+    per_name = _fingerprints(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min("_first").alias("first_delivered"),
         F.max("_last").alias("last_delivered"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import deliveries as D
 from hourcast.operators.conform import align_to_schema, cast_strict
-from hourcast.plans.tables import publish
+from hourcast.plans.tables import replace_rows
 from hourcast.schemas import HISTORY
-from hourcast.session import checkpointed
+from hourcast.session import stored
 from hourcast.sources.csv_io import READ_OPTIONS
 
 
@@ -33,13 +33,12 @@ def load_file(lines: DataFrame, file_id: int, table: str) -> DataFrame:
     before anything is written, then its rows are added by one job.
     """
     one = lines.filter(F.col("file_id") == file_id)
-    verdicts = checkpointed(D.validate_deliveries(one))
+    verdicts, rows = D.checked_rows(one)
     verdict = verdicts.first()
     if verdict is None:
         raise RejectedFile(file_id, "no_such_file")
     if verdict["verdict"] != "accepted":
         raise RejectedFile(file_id, verdict["reason"])
-    rows = D.accepted_rows(one, verdicts)
     typed_history(rows).write.insertInto(table)
     return lines.sparkSession.table(table)
 
@@ -50,9 +49,8 @@ def backfill(lines: DataFrame, table: str, rejections_path: str) -> DataFrame:
     All files are checked and loaded by distributed jobs; the result does
     not depend on the order of the files.
     """
-    verdicts = checkpointed(D.validate_deliveries(lines))
+    verdicts, rows = D.checked_rows(lines)
     verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(rejections_path)
-    rows = D.accepted_rows(lines, verdicts)
     typed_history(rows).write.insertInto(table)
     return lines.sparkSession.table(table)
 
@@ -69,17 +67,44 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(current: DataFrame | None, lines: DataFrame, name: str, root: str) -> DataFrame:
-    """Merge accepted deliveries into the keyed table `name` and publish the new version.
+LATEST = "city STRING, hour SMALLINT, temperature_c DOUBLE, pressure DOUBLE, is_rainy INT, file_id BIGINT, delivered_at TIMESTAMP, line_no INT, dt DATE"
 
-    New keys are inserted and a key is updated when a later delivery holds
-    it; rejected files are skipped.  The merge is an aggregation per key, so
-    merging in any order gives the same table.
+
+def upsert_latest(lines: DataFrame, table: str, path: str) -> DataFrame:
+    """Merge accepted deliveries into `table`, which keeps the latest value per city, day and hour.
+
+    The table is made at `path` if it is missing, with a partition per day.
+    New keys are inserted and a key is updated when a later delivery holds it;
+    rejected files are skipped.  Only partitions of delivered days are read
+    and replaced, each at once when the job commits.  Merging in any order
+    gives the same table.
+    """
+    spark = lines.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LATEST}) USING parquet PARTITIONED BY (dt) LOCATION '{path}'")
+    new = latest_per_key(D.accepted_rows(lines))
+    new = stored(new, "delivered-values")
+    days = F.broadcast(new.select("dt").distinct())
+    held = spark.table(table).join(days, "dt", "left_semi")
+    merged = latest_per_key(held.unionByName(new)).hint("rebalance", "dt")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def reconcile(lines: DataFrame, table: str, root: str) -> DataFrame:
+    """Make the history `table` hold every row of the accepted deliveries as often as they do together.
+
+    A file delivered again under its name with equal lines counts once.  Rows
+    that no delivery holds stay as they are.  So the delivered rows replace
+    their copies in the table, in one step; doing it again changes nothing.
+    New files go under `root`.
     """
-    new_rows = D.accepted_rows(lines)
-    merged = new_rows if current is None else current.unionByName(new_rows)
-    table = latest_per_key(merged)
-    return publish(table, name, root)
+    delivered = typed_history(D.accepted_rows(lines).join(D.distinct_deliveries(lines), "file_id", "left_semi"))
+    names = HISTORY.names
+    known = delivered.distinct().select(*[F.col(c).alias(f"known_{c}") for c in names])
+    other = lines.sparkSession.table(table).join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in names], "left_anti")
+    return replace_rows(other.select(*names).unionByName(delivered), table, root)
 
 
 def load_csv(spark, path: str, table: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hourcast.plans import snapshot as S
 from hourcast.plans.history_load import typed_history
 from hourcast.plans.tables import publish, published_path
 from hourcast.schemas import DELIVERED_LINES, FETCH_RUNS, PAYLOADS, SNAPSHOT
-from hourcast.session import checkpointed, path_exists
+from hourcast.session import path_exists
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -62,13 +62,11 @@ def stream_history(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = D.validate_deliveries(batch).persist()
-        rows = typed_history(D.accepted_rows(batch, verdicts))
-        rows.write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+        verdicts, rows = D.checked_rows(batch)
+        typed_history(rows).write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
         verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(
             _batch_path(rejected_root, batch_id)
         )
-        verdicts.unpersist()
 
     return _start(_read(spark, landing, DELIVERED_LINES, max_files), handle, checkpoint, available_now, interval)
 
@@ -113,8 +111,8 @@ def stream_csv_history(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = csv_files_as_lines(batch).persist()
-        verdicts = checkpointed(D.validate_deliveries(lines))
-        typed_history(D.accepted_rows(lines, verdicts)).write.mode("overwrite").parquet(
+        verdicts, rows = D.checked_rows(lines)
+        typed_history(rows).write.mode("overwrite").parquet(
             _batch_path(out_root, batch_id)
         )
         verdicts.filter(F.col("verdict") == "rejected").write.mode("overwrite").parquet(

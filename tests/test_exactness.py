@@ -58,6 +58,7 @@ def test_a_file_without_its_header_is_rejected(spark):
 
 def test_empty_null_and_nan_survive_csv(spark, tmp_path):
     rows = [("", None, 1, float("nan"), None, 1), (None, dt.date(2026, 3, 1), None, -0.5, 1.0, None), (' a,"b"\nc ', None, 2, None, None, 0)]
+    rows += [("\u0001" * n, None, n, None, None, 0) for n in (1, 2, 3)] + [("\u0001\n", None, 4, None, None, 0)]
     table = spark.createDataFrame(rows, HISTORY).withColumnRenamed("city", "City")
     csv_io.write_csv(table, str(tmp_path / "out"))
     back = csv_io.read_written(spark, str(tmp_path / "out"), table.schema)

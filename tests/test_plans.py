@@ -163,11 +163,13 @@ def test_latest_delivery_upsert_is_order_independent(spark, data_root, tmp_path)
     lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "delivered_lines.parquet"))
     even, odd = lines.filter("file_id % 2 = 0"), lines.filter("file_id % 2 = 1")
     cols = ["city", "dt", "hour", "temperature_c", "pressure", "is_rainy", "file_id", "delivered_at"]
-    at_once = upsert_latest(None, lines, "latest_all", str(tmp_path / "a")).select(*cols).collect()
-    first = upsert_latest(None, even, "latest_eo", str(tmp_path / "b"))
-    even_then_odd = upsert_latest(first, odd, "latest_eo", str(tmp_path / "b")).select(*cols).collect()
-    first = upsert_latest(None, odd, "latest_oe", str(tmp_path / "c"))
-    odd_then_even = upsert_latest(first, even, "latest_oe", str(tmp_path / "c")).select(*cols).collect()
+    found = []
+    for i, steps in enumerate([[lines], [even, odd], [odd, even]]):
+        name = f"latest_{i}_{uuid.uuid4().hex[:8]}"
+        for step in steps:
+            table = upsert_latest(step, name, str(tmp_path / name))
+        found.append(table.select(*cols).collect())
+    at_once, even_then_odd, odd_then_even = found
     norm = lambda rows: sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in rows), key=str)
     assert norm(at_once) == norm(even_then_odd) == norm(odd_then_even)
 
@@ -202,3 +204,56 @@ def test_history_rewrites_are_idempotent(spark, data_root, tmp_path):
     assert again.count() == n == spark.read.parquet(os.path.join(tables, "weather_history.parquet")).count()
     pruned = spark.read.parquet(str(tmp_path / "by_dt")).filter(f"dt = DATE'{day}'")
     assert "PartitionFilters: [isnotnull(dt" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+# The rows and deliveries below are made up for the tests.
+def _delivery(file_id, name, *data):
+    return [(file_id, n, line, name, WHEN + dt.timedelta(days=file_id)) for n, line in enumerate(["City,dt,hour,temperature_c,pressure,is_rainy", *data], 1)]
+
+
+def test_a_delivery_rewrites_only_its_days(spark, tmp_path):
+    name, path = f"latest_{uuid.uuid4().hex[:8]}", tmp_path / "latest"
+    L.upsert_latest(spark.createDataFrame(_delivery(1, "a", "B,2026-02-02,3,1,1,0", "B,2026-02-03,3,1,1,0"), LINES), name, str(path))
+    files = lambda day: {f.name for f in (path / f"dt=2026-02-{day}").glob("*.parquet")}
+    before = files("02"), files("03")
+    table = L.upsert_latest(spark.createDataFrame(_delivery(2, "b", "B,2026-02-03,3,5,,1", "B,2026-02-04,3,1,1,0"), LINES), name, str(path))
+    assert (files("02") == before[0]) and not (files("03") & before[1])
+    assert sorted((r.dt.day, r.temperature_c, r.file_id) for r in table.collect()) == [(2, 1.0, 1), (3, 5.0, 2), (4, 1.0, 2)]
+
+
+def test_lines_are_read_at_most_twice_per_load(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame(_delivery(1, "a", *["B,2026-02-02,3,1,1,0"] * 50), LINES)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    table = _history_table(spark, tmp_path)
+    assert L.backfill(rows.mapInArrow(counted, rows.schema), table, str(tmp_path / "rejected")).count() == 51
+    assert reads.value == 2 * 51
+
+
+def test_appended_rows_are_kept_as_they_are(spark, tmp_path):
+    table = _history_table(spark, tmp_path)
+    rows = spark.createDataFrame([(1, None, None, None, float("nan"), None, None), (1, None, None, None, float("nan"), None, None)], "id long, " + T.ddl_of(HISTORY))
+    T.append_rows(rows.select(*reversed(rows.columns)), table)
+    assert T.append_rows(rows, table).filter("isnan(temperature_c) and city is null").count() == 4
+    with pytest.raises(Exception):
+        T.append_rows(rows.withColumn("city", F.when(F.col("id") == 1, F.raise_error(F.lit("boom")))), table)
+    assert spark.table(table).count() == 5
+
+
+def test_reconciled_history_counts_every_delivery_once(spark, tmp_path):
+    a, b, c = "B,2026-02-02,3,1,1,0", "B,2026-02-02,4,,1,0", "B,2026-02-02,5,1,1,0"
+    lines = spark.createDataFrame(
+        [*_delivery(1, "a", a, b), *_delivery(2, "a", a, b), *_delivery(3, "a", a), *_delivery(4, "z", c, c), *_delivery(5, "bad", a, "x")], LINES
+    )
+    day = dt.date(2026, 2, 2)
+    old = [("B", day, 4, None, 1.0, 0)] * 3 + [("B", day, 4, float("nan"), 1.0, 0)] * 2 + [("B", day, 5, 1.0, 1.0, 0)]
+    table = f"hist_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(old, HISTORY).write.option("path", str(tmp_path / table)).saveAsTable(table)
+    for _ in range(2):
+        found = sorted((r.hour, str(r.temperature_c)) for r in L.reconcile(lines, table, str(tmp_path / "new")).collect())
+        assert found == [(3, "1.0"), (3, "1.0"), (4, "None"), (4, "nan"), (4, "nan"), (5, "1.0"), (5, "1.0")]
