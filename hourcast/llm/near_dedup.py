@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.components import connected_components
-from hourcast.llm.tables import documents, per_task, row_key, stored
+from hourcast.llm.tables import documents, per_task, row_key, spare_name, stored
 from hourcast.llm.words import WordHashes, text_bytes, window_hashes
 
 #: Values of a MinHash signature that make up a band.
@@ -215,10 +215,11 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")
     first = groups.groupBy("family").agg(F.min(place).alias("first")).select("first.row_key")
     repeated = stored(groups.groupBy("row_key").count().filter("count > 1").select("row_key").join(first, "row_key", "left_semi"), "repeated-rows")
-    gone = groups.select("row_key").join(first, "row_key", "left_anti").unionByName(repeated).select(F.col("row_key").alias("_row_key"))
-    keyed = docs.withColumn("_row_key", row_key())
-    again = keyed.join(repeated.select(F.col("row_key").alias("_row_key")), "_row_key", "left_semi").dropDuplicates(["_row_key"])
-    return keyed.join(gone, "_row_key", "left_anti").unionByName(again).select(*docs.columns)
+    gone = groups.select("row_key").join(first, "row_key", "left_anti").unionByName(repeated)
+    key = spare_name(docs, "row_key")
+    keyed = docs.withColumn(key, row_key())
+    again = keyed.join(repeated.withColumnRenamed("row_key", key), key, "left_semi").dropDuplicates([key])
+    return keyed.join(gone.withColumnRenamed("row_key", key), key, "left_anti").unionByName(again).select(*docs.columns)
 
 
 def _groups(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:

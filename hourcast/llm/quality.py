@@ -83,17 +83,23 @@ def _count() -> object:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [_statistics(text, hashes) for text in batch.column("text").to_pylist()]
         found = np.array(rows, np.int64).reshape(len(rows), 7)
-        kept = [batch.column(name) for name in ("doc_id", "lang", "source")]
-        names = ["doc_id", "lang", "source", *(c.split()[0] for c in COUNTS.split(", "))]
+        carried = [name for name in batch.schema.names if name != "text"]
+        kept = [batch.column(name) for name in carried]
+        names = [*carried, *(c.split()[0] for c in COUNTS.split(", "))]
         return pa.RecordBatch.from_arrays([*kept, *(pa.array(found[:, k]) for k in range(7))], names=names)
 
     return work
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts of every document's whole text."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("lang", "source", "text")))
-    return rows.mapInArrow(per_task(_count), f"doc_id long, lang string, source string, {COUNTS}")
+def text_statistics(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """Word, symbol and repetition counts of every document's whole text; with `whole_rows`, also each row as a struct `row`."""
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("lang", "source"))]
+    if whole_rows:
+        columns.append(F.struct(*docs.columns).alias("row"))
+    schema = docs.select(*columns).schema
+    for name, kind in (c.split() for c in COUNTS.split(", ")):
+        schema.add(name, kind)
+    return docs.select(*columns, F.col("text").cast("string").alias("text")).mapInArrow(per_task(_count), schema)
 
 
 def base_failed() -> Column:
@@ -231,7 +237,19 @@ def judge(docs: DataFrame) -> DataFrame:
     each; no rows give no rows.  `outlier_distance` is null where the base
     rules failed.
     """
-    stats = stored(_with_features(text_statistics(docs)), "text-statistics")
+    return _judged(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outlier_distance"
+    )
+
+
+def keep_sound(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `judge` keeps, as they are; each row carries its own verdict."""
+    return _judged(docs, whole_rows=True).filter("kept").select("row.*")
+
+
+def _judged(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """`text_statistics` with base_failed, outlier_distance and kept."""
+    stats = stored(_with_features(text_statistics(docs, whole_rows)), "text-statistics")
     models = stored(outlier_models(stats), "outlier-models")
     rows = stats.withColumns({"l": F.coalesce("lang", F.lit("")), "s": F.coalesce("source", F.lit(""))})
     models = models.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.struct("centre", "precision").alias("model"))
@@ -241,9 +259,5 @@ def judge(docs: DataFrame) -> DataFrame:
     k = len(FEATURES)
     squared = sum((apart[i] * apart[j] * m["precision"][i * k + j] for i in range(k) for j in range(k)), F.lit(0.0))
     distance = F.when(~base_failed(), F.sqrt(F.greatest(squared, F.lit(0.0))))
-    return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed().alias("base_failed"), distance.alias("outlier_distance"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.coalesce("outlier_distance", F.lit(0.0)) <= CUTOFF)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outlier_distance"
-    )
+    rows = rows.withColumn("base_failed", base_failed()).withColumn("outlier_distance", distance)
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.coalesce("outlier_distance", F.lit(0.0)) <= CUTOFF))

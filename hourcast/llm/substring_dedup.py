@@ -2,10 +2,10 @@
 
 Every document is cut into non-overlapping reference blocks of half a window.
 Any repeated window covers a whole block of its other occurrence, so rolling
-windows of block length that meet an indexed block point to every repeat.
-Documents with such anchors are then compared window by window, which extends
-the anchors to the maximal exact repeats: a word goes if a repeated window
-covers it.
+windows of block length that meet an indexed block are anchors of every repeat.
+Only the windows around anchors are then compared in full, which extends the
+anchors to the maximal exact repeats: a word goes if a repeated window covers
+it.
 
 Windows travel as packed fingerprints, a few bytes each, to the task of their
 bucket.  A worker sends a fingerprint that it holds several times only once,
@@ -15,6 +15,7 @@ documents are never formed.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -26,13 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.quality import covered
-from hourcast.llm.tables import documents, per_task, row_key, slices, stored
+from hourcast.llm.tables import documents, per_task, row_key, slices, spare_name, stored
 from hourcast.llm.words import WordHashes, text_bytes, window_hashes
 
 #: Consecutive words that make a repeat.
 WINDOW = 35
 #: Text that a worker looks through at once for its own repeats.
 SLICE_BYTES = 16_000_000
+#: Text whose windows are compared in one task.
+BUCKET_BYTES = 32_000_000
+#: Anchors are placed to so many words, and counted up to so many places, after which the count starts anew.
+SPOT_WORDS, SPOTS = 16, 1 << 16
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -40,27 +45,43 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PACKED = "bucket int, prints binary, blocks binary, keys binary, counts binary, starts binary"
 
 
-def _windows(batch: pa.RecordBatch, width: int, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, row and first word of every window of a slice."""
+def around_anchors(spots: list[bytes], n: int, width: int) -> np.ndarray:
+    """Which of `n` windows may hold an anchor that lies at one of the `spots`."""
+    near = np.zeros(n + 1, np.int32)
+    for spot in np.unique(np.frombuffer(b"".join(spots), np.uint16)).tolist():
+        first = np.arange(spot * SPOT_WORDS, n + width, SPOTS * SPOT_WORDS)
+        np.add.at(near, np.clip(first - width // 2, 0, n), 1)
+        np.add.at(near, np.clip(first + SPOT_WORDS, 0, n), -1)
+    return np.cumsum(near[:n]) > 0
+
+
+def _windows(batch: pa.RecordBatch, width: int, hashes: WordHashes, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint, row and first word of the windows of a slice; with `exact`, of those around anchors."""
     found = [window_hashes(hashes.of(text_bytes(t)), width) for t in batch.column("text").to_pylist()]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    rows = np.repeat(np.arange(len(found), dtype=np.int32), sizes)
-    starts = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.concatenate([*found, np.empty(0, np.uint64)]), rows, starts.astype(np.uint32)
+    at = [np.arange(len(f)) for f in found]
+    if exact:
+        at = [np.flatnonzero(around_anchors(spots, len(f), width)) for f, spots in zip(found, batch.column("spots").to_pylist())]
+        found = [f[a] for f, a in zip(found, at)]
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+    return np.concatenate([*found, np.empty(0, np.uint64)]), rows, np.concatenate([*at, np.empty(0, np.int64)]).astype(np.uint32)
+
+
+def _spots(starts: np.ndarray) -> np.ndarray:
+    return (starts // SPOT_WORDS % SPOTS).astype(np.uint16)
 
 
 def _places(keys: np.ndarray, rows: np.ndarray, starts: np.ndarray, exact: bool) -> tuple[bytes, bytes, bytes]:
-    """Pack places, which are ordered by row: each row's key and count, then the first words if they matter."""
+    """Pack places, which are ordered by row: each row's key and count, then the first words, or about where they are."""
     first = np.flatnonzero(np.diff(rows, prepend=-1))
     counts = np.diff(np.append(first, len(rows))).astype(np.uint32)
-    return keys[rows[first]].tobytes(), counts.tobytes(), starts.tobytes() if exact else b""
+    return keys[rows[first]].tobytes(), counts.tobytes(), (starts if exact else _spots(starts)).tobytes()
 
 
 def _pack(width: int, buckets: int, exact: bool):
     """Windows of every slice, packed by bucket.
 
     With `exact` they carry 64 bits and their place.  Else they carry 32 bits
-    and whether they are reference blocks, and only their document is told.
+    and whether they are reference blocks, and their place is told roughly.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +89,7 @@ def _pack(width: int, buckets: int, exact: bool):
         turn = context.partitionId() * 7 if context else 0
         for batch in slices(batches, SLICE_BYTES):
             keys = batch.column("row_key").to_numpy()
-            prints, rows, starts = _windows(batch, width, hashes)
+            prints, rows, starts = _windows(batch, width, hashes, exact)
             if not len(prints):
                 continue
             seen = pd.Series(prints)
@@ -101,17 +122,21 @@ def _keys(group: pd.DataFrame) -> np.ndarray:
 
 
 def _anchored(group: pd.DataFrame) -> pd.DataFrame:
-    """Documents with a window that meets a reference block elsewhere."""
+    """Documents with windows that meet a reference block elsewhere, and about where these are."""
     here = group["prints"].map(len) == 0
-    sent = group[~here]
+    sent, own = group[~here], group[here]
     prints = _joined(sent["prints"], np.uint32)
     blocks = [np.unpackbits(np.frombuffer(b, np.uint8), count=len(p) // 4) for b, p in zip(sent["blocks"], sent["prints"])]
     repeated = np.flatnonzero(pd.Series(prints).duplicated(keep=False).to_numpy())
     if len(repeated):
         indexed = np.concatenate(blocks)[repeated].astype(bool)
         repeated = repeated[np.isin(prints[repeated], prints[repeated[indexed]])]
-    found = np.concatenate([_keys(sent)[repeated], _joined(group[here]["keys"], np.int64)])
-    return pd.DataFrame({"row_key": np.unique(found)})
+    keys = np.concatenate([_keys(sent)[repeated], _keys(own)])
+    spots = np.concatenate([_joined(sent["starts"], np.uint16)[repeated], _joined(own["starts"], np.uint16)])
+    found = pd.DataFrame({"row_key": keys, "spot": spots}).drop_duplicates().sort_values("row_key")
+    keys, first = np.unique(found["row_key"].to_numpy(), return_index=True)
+    parts = np.split(found["spot"].to_numpy(), first[1:]) if len(keys) else []
+    return pd.DataFrame({"row_key": keys, "spots": [p.tobytes() for p in parts]})
 
 
 def _repeated(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
@@ -174,11 +199,11 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, id_col: str = "do
     copies of each other and get one result.  Texts that are missing, empty or
     shorter than a window lose nothing.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents(docs, id_col, text_col).filter("text is not null").select(row_key().alias("row_key"), "text")
+    buckets = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BUCKET_BYTES)
     anchors = rows.mapInArrow(_pack((window + 1) // 2, buckets, exact=False), _PACKED)
-    met = anchors.groupBy("bucket").applyInPandas(_anchored, "row_key long").distinct()
+    met = anchors.groupBy("bucket").applyInPandas(_anchored, "row_key long, spots binary")
+    met = met.groupBy("row_key").agg(F.collect_list("spots").alias("spots"))
     texts = stored(rows.join(met, "row_key"), "anchored-documents")
     places = texts.mapInArrow(_pack(window, buckets, exact=True), _PACKED)
     places = places.groupBy("bucket").applyInPandas(lambda group: _repeated(group, buckets), "bucket long, keys binary, counts binary, starts binary")
@@ -187,8 +212,11 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, id_col: str = "do
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """`docs` (doc_id, text and any other columns) with repeated word sequences cut from `text`."""
-    short = stored(shortened_documents(docs, window).select("row_key", F.col("text").alias("shorter")), "shortened-documents")
-    keyed = docs.select(*docs.columns, row_key().alias("_row_key"))
-    short = short.withColumnRenamed("row_key", "_row_key").withColumnRenamed("shorter", "_shorter")
-    return keyed.join(short, "_row_key", "left").withColumn("text", F.coalesce("_shorter", "text")).select(*docs.columns)
+    """`docs` (doc_id, text and any other columns) with repeated word sequences cut from `text`.
+
+    Rows stay, if only with an empty text; missing texts stay missing, repeated
+    rows are each other's repeats, and no rows give none.
+    """
+    key, shorter = spare_name(docs, "row_key"), spare_name(docs, "shorter")
+    short = stored(shortened_documents(docs, window).select(F.col("row_key").alias(key), F.col("text").alias(shorter)), "shortened-documents")
+    return docs.withColumn(key, row_key()).join(short, key, "left").withColumn("text", F.coalesce(shorter, "text")).select(*docs.columns)

@@ -9,20 +9,20 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.session import scratch_path
+from hourcast.session import stored
+
+__all__ = ["documents", "per_task", "row_key", "slices", "spare_name", "stored"]
 
 #: Bytes of text that a Python task works on at once, besides one longer text.
 SLICE_BYTES = 4_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` under the shared checkpoint folder and read it back.
-
-    The stored rows survive the loss of executors and cut the lineage.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def spare_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it if `df` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

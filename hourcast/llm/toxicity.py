@@ -172,3 +172,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return work
 
     return documents(docs, "doc_id", "text").mapInArrow(per_task(make), "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose text scores below `limit`, as they are; each is judged on its own."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        of = shared.value.scorer()
+        return lambda batch: batch.filter(pa.array([of(t) < limit for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(per_task(make), docs.schema)

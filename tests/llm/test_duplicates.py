@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hourcast.llm import near_dedup, substring_dedup
+from hourcast.llm import near_dedup, quality, substring_dedup
 from hourcast.llm.components import connected_components
 from hourcast.llm.tables import stored
 from hourcast.llm.words import WordHashes, window_hashes
@@ -128,6 +128,65 @@ def test_repeats_equal_brute_force(frame):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_packed_repeats_do_not_grow_with_partitions(frame, spark, monkeypatch):
+    rng = random.Random(5)
+    passage = _text(rng, 60)
+    docs = frame([f"{_text(rng, 50)} {passage} {_text(rng, 50)}" for _ in range(200)]).repartition(8)
+    counts, split = [], substring_dedup._repeated
+    for partitions in ("8", "61"):
+        made = spark.sparkContext.accumulator(0)
+
+        def counted(group, buckets):
+            found = split(group, buckets)
+            made.add(len(found))
+            return found
+
+        monkeypatch.setattr(substring_dedup, "_repeated", counted)
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            assert substring_dedup.shortened_documents(docs).filter("n_removed >= 60").count() == 200
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+        counts.append(made.value)
+    assert counts[0] == counts[1] > 0
+
+
+def test_windows_around_anchors_hold_every_anchor(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SPOTS", 8)  # places are counted anew after 128 words
+    for width in (34, 35):
+        for anchor in range(0, 700, 13):
+            spot = substring_dedup._spots(np.array([anchor])).tobytes()
+            near = substring_dedup.around_anchors([spot], 600, width)
+            assert all(near[max(0, anchor - width // 2) : anchor + 1])
+
+
+def test_repeats_in_many_buckets(frame, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 2_000)
+    rng = random.Random(7)
+    passages = [_text(rng, k) for k in (35, 41, 90)]
+    texts = [" ".join([_text(rng, rng.randrange(400)), rng.choice(passages), _text(rng, rng.randrange(40))]) for _ in range(40)]
+    rows = substring_dedup.remove_repeats(frame(texts)).orderBy("doc_id").collect()
+    assert [" ".join(r.text.split()) for r in rows] == _brute_kept(texts, 35)
+
+
+def test_rows_equal_in_text_are_judged_by_their_own_source(spark):
+    rng = random.Random(4)
+    plain = [_text(rng, 80) for _ in range(300)]
+    marked = " ".join(f"#{w}|$" for w in _text(rng, 80).split())
+    rows = [(i, t, "en", "plain", 1) for i, t in enumerate(plain)]
+    rows += [(1000 + i, " ".join(rng.sample(marked.split(), 80)), "en", "marked", 1) for i in range(300)]
+    rows += [(5000, marked, "en", "plain", 1), (5000, marked, "en", "marked", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    verdicts = {r.source: r.kept for r in quality.keep_sound(docs).filter("doc_id = 5000").selectExpr("source", "true kept").collect()}
+    assert verdicts.get("marked") and {r.text for r in corpus_pipeline.reject_outliers(spark, docs, "").collect()} >= {marked}
+
+
+def test_pipeline_runs_to_packed_pieces(spark, data_root):
+    pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001").groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert pieces and max(r[1] for r in pieces) <= 1024
+
+
 def test_pipeline_stages(spark, data_root):
     sf_dir = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
