@@ -13,30 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import near_dedup, packing, quality, substring_dedup, toxicity
-from hourcast.llm.tables import row_key, stored
+from hourcast.llm.tables import stored
 from hourcast.session import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose key isn't among the ids of `rejected`, which come from `_keyed` documents."""
-    keys = rejected.select(F.col("doc_id").alias("_key"))
-    return docs.withColumn("_key", row_key()).join(keys, "_key", "left_anti").select(*docs.columns)
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents that go by a key of id and text, as ids may be missing or repeat."""
-    return docs.withColumn("doc_id", row_key())
-
-
 def reject_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or have outlying text statistics."""
-    return _without(docs, quality.judge(_keyed(docs)).filter("not kept"))
+    return quality.keep_sound(docs)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones finds toxic."""
-    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score(_keyed(docs), model).filter("score >= 0.5"))
+    return toxicity.without_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
