@@ -83,7 +83,6 @@ class HarmonicBins:
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     mark = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def plain(texts: list[str]) -> list[np.ndarray]:
@@ -117,6 +116,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col:
 
     `sequence_id` and `offset` place the piece, `start` is its first token in
     the document, `doc_tokens` counts the document's tokens with the end id.
+    Special tokens written in a text get their ids, as the tokenizer does.
     A missing or empty text is just the end id; repeated rows are packed each;
     other columns are ignored.  Sequence ids are unique but not consecutive.
     """

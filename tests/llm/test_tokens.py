@@ -12,7 +12,7 @@ from hourcast.llm import bpe, packing
 _RNG = random.Random(4)
 ODD = [
     None, "", " ", "  a  b\t c\n\n d ", "x\n y", "a   b", "don't  we'll", "\u00e9" * 300, "ab" * 3000, "\x1c a\x85b", "a\r\nb", "trail ",
-    "\n", "<|endoftext|> hi", "\U0001f642\U0001f642 x", "same text", "same text",
+    "\n", "<|endoftext|> hi", "a <|endoftext|>b", "a  <|endoftext|> \n<|endoftext|>", "\U0001f642\U0001f642 x", "same text", "same text",
     *("".join(_RNG.choice(" \n\tab'stc.1,\u00f1!") for _ in range(_RNG.randrange(40))) for _ in range(300)),
 ]
 
@@ -30,7 +30,6 @@ def test_ids_and_round_trip(frame):
 def test_pieces_hold_every_id_once(frame):
     path = packing.default_tokenizer()
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     pieces = packing.pack(frame(ODD).repartition(3), path).orderBy("doc_id", "start").collect()
     ids = {}
     for p in pieces:
