@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ WINDOW = 35
 #: Text that a worker looks through at once for its own repeats.
 SLICE_BYTES = 16_000_000
 #: Text whose windows are compared in one task.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 16_000_000
 #: Anchors are placed to so many words, and counted up to so many places, after which the count starts anew.
 SPOT_WORDS, SPOTS = 16, 1 << 16
 
@@ -45,10 +45,10 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PACKED = "bucket int, prints binary, blocks binary, keys binary, counts binary, starts binary"
 
 
-def around_anchors(spots: list[bytes], n: int, width: int) -> np.ndarray:
+def around_anchors(spots: bytes, n: int, width: int) -> np.ndarray:
     """Which of `n` windows may hold an anchor that lies at one of the `spots`."""
     near = np.zeros(n + 1, np.int32)
-    for spot in np.unique(np.frombuffer(b"".join(spots), np.uint16)).tolist():
+    for spot in np.unique(np.frombuffer(spots, np.uint16)).tolist():
         first = np.arange(spot * SPOT_WORDS, n + width, SPOTS * SPOT_WORDS)
         np.add.at(near, np.clip(first - width // 2, 0, n), 1)
         np.add.at(near, np.clip(first + SPOT_WORDS, 0, n), -1)
@@ -121,8 +121,19 @@ def _keys(group: pd.DataFrame) -> np.ndarray:
     return np.repeat(_joined(group["keys"], np.int64), _joined(group["counts"], np.uint32))
 
 
-def _anchored(group: pd.DataFrame) -> pd.DataFrame:
-    """Documents with windows that meet a reference block elsewhere, and about where these are."""
+def _dealt(keys: np.ndarray, starts: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Places packed by the bucket of their document, so that few rows tell of many documents."""
+    bucket = keys % buckets
+    order = np.lexsort((keys, bucket))
+    keys, starts, bucket = keys[order], starts[order], bucket[order]
+    found, first = np.unique(bucket, return_index=True)
+    ends = np.append(first, len(keys))
+    made = [(int(k), *_places(*np.unique(keys[a:b], return_inverse=True), starts[a:b], exact=True)) for k, a, b in zip(found, ends, ends[1:])]
+    return pd.DataFrame(made, columns=["bucket", "keys", "counts", "starts"])
+
+
+def _anchored(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """About where documents hold windows that meet a reference block elsewhere."""
     here = group["prints"].map(len) == 0
     sent, own = group[~here], group[here]
     prints = _joined(sent["prints"], np.uint32)
@@ -133,31 +144,23 @@ def _anchored(group: pd.DataFrame) -> pd.DataFrame:
         repeated = repeated[np.isin(prints[repeated], prints[repeated[indexed]])]
     keys = np.concatenate([_keys(sent)[repeated], _keys(own)])
     spots = np.concatenate([_joined(sent["starts"], np.uint16)[repeated], _joined(own["starts"], np.uint16)])
-    found = pd.DataFrame({"row_key": keys, "spot": spots}).drop_duplicates().sort_values("row_key")
-    keys, first = np.unique(found["row_key"].to_numpy(), return_index=True)
-    parts = np.split(found["spot"].to_numpy(), first[1:]) if len(keys) else []
-    return pd.DataFrame({"row_key": keys, "spots": [p.tobytes() for p in parts]})
+    found = pd.DataFrame({"key": keys, "spot": spots}).drop_duplicates()
+    return _dealt(found["key"].to_numpy(), found["spot"].to_numpy(), buckets)
 
 
 def _repeated(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """Places of the windows that occur more than once, packed by the bucket of their document."""
+    """First words of the windows that occur more than once."""
     here = group["prints"].map(len) == 0
     sent, own = group[~here], group[here]
     repeated = pd.Series(_joined(sent["prints"], np.uint64)).duplicated(keep=False).to_numpy()
     keys = np.concatenate([_keys(sent)[repeated], _keys(own)])
     starts = np.concatenate([_joined(sent["starts"], np.uint32)[repeated], _joined(own["starts"], np.uint32)])
-    bucket = keys % buckets
-    order = np.lexsort((keys, bucket))
-    keys, starts, bucket = keys[order], starts[order], bucket[order]
-    found, first = np.unique(bucket, return_index=True)
-    ends = np.append(first, len(keys))
-    made = [(int(k), *_places(*np.unique(keys[a:b], return_inverse=True), starts[a:b], exact=True)) for k, a, b in zip(found, ends, ends[1:])]
-    return pd.DataFrame(made, columns=["bucket", "keys", "counts", "starts"])
+    return _dealt(keys, starts, buckets)
 
 
-def _gathered(group: pd.DataFrame) -> pd.DataFrame:
-    """First words of repeated windows, one row per document."""
-    keys, starts = _keys(group), _joined(group["starts"], np.uint32)
+def _gathered(group: pd.DataFrame, kind: type) -> pd.DataFrame:
+    """Places of every document, one row each."""
+    keys, starts = _keys(group), _joined(group["starts"], kind)
     order = np.argsort(keys, kind="stable")
     found, first = np.unique(keys[order], return_index=True)
     parts = np.split(starts[order], first[1:]) if len(found) else []
@@ -201,14 +204,16 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, id_col: str = "do
     """
     rows = documents(docs, id_col, text_col).filter("text is not null").select(row_key().alias("row_key"), "text")
     buckets = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BUCKET_BYTES)
-    anchors = rows.mapInArrow(_pack((window + 1) // 2, buckets, exact=False), _PACKED)
-    met = anchors.groupBy("bucket").applyInPandas(_anchored, "row_key long, spots binary")
-    met = met.groupBy("row_key").agg(F.collect_list("spots").alias("spots"))
-    texts = stored(rows.join(met, "row_key"), "anchored-documents")
-    places = texts.mapInArrow(_pack(window, buckets, exact=True), _PACKED)
-    places = places.groupBy("bucket").applyInPandas(lambda group: _repeated(group, buckets), "bucket long, keys binary, counts binary, starts binary")
-    places = places.groupBy("bucket").applyInPandas(_gathered, "row_key long, starts binary")
-    return texts.dropDuplicates(["row_key"]).join(places, "row_key").mapInArrow(per_task(lambda: _cut(window)), "row_key long, n_words long, n_removed long, text string")
+
+    def places(texts: DataFrame, width: int, find: Callable, kind: type) -> DataFrame:
+        packed = texts.mapInArrow(_pack(width, buckets, exact=kind is np.uint32), _PACKED)
+        found = packed.groupBy("bucket").applyInPandas(lambda group: find(group, buckets), "bucket long, keys binary, counts binary, starts binary")
+        return found.groupBy("bucket").applyInPandas(lambda group: _gathered(group, kind), "row_key long, starts binary")
+
+    anchors = places(rows, (window + 1) // 2, _anchored, np.uint16).withColumnRenamed("starts", "spots")
+    texts = stored(rows.join(anchors, "row_key"), "anchored-documents")
+    repeats = places(texts, window, _repeated, np.uint32)
+    return texts.dropDuplicates(["row_key"]).join(repeats, "row_key").mapInArrow(per_task(lambda: _cut(window)), "row_key long, n_words long, n_removed long, text string")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

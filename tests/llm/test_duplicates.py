@@ -157,7 +157,7 @@ def test_windows_around_anchors_hold_every_anchor(monkeypatch):
     for width in (34, 35):
         for anchor in range(0, 700, 13):
             spot = substring_dedup._spots(np.array([anchor])).tobytes()
-            near = substring_dedup.around_anchors([spot], 600, width)
+            near = substring_dedup.around_anchors(spot, 600, width)
             assert all(near[max(0, anchor - width // 2) : anchor + 1])
 
 
