@@ -38,6 +38,8 @@ MISS = 1e-6
 BATCH = 24
 #: Bands with more members than this are compared in blocks of full sets.
 SMALL_BAND = 16
+#: Bits of the filter that drops texts before they are shuffled; it takes at most 524,288 rows to broadcast.
+FILTER_BITS = 1 << 25
 #: Members and shingles of such a block.
 BLOCK_ROWS, BLOCK_SHINGLES = 1_024, 2_000_000
 
@@ -273,6 +275,19 @@ def _groups(docs: DataFrame, width: int, percent: int, id_col: str, text_col: st
     )
 
 
+def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """`rows` without most of those whose id isn't among `ids`, found without shuffling `rows`.
+
+    Each of `ids` sets one bit of a filter of fixed size.  Rows whose bit is
+    unset are dropped; the fuller the filter, the more others pass.
+    """
+    bit = F.pmod("id", F.lit(FILTER_BITS))
+    place, mask = F.shiftright(bit, 6), F.expr(f"shiftleft(1L, cast(pmod(id, {FILTER_BITS}) % 64 as int))")
+    bits = ids.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits"))
+    found = rows.withColumn("place", place).join(F.broadcast(bits), "place").filter(F.col("bits").bitwiseAND(mask) != 0)
+    return found.drop("place", "bits")
+
+
 def _full_sets(rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """Whole shingle sets (id, shingles) of the documents that share a band with another."""
 
@@ -286,5 +301,5 @@ def _full_sets(rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
 
         return work
 
-    texts = rows.select(F.col("row_key").alias("id"), "text").join(members.select("id"), "id")
+    texts = _likely_among(rows.select(F.col("row_key").alias("id"), "text"), members.select("id")).join(members.select("id"), "id")
     return texts.mapInArrow(per_task(make), "id long, shingles array<long>")
