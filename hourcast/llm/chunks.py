@@ -17,17 +17,32 @@ import numpy as np
 CACHE_CHUNKS = 700_000
 
 
+def _end_to_end(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in a row, and where those of each text start and how many they are."""
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return np.concatenate(found), np.cumsum(counts) - counts, counts
+
+
 class ChunkEncoder:
-    """Turns texts into token ids with `encode_many`, which encodes a list of strings."""
+    """Turns texts into token ids with `encode_many`, which encodes a list of strings.
+
+    `encode_chunks`, if given, encodes new chunks faster: it returns ids, and
+    the start and count of those of each chunk.
+    """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[np.ndarray]]):
+    def __init__(
+        self,
+        encode_many: Callable[[list[str]], list[np.ndarray]],
+        encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]] | None = None,
+    ):
         self._encode_many = encode_many
+        self._encode_chunks = encode_chunks or (lambda chunks: _end_to_end(encode_many(chunks)))
         self._reset()
 
     def _reset(self) -> None:
         self._codes = _Codes()
         self._ids = np.empty(0, np.int32)
-        self._starts = np.zeros(1, np.int64)
+        self._starts = self._counts = np.empty(0, np.int64)
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of every text."""
@@ -49,16 +64,15 @@ class ChunkEncoder:
     def _learn(self) -> None:
         if not self._codes.new:
             return
-        found = self._encode_many(self._codes.new)
+        ids, starts, counts = self._encode_chunks(self._codes.new)
         self._codes.new = []
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self._starts[-1]
-        self._ids = np.concatenate([self._ids, *found])
-        self._starts = np.concatenate([self._starts, ends])
+        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
+        self._counts = np.concatenate([self._counts, counts])
+        self._ids = np.concatenate([self._ids, ids])
 
     def _gather(self, codes: np.ndarray) -> np.ndarray:
-        starts = self._starts[codes]
-        counts = self._starts[codes + 1] - starts
-        shift = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+        counts = self._counts[codes]
+        shift = np.repeat(self._starts[codes] - (np.cumsum(counts) - counts), counts)
         return self._ids[shift + np.arange(len(shift))]
 
 

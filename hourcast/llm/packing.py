@@ -31,7 +31,7 @@ SLACK = 1 / 64
 #: Id put after every document.
 END_ID = 0
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+PLACES = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
 def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -88,22 +88,26 @@ def _encoder(path: str) -> ChunkEncoder:
     def plain(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_many(texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; those without line breaks are encoded many at a time, one to a line."""
-        result: list[np.ndarray | None] = [None] * len(texts)
-        single = [i for i, t in enumerate(texts) if len(mark) == 1 and t and "\n" not in t and not t[-1].isspace() and not t.lstrip(" ")[:1].isspace()]
-        for start in range(0, len(single), 512):
-            group = single[start : start + 512]
-            ids = plain(["\n".join(texts[i] for i in group)])[0]
-            parts = np.split(ids, np.flatnonzero(ids == mark[0]))
-            for place, (i, part) in enumerate(zip(group, parts, strict=True)):
-                result[i] = part[1:] if place else part
-        others = [i for i, ids in enumerate(result) if ids is None]
-        for i, ids in zip(others, plain([texts[i] for i in others])):
-            result[i] = ids
-        return result
+    def encode_lines(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of chunks, encoded many at a time with one to a line, and where each one's start and how many they are.
 
-    return ChunkEncoder(encode_many)
+        A chunk that begins with a line break owns the break before its line.
+        """
+        ids, starts, counts, length = [], [], [], 0
+        for at in range(0, len(chunks), 512):
+            group = chunks[at : at + 512]
+            own = np.fromiter((c[0] == "\n" for c in group), bool, len(group))
+            found = plain(["".join(c if c[0] == "\n" else "\n" + c for c in group)])[0]
+            first = np.flatnonzero(found == mark[0])
+            last = np.append(first[1:], len(found))
+            first = first + ~own
+            ids.append(found)
+            starts.append(first + length)
+            counts.append(last - first)
+            length += len(found)
+        return np.concatenate(ids), np.concatenate(starts), np.concatenate(counts)
+
+    return ChunkEncoder(plain, encode_lines if len(mark) == 1 else None)
 
 
 def default_tokenizer() -> str:
@@ -111,16 +115,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", checksums: bool = False) -> DataFrame:
     """Cut every document into pieces with a place in a sequence: one row per piece.
 
     `sequence_id` and `offset` place the piece, `start` is its first token in
-    the document, `doc_tokens` counts the document's tokens with the end id.
+    the document, `doc_tokens` counts the document's tokens with the end id,
+    `ids` are the piece's tokens.  With `checksums`, `ids_crc32` takes the place of
+    `ids`: the CRC-32 of them as little-endian unsigned 32-bit numbers.
     Special tokens written in a text get their ids, as the tokenizer does.
     A missing or empty text is just the end id; repeated rows are packed each;
     other columns are ignored.  Sequence ids are unique but not consecutive.
     """
 
+    schema = ", ".join(f"{name} long" for name in PLACES) + (", ids_crc32 long" if checksums else ", ids array<int>")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, bins = _encoder(tokenizer_path), HarmonicBins(capacity)
@@ -139,9 +147,12 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col:
                     ids.append(tokens)
                     offset += length
                 next_id += 1
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.empty(0, np.int32)]).astype(np.int32)))
-            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), tokens], names=[f.split()[0] for f in PIECES.split(", ")])
+            if checksums:
+                last = pa.array([zlib.crc32(tokens.astype("<u4").tobytes()) for tokens in ids], pa.int64())
+            else:
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                last = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.empty(0, np.int32)]).astype(np.int32)))
+            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), last], names=[*PLACES, "ids_crc32" if checksums else "ids"])
 
         for batch in slices(batches):
             full = []
@@ -155,19 +166,4 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col:
             yield placed(full)
         yield placed(list(bins.rest()))
 
-    return documents(docs, id_col, text_col).mapInArrow(run, PIECES)
-
-
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Replace the `ids` of pieces by `ids_crc32`, the CRC-32 of them as little-endian unsigned 32-bit numbers."""
-    names = [name for name in pieces.columns if name != "ids"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(len(names))
-            data, ends = memoryview(lists.values.to_numpy().astype("<u4")).cast("B"), lists.offsets.to_pylist()
-            found = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(found, pa.int64())], names=[*names, "ids_crc32"])
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.select(*names).dtypes)
-    return pieces.select(*names, "ids").mapInArrow(run, f"{schema}, ids_crc32 long")
+    return documents(docs, id_col, text_col).mapInArrow(run, schema)

@@ -46,8 +46,8 @@ def sixteen_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = packing.pack(read_table(spark, sf_dir, "documents"), packing.default_tokenizer())
-    return packing.with_checksum(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    placed = packing.pack(read_table(spark, sf_dir, "documents"), packing.default_tokenizer(), checksums=True)
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

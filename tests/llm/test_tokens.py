@@ -2,6 +2,8 @@
 
 import os
 import random
+import struct
+import zlib
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -44,6 +46,12 @@ def test_pieces_hold_every_id_once(frame):
     assert max(held.values()) <= packing.CAPACITY
 
 
+def test_checksums_are_those_of_the_ids(frame):
+    docs, path = frame(ODD).coalesce(1), packing.default_tokenizer()
+    rows = {(p.sequence_id, p.offset): p.ids_crc32 for p in packing.pack(docs, path, checksums=True).collect()}
+    assert rows == {(p.sequence_id, p.offset): zlib.crc32(struct.pack(f"<{p.length}I", *p.ids)) for p in packing.pack(docs, path).collect()}
+
+
 def test_packing_no_rows(frame):
     assert packing.pack(frame(["a"]).filter(F.lit(False)), packing.default_tokenizer()).count() == 0
 
