@@ -117,6 +117,8 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation{1} either version {2} of the License, or
 (at your option) any later version.
 """
+_ONLY = _GPL.replace("either version", "version").replace("License, or\n(at your option) any later version.", "License.")
+_LESSER, _LIBRARY = ("General Public", "Lesser General Public"), ("This program", "This library")
 HEADERS = {
     "BSD-2-Clause": _BSD,
     "BSD-3-Clause": _BSD + """
@@ -146,6 +148,14 @@ copyright notice and this permission notice appear in all copies.
 """,
     "GPL-3.0-or-later": _GPL.format(":", ",", 3),
     "GPL-2.0-or-later": _GPL.format(";", ";", 2),
+    "GPL-3.0-only": _ONLY.format(":", ",", 3),
+    "GPL-2.0-only": _ONLY.format(";", ";", 2),
+    "LGPL-2.1-or-later": _GPL.format(";", ";", 2.1).replace(*_LESSER).replace(*_LIBRARY),
+    "LGPL-2.1-only": _ONLY.format(";", ";", 2.1).replace(*_LESSER).replace(*_LIBRARY),
+    "LGPL-3.0-or-later": _GPL.format(":", ",", 3).replace(*_LESSER),
+    "LGPL-3.0-only": _ONLY.format(":", ",", 3).replace(*_LESSER),
+    "AGPL-3.0-or-later": _GPL.format(":", ",", 3).replace("General Public", "Affero General Public"),
+    "AGPL-3.0-only": _ONLY.format(":", ",", 3).replace("General Public", "Affero General Public"),
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -170,6 +180,25 @@ def test_every_rule_has_a_header():
     assert {name for name, wanted in licenses.RULES if not wanted[0].startswith("named ")} == set(HEADERS)
 
 
+@pytest.mark.parametrize("text, names", [
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+    ("// SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0", ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0) AND isc", ["MIT", "Apache-2.0", "ISC"]),
+    ("SPDX-License-Identifier: MIT and more words", ["MIT"]),
+    ("SPDX-License-Identifier: Unknown-1.0", []),
+    ("This project is licensed under the MIT License - see the LICENSE file", ["MIT"]),
+    ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", ["MIT"]),
+    ("Creative Commons Attribution 4.0 International", ["CC-BY-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+     "version 2 as published by the Free Software Foundation.", ["GPL-2.0-only"]),
+    (HEADERS["ISC"].replace("and/or", "and"), ["ISC"]),
+    ("We talked about Creative Commons Attribution 4.0 International for hours.", []),
+])
+def test_ways_to_name_a_license(text, names):
+    assert licenses.licenses_of(text) == names
+
+
 @pytest.mark.parametrize("name", licenses.NAMES)
 def test_every_license_name_is_found_alone(name):
     assert licenses.licenses_of(f"Some text.\nReleased under {name.upper()}.\nMore") == [licenses.NAMES[name]]
