@@ -94,25 +94,38 @@ def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], str]
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def vocabulary_hits(texts: pd.Series) -> pd.DataFrame:
+def vocabulary_hits(texts: pd.Series, strict: Iterable[str] = STRICT_TERMS, soft: Iterable[str] = SOFT_TERMS) -> pd.DataFrame:
     """Strict and soft terms of each URL, sorted; escapes like ``%2F`` are read as the characters they stand for."""
-    found = [term_hits(unquote(t)) if t else (set(), set()) for t in texts]
+    found = [term_hits(unquote(t), strict, soft) if t else (set(), set()) for t in texts]
     return pd.DataFrame({"strict": [sorted(a) for a, _ in found], "soft": [sorted(b) for _, b in found]})
 
 
-def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    strict: Iterable[str] = STRICT_TERMS,
+    soft: Iterable[str] = SOFT_TERMS,
+    soft_limit: int = SOFT_LIMIT,
+    rules: dict[tuple[str, str], str] = PATH_RULES,
+) -> DataFrame:
     """Host, path, rule and verdict of every URL: one row per row of `pages`.
 
     Rules decide where one fits, else the vocabulary does over the whole URL.
     A missing URL or one without ``://`` has an empty host and path; a missing
     one is allowed.  Other columns are ignored; repeated rows are judged each.
     """
+    strict, soft = tuple(strict), tuple(soft)
+
+    def find(texts: pd.Series) -> pd.DataFrame:
+        return vocabulary_hits(texts, strict, soft)
+
     url = F.col(url_col).cast("string")
     rows = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), F.coalesce(url, F.lit("")).alias("url"))
-    rows = rows.withColumn("by_rule", matching_rule(F.col("host"), F.col("path")))
-    hits = F.pandas_udf(vocabulary_hits, "strict array<string>, soft array<string>")
+    rows = rows.withColumn("by_rule", matching_rule(F.col("host"), F.col("path"), rules))
+    hits = F.pandas_udf(find, "strict array<string>, soft array<string>")
     rows = rows.withColumn("terms", hits("url"))
-    rejected = (F.size("terms.strict") > 0) | (F.size("terms.soft") >= SOFT_LIMIT)
+    rejected = (F.size("terms.strict") > 0) | (F.size("terms.soft") >= soft_limit)
     verdict = F.coalesce(F.col("by_rule.verdict"), F.when(rejected, "block").otherwise("allow"))
     return rows.select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"), verdict.alias("verdict"),

@@ -94,6 +94,13 @@ def test_url_verdicts(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(urls.values())
 
 
+def test_terms_and_rules_of_ones_own(spark):
+    urls = ["http://a.org/xxx", "http://a.org/tulips", "http://a.org/rose/oak", "http://b.org/rose", "http://c.org/rose/oak/elm"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, strict=["tulip tulips"], soft=["rose", "oak", "elm"], soft_limit=3, rules={("b.org", "/"): "block"})
+    assert [r.verdict for r in found.orderBy("page_id").collect()] == ["allow", "block", "allow", "block", "block"]
+
+
 def test_licenses(frame):
     mit = licenses.SENTENCES["mit_grant"] + ":\n\n" + licenses.SENTENCES["mit_notice"].replace("copies or", "copies\n * or") + "."
     texts = ["text\nLicensed under CC BY-NC 4.0.\nmore", mit, "Released under the MIT Licence, not really", "# SPDX-License-Identifier: apache-2.0", None, "",
