@@ -185,12 +185,16 @@ def published_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_append(
     spark: SparkSession, landing: str, out_root: str, quarantine_root: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = 1, interval: str | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
-    """Flatten payload rows as they land: hourly rows to `out_root`, invalid rows verbatim to quarantine."""
+    """Flatten payload rows as they land: hourly rows to `out_root`, invalid rows verbatim to quarantine.
+
+    A trigger takes all files that have landed, so that a backlog is decoded in parallel.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = P.with_verdict(batch).persist()
+        # Only invalid rows need their body again; the valid ones are kept decoded, which is far smaller.
+        v = P.with_verdict(batch).withColumn("body", F.when(~F.col("valid"), F.col("body"))).persist()
         keep = ["run_id", "loc_ord"]
         P.typed_hourly(P.explode_valid_hours(v, keep), keep).write.mode("overwrite").parquet(
             _batch_path(out_root, batch_id)

@@ -103,3 +103,23 @@ def test_hourly_stream_appends_once_and_quarantines(spark, tmp_path):
     assert sorted(r.reason for r in quarantined) == ["json", "status"]
     assert all(r.body == rows[r.loc_ord - 1][4] for r in quarantined)
     assert P.REASONS[:2] == ["status", "json"]
+
+
+def _land(spark, landing, *rows):
+    from hourcast.schemas import PAYLOADS
+
+    for row in rows:
+        spark.createDataFrame([row], PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+
+
+def _batches(root):
+    return sorted(p.name for p in root.glob("batch=*"))
+
+
+def test_hourly_stream_takes_a_backlog_in_one_trigger(spark, tmp_path):
+    t = dt.datetime(2026, 3, 9)
+    landing, out, bad, ckpt = (str(tmp_path / n) for n in ("landing", "out", "bad", "ckpt"))
+    _land(spark, landing, *[(8, i, 200, t, _body("A", [0, 1])) for i in range(3)])
+    SJ.stream_hourly_append(spark, landing, out, bad, ckpt).awaitTermination()
+    assert _batches(tmp_path / "out") == ["batch=0"]
+    assert SJ.read_batches(spark, out, "run_id BIGINT").count() == 6
