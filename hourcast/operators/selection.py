@@ -39,6 +39,19 @@ def hourly_of_winners(winners: DataFrame, keep: list[str]) -> DataFrame:
     return typed_hourly(explode_parsed(winners, keep), keep)
 
 
+_KEYS = ["loc_ord", "run_id", "fetched_at"]
+
+
+def newest_keys(valid: DataFrame) -> DataFrame:
+    """Per location the greatest run_id, and the latest fetched_at in it."""
+    return valid.groupBy("loc_ord").agg(F.max(F.struct("run_id", "fetched_at")).alias("k")).select("loc_ord", "k.*")
+
+
+def with_keys(payloads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The payloads whose loc_ord, run_id and fetched_at are among `keys`."""
+    return payloads.join(checked_broadcast(keys), _KEYS, "left_semi")
+
+
 def latest_per_location(payloads: DataFrame) -> DataFrame:
     """Hourly rows of each location's newest valid payload across all runs.
 
@@ -48,10 +61,8 @@ def latest_per_location(payloads: DataFrame) -> DataFrame:
     The newest valid payload is found on its keys alone; only bodies with those
     keys are then kept decoded.
     """
-    keys = ["loc_ord", "run_id", "fetched_at"]
-    valid = with_verdict(payloads).filter("valid")
-    newest = checkpointed(valid.groupBy("loc_ord").agg(F.max(F.struct("run_id", "fetched_at")).alias("k")).select("loc_ord", "k.*"))
-    decoded = decoded_with_tie_body(payloads.join(checked_broadcast(newest), keys, "left_semi"), keys, [])
+    newest = checkpointed(newest_keys(with_verdict(payloads).filter("valid")))
+    decoded = decoded_with_tie_body(with_keys(payloads, newest), _KEYS, [])
     winners = pick_winners(decoded.filter(F.col("valid")), ["loc_ord"], newest_first_key())
     return hourly_of_winners(winners, ["loc_ord", "run_id"])
 

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.operators import deliveries as D
 from hourcast.operators import payloads as P
-from hourcast.operators.ordering import newest_first_key
-from hourcast.operators.selection import hourly_of_winners
+from hourcast.operators.selection import latest_per_location, newest_keys, with_keys
 from hourcast.plans import snapshot as S
 from hourcast.plans.history_load import typed_history
 from hourcast.plans.tables import publish, published_path
 from hourcast.schemas import DELIVERED_LINES, FETCH_RUNS, PAYLOADS, SNAPSHOT
-from hourcast.session import path_exists
+from hourcast.session import checkpointed, path_exists
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -207,50 +206,41 @@ def stream_hourly_append(
     return _start(_read(spark, landing, PAYLOADS, max_files), handle, checkpoint, available_now, interval)
 
 
-_WINNERS = "loc_ord BIGINT, run_id BIGINT, fetched_at TIMESTAMP, body STRING, seen_in BIGINT"
+_WINNERS = "loc_ord BIGINT, run_id BIGINT, fetched_at TIMESTAMP, body STRING"
 
 
 def stream_latest_per_location(
     spark: SparkSession, landing: str, root: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = 1, interval: str | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain each location's rows from its newest valid payload as payloads land.
 
-    A streaming aggregation per location keeps the winning payload in Spark's
-    state store (greater run_id, then later fetched_at, then smaller body;
-    the body is kept as the last tie-breaker).  In update mode each batch
-    emits only the locations whose winner changed, written under
-    `root/winners/batch=<id>`; a location's rows therefore change all at
-    once, and a late payload of an older run loses and changes nothing.
+    Each batch finds its newest valid payload per location and writes those
+    that don't lose against an earlier batch under `root/winners/batch=<id>`
+    (greater run_id, then later fetched_at; `latest_rows` lets the smaller
+    body decide between equals).  A location's rows therefore change all at
+    once, and a late payload of an older run changes nothing.  The stream
+    must be the only writer of `root`.  Payloads are compared by their keys,
+    so bodies move only when they are written.
     """
-    valid = P.with_verdict(_read(spark, landing, PAYLOADS, max_files)).filter(F.col("valid"))
-    ranked = valid.select("loc_ord", "run_id", "fetched_at", "body").withColumn("tie_body", F.col("body"))
-    best = ranked.groupBy("loc_ord").agg(
-        F.min_by(F.struct("run_id", "fetched_at", "body"), newest_first_key()).alias("_w")
-    )
+    winners = f"{root.rstrip('/')}/winners"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "loc_ord",
-            F.col("_w")["run_id"].alias("run_id"),
-            F.col("_w")["fetched_at"].alias("fetched_at"),
-            F.col("_w")["body"].alias("body"),
-            F.lit(batch_id).cast("bigint").alias("seen_in"),
-        ).write.mode("overwrite").parquet(_batch_path(f"{root.rstrip('/')}/winners", batch_id))
+        # A batch that is run again must not meet its own rows.
+        earlier = read_batches(spark, winners, _WINNERS).filter(F.col("batch") < batch_id)
+        held = newest_keys(earlier).select("loc_ord", F.struct("run_id", "fetched_at").alias("_held"))
+        newest = newest_keys(P.with_verdict(batch).filter("valid")).join(held, "loc_ord", "left")
+        newest = checkpointed(newest.filter(F.col("_held").isNull() | (F.struct("run_id", "fetched_at") >= F.col("_held"))).drop("_held"))
+        rows = P.with_verdict(with_keys(batch, newest)).filter("valid")
+        rows.select("loc_ord", "run_id", "fetched_at", "body").write.mode("overwrite").parquet(_batch_path(winners, batch_id))
 
-    writer = best.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "5 minutes")
-    return writer.start()
+    return _start(_read(spark, landing, PAYLOADS, max_files), handle, checkpoint, available_now, interval or "5 minutes")
 
 
 def latest_rows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows of the current winners kept by `stream_latest_per_location`."""
-    updates = read_batches(spark, f"{root.rstrip('/')}/winners", _WINNERS)
-    current = updates.groupBy("loc_ord").agg(
-        F.max_by(F.struct("run_id", "fetched_at", "body"), "seen_in").alias("_w")
-    ).select("loc_ord", F.col("_w")["run_id"].alias("run_id"), F.col("_w")["body"].alias("body"))
-    parsed = P.with_parsed_body(current)
-    return hourly_of_winners(parsed.select("loc_ord", "run_id", "_p"), ["loc_ord", "run_id"])
+    winners = read_batches(spark, f"{root.rstrip('/')}/winners", _WINNERS)
+    return latest_per_location(winners.withColumn("status", F.lit(200)))
 
 
 def stream_payload_windows(

@@ -123,3 +123,21 @@ def test_hourly_stream_takes_a_backlog_in_one_trigger(spark, tmp_path):
     SJ.stream_hourly_append(spark, landing, out, bad, ckpt).awaitTermination()
     assert _batches(tmp_path / "out") == ["batch=0"]
     assert SJ.read_batches(spark, out, "run_id BIGINT").count() == 6
+
+
+def test_latest_stream_writes_only_payloads_that_do_not_lose(spark, tmp_path):
+    t = dt.datetime(2026, 3, 9)
+    landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
+
+    def cities(*rows):
+        _land(spark, landing, *rows)
+        SJ.stream_latest_per_location(spark, landing, root, ckpt).awaitTermination()
+        return sorted((r.loc_ord, r.run_id, r.city) for r in SJ.latest_rows(spark, root).collect())
+
+    assert cities((8, 1, 200, t, _body("B", [0])), (7, 1, 200, t, _body("old", [0])), (7, 2, 200, t, _body("C", [0]))) == [(1, 8, "B"), (2, 7, "C")]
+    assert _batches(tmp_path / "root" / "winners") == ["batch=0"]
+    # Equal keys: the smaller body wins, also against an earlier batch.  An invalid or older payload changes nothing.
+    assert cities((8, 1, 200, t, _body("A", [0])), (6, 2, 200, t, _body("late", [0])), (9, 2, 503, t, None)) == [(1, 8, "A"), (2, 7, "C")]
+    assert cities((8, 1, 200, t, _body("Z", [0])), (8, 2, 200, t, _body("D", [0]))) == [(1, 8, "A"), (2, 8, "D")]
+    kept = SJ.read_batches(spark, f"{root}/winners", "loc_ord BIGINT").collect()
+    assert sorted((r.batch, r.loc_ord, r.run_id) for r in kept) == [(0, 1, 8), (0, 2, 7), (1, 1, 8), (2, 1, 8), (2, 2, 8)]
