@@ -245,14 +245,15 @@ def latest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_payload_windows(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, lateness: str,
-    available_now: bool = True, max_files: int | None = 1, interval: str | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Counts of payload rows and failed ones per five-minute fetched_at window.
 
     State is bounded by a watermark on fetched_at.  `lateness` must cover the
     latest row that is to count, since later ones are dropped;
     the query runs in update mode and each batch writes the windows it
-    changed, so the newest row per window is its current count.
+    changed, so the newest row per window is its current count.  A trigger
+    takes all files that have landed, so that a backlog is decoded in parallel.
     """
     v = P.with_verdict(_read(spark, landing, PAYLOADS, max_files))
     counts = (

@@ -141,3 +141,13 @@ def test_latest_stream_writes_only_payloads_that_do_not_lose(spark, tmp_path):
     assert cities((8, 1, 200, t, _body("Z", [0])), (8, 2, 200, t, _body("D", [0]))) == [(1, 8, "A"), (2, 8, "D")]
     kept = SJ.read_batches(spark, f"{root}/winners", "loc_ord BIGINT").collect()
     assert sorted((r.batch, r.loc_ord, r.run_id) for r in kept) == [(0, 1, 8), (0, 2, 7), (1, 1, 8), (2, 1, 8), (2, 2, 8)]
+
+
+def test_window_stream_takes_a_backlog_in_one_trigger(spark, tmp_path):
+    t = dt.datetime(2026, 3, 9)
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    _land(spark, landing, *[(8, i, 200, t.replace(minute=i * 3), _body("A", [0])) for i in range(3)], (8, 3, 503, t, None))
+    SJ.stream_payload_windows(spark, landing, out, ckpt, lateness="1 day").awaitTermination()
+    seen = {r.seen_in for r in SJ.read_batches(spark, out, "seen_in BIGINT").collect()}
+    assert seen == {0}
+    assert sorted((r.window_start.minute, r.n_rows, r.n_failed) for r in SJ.window_counts(spark, out).collect()) == [(0, 3, 1), (5, 1, 0)]
