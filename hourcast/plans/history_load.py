@@ -102,7 +102,8 @@ def reconcile(lines: DataFrame, table: str, root: str) -> DataFrame:
     """
     delivered = typed_history(D.accepted_rows(lines).join(D.distinct_deliveries(lines), "file_id", "left_semi"))
     names = HISTORY.names
-    known = delivered.distinct().select(*[F.col(c).alias(f"known_{c}") for c in names])
+    # Sorted, as compressed files look small enough to be sent whole to every task.
+    known = delivered.distinct().select(*[F.col(c).alias(f"known_{c}") for c in names]).hint("merge")
     other = lines.sparkSession.table(table).join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in names], "left_anti")
     return replace_rows(other.select(*names).unionByName(delivered), table, root)
 

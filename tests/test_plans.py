@@ -257,3 +257,11 @@ def test_reconciled_history_counts_every_delivery_once(spark, tmp_path):
     for _ in range(2):
         found = sorted((r.hour, str(r.temperature_c)) for r in L.reconcile(lines, table, str(tmp_path / "new")).collect())
         assert found == [(3, "1.0"), (3, "1.0"), (4, "None"), (4, "nan"), (4, "nan"), (5, "1.0"), (5, "1.0")]
+
+
+def test_reconcile_sends_no_delivery_whole_to_every_task(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame(_delivery(1, "a", "B,2026-02-02,3,1,1,0"), LINES)
+    monkeypatch.setattr(L, "replace_rows", lambda df, table, root: df)
+    plan = L.reconcile(lines, _history_table(spark, tmp_path), "")._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
