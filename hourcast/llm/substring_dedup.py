@@ -32,8 +32,8 @@ from hourcast.llm.words import WordHashes, text_bytes, window_hashes
 
 #: Consecutive words that make a repeat.
 WINDOW = 35
-#: Text that a worker looks through at once for its own repeats.
-SLICE_BYTES = 16_000_000
+#: Text that a worker looks through at once for its own repeats; it needs about 20 times as much memory.
+SLICE_BYTES = 8_000_000
 #: Text whose windows are compared in one task.
 BUCKET_BYTES = 16_000_000
 #: Anchors are placed to so many words, and counted up to so many places, after which the count starts anew.
@@ -58,12 +58,12 @@ def around_anchors(spots: bytes, n: int, width: int) -> np.ndarray:
 def _windows(batch: pa.RecordBatch, width: int, hashes: WordHashes, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprint, row and first word of the windows of a slice; with `exact`, of those around anchors."""
     found = [window_hashes(hashes.of(text_bytes(t)), width) for t in batch.column("text").to_pylist()]
-    at = [np.arange(len(f)) for f in found]
+    at = [np.arange(len(f), dtype=np.uint32) for f in found]
     if exact:
-        at = [np.flatnonzero(around_anchors(spots, len(f), width)) for f, spots in zip(found, batch.column("spots").to_pylist())]
+        at = [np.flatnonzero(around_anchors(spots, len(f), width)).astype(np.uint32) for f, spots in zip(found, batch.column("spots").to_pylist())]
         found = [f[a] for f, a in zip(found, at)]
     rows = np.repeat(np.arange(len(found), dtype=np.int32), np.fromiter(map(len, found), np.int64, len(found)))
-    return np.concatenate([*found, np.empty(0, np.uint64)]), rows, np.concatenate([*at, np.empty(0, np.int64)]).astype(np.uint32)
+    return np.concatenate([*found, np.empty(0, np.uint64)]), rows, np.concatenate([*at, np.empty(0, np.uint32)])
 
 
 def _spots(starts: np.ndarray) -> np.ndarray:

@@ -1,8 +1,10 @@
 """Near duplicates and repeated passages against brute force on made-up rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -203,3 +205,17 @@ def test_rejected_rows_go_without_an_id(spark):
     docs = spark.createDataFrame([(None, good[0]), (None, "short"), (1, good[1]), (1, "short"), (2, None)], "doc_id long, text string")
     docs = docs.selectExpr("doc_id", "text", "'en' lang", "'web' source", "0L n_chars")
     assert sorted(r.text for r in corpus_pipeline.reject_outliers(spark, docs, "").collect()) == sorted(good[:2])
+
+
+def test_windows_of_much_text_are_packed_in_little_memory():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(10_000, 20_000, 170_000).tolist())) for _ in range(16)]
+    batch = pa.RecordBatch.from_pydict({"row_key": list(range(16)), "text": texts})
+    tracemalloc.start()
+    try:
+        for _ in substring_dedup._pack(18, 2, exact=False)(iter([batch])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 105_000_000
