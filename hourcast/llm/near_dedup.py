@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.components import connected_components
-from hourcast.llm.tables import documents, per_task, row_key, spare_name, stored
+from hourcast.llm.tables import documents, likely_among, per_task, row_key, spare_name, stored
 from hourcast.llm.words import WordHashes, text_bytes, window_hashes
 
 #: Values of a MinHash signature that make up a band.
@@ -38,8 +38,6 @@ MISS = 1e-6
 BATCH = 24
 #: Bands with more members than this are compared in blocks of full sets.
 SMALL_BAND = 16
-#: Bits of the filter that drops texts before they are shuffled; it takes at most 524,288 rows to broadcast.
-FILTER_BITS = 1 << 25
 #: Members and shingles of such a block.
 BLOCK_ROWS, BLOCK_SHINGLES = 1_024, 2_000_000
 
@@ -145,22 +143,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _shared_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Set and number of every shingle that several sets hold, ordered by that number, which counts from 0."""
+    every = np.concatenate(sets)
+    order = np.argsort(every)
+    every = every[order]
+    same = every[1:] == every[:-1]
+    del every
+    before, after = np.concatenate([[False], same]), np.concatenate([same, [False]])
+    shared = before | after
+    rows = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))[order[shared]]
+    return rows, np.cumsum(~before[shared], dtype=np.int32) - 1
+
+
 def link_sets(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
     """For each set the number of the first one that links lead to; sets of equal group count as linked."""
     m, sizes = len(sets), np.fromiter(map(len, sets), np.int64, len(sets))
-    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    column, rows = (np.cumsum(shared) - 1)[codes], np.repeat(np.arange(m), sizes)
-    rows, column = rows[shared[codes]], column[shared[codes]]
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
+    rows, column = _shared_shingles(sets)
     both = np.zeros((m, m), np.float32)
-    for start in range(0, int(shared.sum()), 2048):
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
         low, high = np.searchsorted(column, (start, start + 2048))
         has = np.zeros((m, 2048), np.float32)
         has[rows[low:high], column[low:high] - start] = 1
         both += has @ has.T
-    close = 100 * both >= percent * (sizes[:, None] + sizes[None] - both)
+    close = np.empty((m, m), bool)
+    for i in range(m):
+        close[i] = 100 * both[i].astype(float) >= percent * (sizes[i] + sizes - both[i])
     _, group = np.unique(groups, return_inverse=True)
     label = np.arange(m, dtype=np.int32)
     while True:
@@ -275,19 +283,6 @@ def _groups(docs: DataFrame, width: int, percent: int, id_col: str, text_col: st
     )
 
 
-def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """`rows` without most of those whose id isn't among `ids`, found without shuffling `rows`.
-
-    Each of `ids` sets one bit of a filter of fixed size.  Rows whose bit is
-    unset are dropped; the fuller the filter, the more others pass.
-    """
-    bit = F.pmod("id", F.lit(FILTER_BITS))
-    place, mask = F.shiftright(bit, 6), F.expr(f"shiftleft(1L, cast(pmod(id, {FILTER_BITS}) % 64 as int))")
-    bits = ids.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits"))
-    found = rows.withColumn("place", place).join(F.broadcast(bits), "place").filter(F.col("bits").bitwiseAND(mask) != 0)
-    return found.drop("place", "bits")
-
-
 def _full_sets(rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """Whole shingle sets (id, shingles) of the documents that share a band with another."""
 
@@ -301,5 +296,5 @@ def _full_sets(rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
 
         return work
 
-    texts = _likely_among(rows.select(F.col("row_key").alias("id"), "text"), members.select("id")).join(members.select("id"), "id")
+    texts = likely_among(rows.select(F.col("row_key").alias("id"), "text"), members.select("id")).join(members.select("id"), "id")
     return texts.mapInArrow(per_task(make), "id long, shingles array<long>")

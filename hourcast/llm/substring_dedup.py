@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.quality import covered
-from hourcast.llm.tables import documents, per_task, row_key, slices, spare_name, stored
+from hourcast.llm.tables import documents, likely_among, per_task, row_key, slices, spare_name, stored
 from hourcast.llm.words import WordHashes, text_bytes, window_hashes
 
 #: Consecutive words that make a repeat.
@@ -210,8 +210,9 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, id_col: str = "do
         found = packed.groupBy("bucket").applyInPandas(lambda group: find(group, buckets), "bucket long, keys binary, counts binary, starts binary")
         return found.groupBy("bucket").applyInPandas(lambda group: _gathered(group, kind), "row_key long, starts binary")
 
-    anchors = places(rows, (window + 1) // 2, _anchored, np.uint16).withColumnRenamed("starts", "spots")
-    texts = stored(rows.join(anchors, "row_key"), "anchored-documents")
+    anchors = stored(places(rows, (window + 1) // 2, _anchored, np.uint16).withColumnRenamed("starts", "spots"), "anchors")
+    likely = likely_among(rows.withColumn("id", F.col("row_key")), anchors.select(F.col("row_key").alias("id"))).drop("id")
+    texts = stored(likely.join(anchors, "row_key"), "anchored-documents")
     repeats = places(texts, window, _repeated, np.uint32)
     return texts.dropDuplicates(["row_key"]).join(repeats, "row_key").mapInArrow(per_task(lambda: _cut(window)), "row_key long, n_words long, n_removed long, text string")
 

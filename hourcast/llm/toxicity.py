@@ -37,7 +37,7 @@ LEAST_DOCUMENTS = 5
 LEAST_CONTRAST = 4.0
 STEPS, RATE, DECAY = 600, 0.05, 1e-5
 #: Distinct words to remember while scoring; it only saves time.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -51,6 +51,22 @@ def _word_id(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _counted(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of several arrays in order, and how often each occurs; sorted in place to save memory."""
+    every = np.concatenate(words)
+    every.sort()
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(every), 1), bool), every[1:] != every[:-1]]))
+    return every[first], np.diff(first, append=len(every))
+
+
+def _places(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Where in the sorted `vocabulary` those of `words` are that it holds."""
+    at = np.searchsorted(vocabulary, words)
+    inside = at < len(vocabulary)
+    at, words = at[inside], words[inside]
+    return at[vocabulary[at] == words]
+
+
 def fit_pu(words: list[np.ndarray], toxic: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit word weights to documents given as arrays of word ids: (word ids, weights, bias).
 
@@ -58,18 +74,19 @@ def fit_pu(words: list[np.ndarray], toxic: np.ndarray, prior: float) -> tuple[np
     risk is ``prior * R_p(toxic) + max(0, R_u(clean) - prior * R_p(clean))``
     with logistic loss; where the second part is negative, a step raises it.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
     n_toxic, n_open = max(int(toxic.sum()), 1), max(int((~toxic).sum()), 1)
-    vocabulary, at, found = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-    among_toxic = np.bincount(at, np.repeat(toxic, sizes), len(vocabulary))
+    vocabulary, found = _counted(words)
+    among_toxic = np.zeros(len(vocabulary))
+    if toxic.any():
+        ids, times = _counted([w for w, t in zip(words, toxic) if t])
+        among_toxic[np.searchsorted(vocabulary, ids)] = times
     share = found / (n_toxic + n_open)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_open)) + 1e-12
     contrast = np.abs(among_toxic / n_toxic - (found - among_toxic) / n_open) / error
     keep = (found >= LEAST_DOCUMENTS) & (contrast >= LEAST_CONTRAST)
-    place = np.cumsum(keep) - 1
-    rows = np.repeat(np.arange(len(words)), sizes)[keep[at]]
-    columns = place[at[keep[at]]]
     vocabulary = vocabulary[keep]
+    places = [_places(w, vocabulary) for w in words]
+    rows, columns = np.repeat(np.arange(len(words)), list(map(len, places))), np.concatenate(places)
     w, moment, spread = np.zeros(len(vocabulary) + 1), 0.0, 0.0
     w[-1] = np.log(prior / (1 - prior))
     for step in range(1, STEPS + 1):

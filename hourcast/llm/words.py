@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 #: Entries a fingerprint cache may hold before it starts anew; it only saves time.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 100_000
 
 _FIRST, _BOTH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
