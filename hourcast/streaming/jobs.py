@@ -182,6 +182,18 @@ def published_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def decoded_or_rejected(payloads: DataFrame) -> DataFrame:
+    """Payload rows with their verdict and decoded body, to be kept while both outputs are written.
+
+    Only invalid rows need their body again; the valid ones are far smaller
+    decoded.  The verdict's intermediate columns are left out: as an output,
+    `_json_ok` makes Spark decode every body a second time.
+    """
+    body = F.when(~F.col("valid"), F.col("body")).alias("body")
+    columns = [body if c == "body" else F.col(c) for c in PAYLOADS.names]
+    return P.with_verdict(payloads).select(*columns, "reason", "valid", P.PARSED)
+
+
 def stream_hourly_append(
     spark: SparkSession, landing: str, out_root: str, quarantine_root: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = None, interval: str | None = None,
@@ -192,8 +204,7 @@ def stream_hourly_append(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Only invalid rows need their body again; the valid ones are kept decoded, which is far smaller.
-        v = P.with_verdict(batch).withColumn("body", F.when(~F.col("valid"), F.col("body"))).persist()
+        v = decoded_or_rejected(batch).persist()
         keep = ["run_id", "loc_ord"]
         P.typed_hourly(P.explode_valid_hours(v, keep), keep).write.mode("overwrite").parquet(
             _batch_path(out_root, batch_id)

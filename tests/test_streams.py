@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from hourcast.operators import deliveries as D
 from hourcast.streaming import jobs as SJ
 from tests.compare import assert_same_bag
@@ -125,6 +127,21 @@ def test_hourly_stream_takes_a_backlog_in_one_trigger(spark, tmp_path):
     assert SJ.read_batches(spark, out, "run_id BIGINT").count() == 6
 
 
+def test_hourly_stream_keeps_only_what_it_writes(spark, tmp_path, monkeypatch):
+    t = dt.datetime(2026, 3, 9)
+    landing, out, bad, ckpt = (str(tmp_path / n) for n in ("landing", "out", "bad", "ckpt"))
+    # Made-up payloads: missing keys, an empty body and a repeat must come out as they landed.
+    _land(spark, landing, (8, None, 200, None, _body("A", [0])), (None, 1, 200, t, ""), (8, 2, None, None, None), (8, 2, None, None, None))
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    SJ.stream_hourly_append(spark, landing, out, bad, ckpt).awaitTermination()
+    # Any further column of the verdict would decode the bodies again.
+    assert kept == [["run_id", "loc_ord", "status", "fetched_at", "body", "reason", "valid", "_p"]]
+    assert [(r.run_id, r.loc_ord, r.city) for r in SJ.read_batches(spark, out, "run_id BIGINT").collect()] == [(8, None, "A")]
+    rejected = SJ.read_batches(spark, bad, "reason STRING").drop("batch").collect()
+    assert_same_bag(rejected, [(None, 1, 200, t, "", "json"), *[(8, 2, None, None, None, "status")] * 2])
+
+
 def test_latest_stream_writes_only_payloads_that_do_not_lose(spark, tmp_path):
     t = dt.datetime(2026, 3, 9)
     landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
