@@ -52,16 +52,19 @@ def with_keys(payloads: DataFrame, keys: DataFrame) -> DataFrame:
     return payloads.join(checked_broadcast(keys), _KEYS, "left_semi")
 
 
-def latest_per_location(payloads: DataFrame) -> DataFrame:
+def latest_per_location(payloads: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Hourly rows of each location's newest valid payload across all runs.
 
     Newest = greatest run_id, then latest fetched_at, then smallest body text;
     exact copies count once.  A winning payload with no hours gives no rows.
 
     The newest valid payload is found on its keys alone; only bodies with those
-    keys are then kept decoded.
+    keys are then kept decoded.  Where all payloads are known to be valid, pass
+    their `newest_keys` as `newest`, which saves decoding every body to find them.
     """
-    newest = checkpointed(newest_keys(with_verdict(payloads).filter("valid")))
+    if newest is None:
+        newest = newest_keys(with_verdict(payloads).filter("valid"))
+    newest = checkpointed(newest)
     decoded = decoded_with_tie_body(with_keys(payloads, newest), _KEYS, [])
     winners = pick_winners(decoded.filter(F.col("valid")), ["loc_ord"], newest_first_key())
     return hourly_of_winners(winners, ["loc_ord", "run_id"])

@@ -231,8 +231,8 @@ def stream_latest_per_location(
     (greater run_id, then later fetched_at; `latest_rows` lets the smaller
     body decide between equals).  A location's rows therefore change all at
     once, and a late payload of an older run changes nothing.  The stream
-    must be the only writer of `root`.  Payloads are compared by their keys,
-    so bodies move only when they are written.
+    must be the only writer of `root`.  Payloads are decoded once and compared
+    by their keys, so bodies move only when they are written.
     """
     winners = f"{root.rstrip('/')}/winners"
 
@@ -240,9 +240,13 @@ def stream_latest_per_location(
         # A batch that is run again must not meet its own rows.
         earlier = read_batches(spark, winners, _WINNERS).filter(F.col("batch") < batch_id)
         held = newest_keys(earlier).select("loc_ord", F.struct("run_id", "fetched_at").alias("_held"))
-        newest = newest_keys(P.with_verdict(batch).filter("valid")).join(held, "loc_ord", "left")
+        checked = checkpointed(P.with_verdict(batch).select("loc_ord", "run_id", "fetched_at", "valid"))
+        newest = newest_keys(checked.filter("valid")).join(held, "loc_ord", "left")
         newest = checkpointed(newest.filter(F.col("_held").isNull() | (F.struct("run_id", "fetched_at") >= F.col("_held"))).drop("_held"))
-        rows = P.with_verdict(with_keys(batch, newest)).filter("valid")
+        rows = with_keys(batch, newest)
+        # The keys stand for valid payloads only, unless an invalid one shares them.
+        if not with_keys(checked.filter("NOT valid"), newest).isEmpty():
+            rows = P.with_verdict(rows).filter("valid")
         rows.select("loc_ord", "run_id", "fetched_at", "body").write.mode("overwrite").parquet(_batch_path(winners, batch_id))
 
     return _start(_read(spark, landing, PAYLOADS, max_files), handle, checkpoint, available_now, interval or "5 minutes")
@@ -251,7 +255,7 @@ def stream_latest_per_location(
 def latest_rows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows of the current winners kept by `stream_latest_per_location`."""
     winners = read_batches(spark, f"{root.rstrip('/')}/winners", _WINNERS)
-    return latest_per_location(winners.withColumn("status", F.lit(200)))
+    return latest_per_location(winners.withColumn("status", F.lit(200)), newest_keys(winners))
 
 
 def stream_payload_windows(

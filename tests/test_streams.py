@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hourcast.operators import deliveries as D
+from hourcast.operators import ordering, selection
 from hourcast.streaming import jobs as SJ
 from tests.compare import assert_same_bag
 
@@ -160,6 +161,38 @@ def test_latest_stream_writes_only_payloads_that_do_not_lose(spark, tmp_path):
     assert sorted((r.batch, r.loc_ord, r.run_id) for r in kept) == [(0, 1, 8), (0, 2, 7), (1, 1, 8), (2, 1, 8), (2, 2, 8)]
 
 
+def test_latest_stream_decodes_each_payload_once(spark, tmp_path, monkeypatch):
+    t = dt.datetime(2026, 3, 9)
+    landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
+    decoded = []
+    for module in (SJ.P, selection, ordering):
+        check = module.with_verdict
+        monkeypatch.setattr(module, "with_verdict", lambda df, m=module.__name__, f=check: decoded.append(m.split(".")[-1]) or f(df))
+    _land(spark, landing, (8, 1, 200, t, _body("A", [0])), (7, 1, 200, t, _body("old", [0])), (8, 2, 503, t, None))
+    SJ.stream_latest_per_location(spark, landing, root, ckpt).awaitTermination()
+    assert decoded == ["payloads"]
+    assert [(r.loc_ord, r.city) for r in SJ.latest_rows(spark, root).collect()] == [(1, "A")]
+    assert decoded == ["payloads", "ordering"]
+
+
+def test_latest_stream_equals_batch_on_shared_and_missing_keys(spark, tmp_path):
+    from hourcast.schemas import PAYLOADS
+
+    t = dt.datetime(2026, 3, 9)
+    landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
+    # Made-up payloads: an invalid one with the keys of a valid one, repeats, and missing keys, statuses and bodies.
+    rows = [(8, 1, 200, t, "{"), (8, 1, 200, t, _body("B", [0])), (8, 1, None, t, _body("A", [0])), (8, 1, 200, t, _body("B", [0])),
+            (8, 2, 200, None, _body("C", [0])), (7, 2, 200, t, _body("D", [0])), (8, None, 200, t, _body("E", [0])),
+            (None, 3, 200, t, _body("F", [0])), (8, 4, 200, None, ""), (7, 4, 200, t, _body("G", [0, 1]))]
+    _land(spark, landing, *rows)
+    SJ.stream_latest_per_location(spark, landing, root, ckpt).awaitTermination()
+    kept = SJ.read_batches(spark, f"{root}/winners", "loc_ord BIGINT").collect()
+    assert sorted((r.loc_ord, r.run_id, r.body) for r in kept) == [(1, 8, _body("B", [0]))] * 2 + [(4, 7, _body("G", [0, 1]))]
+    got = SJ.latest_rows(spark, root).collect()
+    assert_same_bag(got, selection.latest_per_location(spark.createDataFrame(rows, PAYLOADS)).collect())
+    assert sorted((r.loc_ord, r.city, r.hour) for r in got) == [(1, "B", 0), (4, "G", 0), (4, "G", 1)]
+
+
 def test_window_stream_takes_a_backlog_in_one_trigger(spark, tmp_path):
     t = dt.datetime(2026, 3, 9)
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
